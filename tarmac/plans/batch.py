@@ -8,9 +8,13 @@ the result as a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.operators import archives, lookup, quality, text_outputs, trips
 from tarmac.plans import reports
-from tarmac.sources.tables import flights_from_text
+from tarmac.session import run_folder
+from tarmac.sources.store import VersionedTable, replace_table
+from tarmac.sources.tables import flights_from_text, parse_flights, read_table
 
 
 def top_airports(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -84,3 +88,246 @@ def daily_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.origin_departure_delay(flights_from_text(spark, data_dir))
+
+
+# --- Loading and validation -------------------------------------------------
+
+def parse_flight_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed flights keyed by (file_name, line_no), one row per text row."""
+    return flights_from_text(spark, data_dir, keep=("file_name", "line_no"))
+
+
+def store_flight_table(flights: DataFrame, path: str) -> DataFrame:
+    """Write the typed flight table partitioned by year and return the stored table."""
+    cols = flights.columns
+    replace_table(flights, path, partition_by=["year"])
+    return flights.sparkSession.read.parquet(path).select(*cols)
+
+
+def load_flights(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Parse every flight_text line and store the typed table partitioned by year.
+
+    (file_name, line_no) is kept as the write order of each flight.
+    """
+    out = out or run_folder(spark, "flights")
+    return store_flight_table(parse_flight_text(spark, data_dir), out)
+
+
+def quarantine_flight_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Lines that cannot give a usable record, with the first broken rule, stored aside."""
+    out = out or run_folder(spark, "quarantine")
+    rejects = quality.quarantine_lines(read_table(spark, data_dir, "flight_text"),
+                                       keep=("file_name", "line_no"))
+    replace_table(rejects, out)
+    return spark.read.parquet(out)
+
+
+def flight_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.line_quality(read_table(spark, data_dir, "flight_text"))
+
+
+def duplicate_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_lines(read_table(spark, data_dir, "flight_text"))
+
+
+# --- Trips and itineraries ---------------------------------------------------
+
+WRITE_ORDER = ("file_name", "line_no")
+
+
+def trips_from_flights(flights: DataFrame, year: int = 2008, metric: str = "arrival") -> DataFrame:
+    return trips.trips_table(trips.trip_rows(flights, year, metric), WRITE_ORDER)
+
+
+def trips_arrival(spark: SparkSession, data_dir: str, year: int = 2008,
+                  store: str | None = None) -> DataFrame:
+    """The trips table of ``year`` with rounded arrival delays, upserted into the store."""
+    table = VersionedTable(spark, store or run_folder(spark, "trips-arrival"))
+    new = trips_from_flights(parse_flight_text(spark, data_dir), year, "arrival")
+    version = (table.latest_version() or 0) + 1
+    table.upsert(new, list(trips.SLOT), version)
+    return table.read(version)
+
+
+def trips_departure(spark: SparkSession, data_dir: str, year: int = 2008,
+                    store: str | None = None) -> DataFrame:
+    """The trips table of ``year`` with rounded departure delays (missing counted as 0)."""
+    table = VersionedTable(spark, store or run_folder(spark, "trips-departure"))
+    new = trips_from_flights(parse_flight_text(spark, data_dir), year, "departure")
+    version = (table.latest_version() or 0) + 1
+    table.upsert(new, list(trips.SLOT), version)
+    return table.read(version)
+
+
+def slot_mean_delay(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
+    rows = trips.trip_rows(flights_from_text(spark, data_dir), year, "arrival")
+    return trips.slot_mean_delay(rows)
+
+
+def trips_slot_collisions(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
+    return trips.slot_collisions(flights_from_text(spark, data_dir), year)
+
+
+def best_legs(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
+    return trips.best_legs(trips_from_flights(parse_flight_text(spark, data_dir), year))
+
+
+def all_two_leg(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
+    return trips.all_two_leg(best_legs(spark, data_dir, year))
+
+
+def incremental_trips_upsert(spark: SparkSession, data_dir: str, year: int = 2008,
+                             split_month: str = "2008-06", store: str | None = None) -> DataFrame:
+    """Store the trips of the files up to ``split_month``, then upsert the other files.
+
+    The second load is applied twice to show the upsert is idempotent; the result
+    is the stored table afterwards.
+    """
+    table = VersionedTable(spark, store or run_folder(spark, "trips-incremental"))
+    lines = read_table(spark, data_dir, "flight_text")
+    month = F.regexp_extract("file_name", r"ontime_([0-9]{4})_([0-9]{2})_", 1)
+    month = F.concat(month, F.lit("-"), F.regexp_extract("file_name", r"ontime_([0-9]{4})_([0-9]{2})_", 2))
+    early = (month != "-") & (month <= split_month)
+    first = lines.where(early)
+    second = lines.where(~early)
+
+    def load(part: DataFrame) -> DataFrame:
+        flights = parse_flights(part, keep=WRITE_ORDER)
+        return trips_from_flights(flights, year, "arrival")
+
+    table.replace(load(first), 0)
+    table.upsert(load(second), list(trips.SLOT), 1)
+    table.upsert(load(second), list(trips.SLOT), 2)
+    return table.read()
+
+
+# --- Lookup client -------------------------------------------------------------
+
+def parse_lookup_requests(spark: SparkSession, data_dir: str,
+                          quarantine: str | None = None) -> DataFrame:
+    """Validated, normalized requests; those that cannot be answered are stored aside."""
+    parsed = lookup.parse_requests(read_table(spark, data_dir, "lookup_requests"))
+    replace_table(lookup.rejected_requests(parsed), quarantine or run_folder(spark, "bad-requests"))
+    return parsed
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookup.parse_requests(read_table(spark, data_dir, "lookup_requests"))
+
+
+def lookup_origin_carriers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return lookup.answer_by_origin(_requests(spark, data_dir), "q21",
+                                   best_carriers_by_origin(spark, data_dir, n), "carrier")
+
+
+def lookup_origin_destinations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return lookup.answer_by_origin(_requests(spark, data_dir), "q22",
+                                   best_destinations_by_origin(spark, data_dir, n), "dest")
+
+
+def lookup_route_carriers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return lookup.answer_by_route(_requests(spark, data_dir), "q23",
+                                  best_carriers_by_route(spark, data_dir, n), "carrier")
+
+
+def lookup_route_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookup.answer_by_route(_requests(spark, data_dir), "q24",
+                                  route_delay(spark, data_dir), None)
+
+
+def lookup_two_leg(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
+    req = lookup.ok_requests(_requests(spark, data_dir), "q32")
+    return trips.lookup_two_leg(req, best_legs(spark, data_dir, year))
+
+
+def lookup_display_text(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    parsed = _requests(spark, data_dir)
+    answers = {
+        "q21": lookup_origin_carriers(spark, data_dir, n),
+        "q22": lookup_origin_destinations(spark, data_dir, n),
+        "q23": lookup_route_carriers(spark, data_dir, n),
+    }
+    return text_outputs.lookup_display_lines(parsed, answers)
+
+
+# --- Text outputs --------------------------------------------------------------
+
+def report_text(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    flights = flights_from_text(spark, data_dir)
+    return text_outputs.report_lines(reports.top_airports(flights, n),
+                                     reports.best_carriers(flights, n),
+                                     reports.weekday_delay(flights, n))
+
+
+def published_lists(flights: DataFrame, n: int = 10) -> DataFrame:
+    """task, result_key, result_value for q21 to q24."""
+    return (text_outputs.ranked_values(reports.best_carriers_by_origin(flights, n), ["origin"],
+                                       "carrier", "q21")
+            .unionByName(text_outputs.ranked_values(
+                reports.best_destinations_by_origin(flights, n), ["origin"], "dest", "q22"))
+            .unionByName(text_outputs.ranked_values(
+                reports.best_carriers_by_route(flights, n), ["origin", "dest"], "carrier", "q23"))
+            .unionByName(text_outputs.scalar_values(
+                reports.route_delay(flights), ["origin", "dest"], "q24")))
+
+
+PUBLISHED_TASKS = ("q21", "q22", "q23", "q24")
+
+
+def publish_ranked_lists(spark: SparkSession, data_dir: str, n: int = 10,
+                         out: str | None = None) -> DataFrame:
+    """Per-key results as text, each task's folder replaced with ``key<TAB>value`` lines."""
+    out = out or run_folder(spark, "published")
+    published = published_lists(flights_from_text(spark, data_dir), n)
+    text_outputs.write_kv_text(published, out, PUBLISHED_TASKS)
+    return published
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """Published ``key value`` lines of every task folder below ``root``, parsed."""
+    lines = None
+    for task in PUBLISHED_TASKS:
+        part = spark.read.text(f"{root}/{task}").select(F.lit(task).alias("task"), "value")
+        lines = part if lines is None else lines.unionByName(part)
+    return text_outputs.parse_kv_lines(lines)
+
+
+def load_ranked_lists(spark: SparkSession, data_dir: str, n: int = 10,
+                      store: str | None = None) -> DataFrame:
+    """Publish the lists, read the text back and reload the keyed result table."""
+    root = store or run_folder(spark, "ranked-lists")
+    publish_ranked_lists(spark, data_dir, n, out=f"{root}/text")
+    replace_table(read_published(spark, f"{root}/text"), f"{root}/table", partition_by=["task"])
+    return spark.read.parquet(f"{root}/table").select(
+        "task", "result_key", "rank", "member", "value")
+
+
+# --- Archives ------------------------------------------------------------------
+
+def extract_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Clean records from the CSV members of the archives, written as text files."""
+    records = archives.extract_records(read_table(spark, data_dir, "archive_lines"))
+    write_record_text(records, out or run_folder(spark, "records"))
+    return records
+
+
+def write_record_text(records: DataFrame, path: str) -> None:
+    """Records as text files, one folder per archive member."""
+    (records.select("record", "archive_path", "member_name")
+     .withColumn("member", F.concat_ws("/", "archive_path", "member_name"))
+     .select("record", "member")
+     .write.mode("overwrite").partitionBy("member").text(path))
+
+
+def ingest_archives_to_flights(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Archive members straight to the typed flight table, stored partitioned by year."""
+    flights = archives.ingest_flights(read_table(spark, data_dir, "archive_lines"))
+    return store_flight_table(flights, out or run_folder(spark, "archive-flights"))
+
+
+def archive_ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.ingest_totals(read_table(spark, data_dir, "archive_lines"))
+
+
+def archive_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.member_report(read_table(spark, data_dir, "archive_lines"))

@@ -185,3 +185,186 @@ ORIGIN_DEPARTURE_DELAY_SQL = FLIGHTS_CTE + """
 SELECT origin, count(*) AS measured, avg(dep_delay) AS mean_delay FROM flights
 WHERE origin IS NOT NULL AND dep_delay IS NOT NULL GROUP BY origin
 """
+
+QUARANTINE_FLIGHT_LINES_SQL = FLIGHTS_CTE + """
+, judged AS (
+  SELECT file_name, line_no, line,
+    CASE WHEN regexp_full_match(line, ' *') THEN 'empty'
+         WHEN n_pieces <> 11 OR last_piece <> '' THEN 'malformed'
+         WHEN flight_date IS NULL THEN 'bad_date'
+         WHEN dep_time IS NULL OR dep_time > 2400 THEN 'bad_time'
+         WHEN carrier IS NULL OR origin IS NULL OR dest IS NULL THEN 'bad_code' END AS reason
+  FROM flights)
+SELECT file_name, line_no, reason, line FROM judged WHERE reason IS NOT NULL
+"""
+
+FLIGHT_LINE_QUALITY_SQL = FLIGHTS_CTE + """
+, judged AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(line, ' *') THEN 'empty'
+         WHEN n_pieces <> 11 OR last_piece <> '' THEN 'malformed'
+         WHEN flight_date IS NULL THEN 'bad_date'
+         WHEN dep_time IS NULL OR dep_time > 2400 THEN 'bad_time'
+         WHEN carrier IS NULL OR origin IS NULL OR dest IS NULL THEN 'bad_code' END AS reason,
+    row_number() OVER (PARTITION BY line ORDER BY file_name, line_no) AS occurrence
+  FROM flights)
+SELECT file_name, count(*) AS lines, count(reason) AS rejected,
+  count(*) FILTER (WHERE reason IS NULL AND dep_delay IS NULL) AS missing_dep_delay,
+  count(*) FILTER (WHERE reason IS NULL AND arr_delay IS NULL) AS missing_arr_delay,
+  count(*) FILTER (WHERE occurrence > 1) AS repeated,
+  min(flight_date) AS earliest_date, max(flight_date) AS latest_date
+FROM judged GROUP BY file_name
+"""
+
+DUPLICATE_FLIGHT_LINES_SQL = """
+SELECT line, count(*) AS copies,
+  arg_min(file_name, (file_name, line_no)) AS first_file,
+  arg_min(line_no, (file_name, line_no)) AS first_line_no,
+  arg_max(file_name, (file_name, line_no)) AS last_file,
+  arg_max(line_no, (file_name, line_no)) AS last_line_no
+FROM flight_text WHERE NOT regexp_full_match(line, ' *')
+GROUP BY line HAVING count(*) >= 2
+"""
+
+# Trips of 2008 with arrival delay rounded half up; the latest write per slot wins.
+TRIPS_ARRIVAL_CTE = FLIGHTS_CTE + """
+, rows AS (
+  SELECT origin, dest, flight_date, dep_time, file_name, line_no,
+         CAST(floor(arr_delay + 0.5) AS INTEGER) AS delay
+  FROM flights
+  WHERE year = 2008 AND origin IS NOT NULL AND dest IS NOT NULL AND flight_date IS NOT NULL
+    AND dep_time IS NOT NULL AND arr_delay IS NOT NULL),
+trips AS (
+  SELECT origin, dest, flight_date, dep_time,
+         arg_max(delay, (file_name, line_no, delay)) AS delay
+  FROM rows GROUP BY origin, dest, flight_date, dep_time)
+"""
+
+TRIPS_ARRIVAL_SQL = TRIPS_ARRIVAL_CTE + """
+SELECT origin, dest, flight_date, dep_time, delay FROM trips
+"""
+
+TRIPS_DEPARTURE_SQL = FLIGHTS_CTE + """
+, rows AS (
+  SELECT origin, dest, flight_date, dep_time, file_name, line_no,
+         CAST(coalesce(round_even(dep_delay, 0), 0) AS INTEGER) AS delay
+  FROM flights
+  WHERE year = 2008 AND origin IS NOT NULL AND dest IS NOT NULL AND flight_date IS NOT NULL
+    AND dep_time IS NOT NULL)
+SELECT origin, dest, flight_date, dep_time,
+       arg_max(delay, (file_name, line_no, delay)) AS delay
+FROM rows GROUP BY origin, dest, flight_date, dep_time
+"""
+
+SLOT_MEAN_DELAY_SQL = FLIGHTS_CTE + """
+SELECT origin, dest, flight_date, dep_time, count(*) AS flights,
+       avg(floor(arr_delay + 0.5)) AS mean_delay
+FROM flights
+WHERE year = 2008 AND origin IS NOT NULL AND dest IS NOT NULL AND flight_date IS NOT NULL
+  AND dep_time IS NOT NULL AND arr_delay IS NOT NULL
+GROUP BY origin, dest, flight_date, dep_time
+"""
+
+TRIPS_SLOT_COLLISIONS_SQL = FLIGHTS_CTE + """
+SELECT origin, dest, flight_date, dep_time, count(*) AS flights,
+       count(DISTINCT carrier) AS carriers, count(arr_delay) AS measured
+FROM flights
+WHERE year = 2008 AND origin IS NOT NULL AND dest IS NOT NULL AND flight_date IS NOT NULL
+  AND dep_time IS NOT NULL
+GROUP BY origin, dest, flight_date, dep_time HAVING count(*) >= 2
+"""
+
+BEST_LEGS_CTE = TRIPS_ARRIVAL_CTE + """
+, parts AS (
+  SELECT *, 'am' AS day_part FROM trips WHERE dep_time BETWEEN 0 AND 1200
+  UNION ALL
+  SELECT *, 'pm' AS day_part FROM trips WHERE dep_time BETWEEN 1200 AND 2400),
+legs AS (
+  SELECT origin, dest, flight_date, day_part,
+         arg_min(dep_time, (delay, dep_time)) AS dep_time,
+         min(delay) AS delay
+  FROM parts GROUP BY origin, dest, flight_date, day_part)
+"""
+
+BEST_LEGS_SQL = BEST_LEGS_CTE + """
+SELECT origin, dest, flight_date, day_part, dep_time, delay FROM legs
+"""
+
+ALL_TWO_LEG_SQL = BEST_LEGS_CTE + """
+SELECT a.origin AS x, a.dest AS y, b.dest AS z, a.flight_date,
+       a.dep_time AS leg1_dep_time, a.delay AS leg1_delay,
+       b.flight_date AS leg2_date, b.dep_time AS leg2_dep_time, b.delay AS leg2_delay
+FROM legs a JOIN legs b
+  ON a.day_part = 'am' AND b.day_part = 'pm' AND b.origin = a.dest
+ AND b.flight_date = CAST(a.flight_date + INTERVAL 2 DAY AS DATE)
+"""
+
+# Requests: trimmed, upper-cased, split at white space runs; token count and date checked.
+REQUESTS_CTE = r"""
+WITH tok AS (
+  SELECT request_id, task,
+    CASE WHEN regexp_replace(input_text, '^\s+|\s+$', '', 'g') = '' THEN []::VARCHAR[]
+         ELSE regexp_split_to_array(upper(regexp_replace(input_text, '^\s+|\s+$', '', 'g')), '\s+')
+    END AS t,
+    CASE task WHEN 'q21' THEN 1 WHEN 'q22' THEN 1 WHEN 'q23' THEN 2 WHEN 'q24' THEN 2
+              WHEN 'q32' THEN 4 END AS needed
+  FROM lookup_requests),
+dated AS (
+  SELECT *, CASE WHEN regexp_full_match(t[4], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN TRY_CAST(t[4] AS DATE) END AS d
+  FROM tok),
+parsed AS (
+  SELECT request_id, task,
+    CASE WHEN needed IS NULL THEN 'unknown_task'
+         WHEN len(t) <> needed THEN 'wrong_token_count'
+         WHEN needed = 4 AND d IS NULL THEN 'bad_date' ELSE 'ok' END AS status,
+    t, needed, d
+  FROM dated),
+requests AS (
+  SELECT request_id, task, status,
+    CASE WHEN status = 'ok' THEN t[1] END AS x,
+    CASE WHEN status = 'ok' AND needed >= 2 THEN t[2] END AS y,
+    CASE WHEN status = 'ok' AND needed = 4 THEN t[3] END AS z,
+    CASE WHEN status = 'ok' AND needed = 4 THEN d END AS flight_date
+  FROM parsed)
+"""
+
+PARSE_LOOKUP_REQUESTS_SQL = REQUESTS_CTE + """
+SELECT request_id, task, status, x, y, z, flight_date FROM requests
+"""
+
+# The request CTEs continued after another WITH list.
+MORE_REQUESTS_CTE = REQUESTS_CTE.replace("WITH tok AS", ", tok AS")
+
+LOOKUP_TWO_LEG_SQL = BEST_LEGS_CTE + MORE_REQUESTS_CTE + """
+SELECT r.request_id, a.dep_time AS leg1_dep_time, a.delay AS leg1_delay,
+       CAST(r.flight_date + INTERVAL 2 DAY AS DATE) AS leg2_date,
+       b.dep_time AS leg2_dep_time, b.delay AS leg2_delay
+FROM requests r
+LEFT JOIN legs a ON a.day_part = 'am' AND a.origin = r.x AND a.dest = r.y
+                AND a.flight_date = r.flight_date
+LEFT JOIN legs b ON b.day_part = 'pm' AND b.origin = r.y AND b.dest = r.z
+                AND b.flight_date = CAST(r.flight_date + INTERVAL 2 DAY AS DATE)
+WHERE r.task = 'q32' AND r.status = 'ok'
+"""
+
+LOOKUP_ROUTE_DELAY_SQL = FLIGHTS_CTE + MORE_REQUESTS_CTE + """
+, means AS (SELECT origin, dest, avg(arr_delay) AS mean_delay FROM flights
+            WHERE origin IS NOT NULL AND dest IS NOT NULL AND arr_delay IS NOT NULL
+            GROUP BY origin, dest)
+SELECT r.request_id, m.mean_delay FROM requests r
+JOIN means m ON m.origin = r.x AND m.dest = r.y
+WHERE r.task = 'q24' AND r.status = 'ok'
+"""
+
+LOOKUP_ORIGIN_CARRIERS_SQL = FLIGHTS_CTE + """
+, means AS (SELECT origin, carrier, avg(dep_delay) AS mean_delay FROM flights
+            WHERE origin IS NOT NULL AND carrier IS NOT NULL AND dep_delay IS NOT NULL
+            GROUP BY origin, carrier),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY origin ORDER BY mean_delay, carrier)
+                          AS INTEGER) AS rank FROM means)
+""" + MORE_REQUESTS_CTE + """
+SELECT r.request_id, k.rank, k.carrier, k.mean_delay FROM requests r
+JOIN ranked k ON k.origin = r.x AND k.rank <= 10
+WHERE r.task = 'q21' AND r.status = 'ok'
+"""
