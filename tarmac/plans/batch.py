@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import archives, lookup, quality, text_outputs, trips
+from tarmac.operators import approx, archives, graph, lookup, models, quality, text_outputs, trips
 from tarmac.plans import reports
 from tarmac.session import run_folder
 from tarmac.sources.store import VersionedTable, replace_table
@@ -331,3 +331,32 @@ def archive_ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.member_report(read_table(spark, data_dir, "archive_lines"))
+
+
+# --- Approximate, network and model jobs ------------------------------------------
+
+def approx_delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.delay_quantiles(flights_from_text(spark, data_dir))
+
+
+def approx_distinct_routes_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.distinct_routes(flights_from_text(spark, data_dir))
+
+
+def reachable_airports(spark: SparkSession, data_dir: str, year: int = 2008, k: int = 3) -> DataFrame:
+    return graph.reachable(graph.route_edges(flights_from_text(spark, data_dir), year), k)
+
+
+def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.airport_rank(flights_from_text(spark, data_dir))
+
+
+def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on the training split and score every flight with a complete schedule."""
+    rows = models.model_rows(parse_flight_text(spark, data_dir))
+    return models.score_delay(models.arrival_delay_model(rows), rows)
+
+
+def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = models.model_rows(parse_flight_text(spark, data_dir))
+    return models.score_late(models.late_arrival_model(rows), rows)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.aggregate import latest_by_key
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -104,5 +106,36 @@ class VersionedTable:
         self.replace(kept.unionByName(new.select(*old.columns)), version)
 
 
-def add_constant_columns(df: DataFrame, **values) -> DataFrame:
-    return df.select(*[F.lit(v).alias(k) for k, v in values.items()], "*")
+class KeyedLog:
+    """An upserted table kept as an append-only log of per-batch rows.
+
+    Each batch writes its rows into its own partition ``batch=<id>`` (a replayed
+    batch overwrites only its own partition), so a write costs the size of the
+    batch, not of the table. The current table is resolved on read: per key, the
+    row with the greatest ``order`` wins, which makes the result independent of
+    the order in which batches arrive.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        (df.withColumn("batch", F.lit(int(batch_id)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(self.root))
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, f"{self.root}/_SUCCESS") or bool(list_dirs(self.spark, self.root))
+
+    def read_latest(self, keys: Sequence[str], order: Sequence[str],
+                    values: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.parquet(self.root)
+        return latest_by_key(rows, list(keys), order=order, values=values)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: a lineage cut that survives the loss
+    of executors, since the rows live in the shared folder rather than in their memory."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
