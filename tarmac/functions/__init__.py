@@ -1,21 +1 @@
 """Column expressions (JVM side, no Python UDFs)."""
-
-from tarmac.functions.record import (
-    FLIGHT_FIELDS,
-    composite_key,
-    digits_to_int,
-    escape_spaces,
-    field_at,
-    flight_date,
-    normalize_code,
-    parse_decimal,
-    parse_flight_line,
-    reject_reason,
-    split_key,
-)
-from tarmac.functions.rounding import (
-    money2,
-    round_half_even_or_zero,
-    round_half_up,
-    two_decimals_text,
-)

@@ -10,7 +10,9 @@ Spark ``Column`` so parsing stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The ten record fields, in record order.
@@ -21,6 +23,8 @@ FLIGHT_FIELDS = (
 INT_FIELDS = ("year", "month", "day", "day_of_week", "dep_time")
 CODE_FIELDS = ("carrier", "origin", "dest")
 DELAY_FIELDS = ("dep_delay", "arr_delay")
+# Typed columns of a parsed record, in table order.
+FLIGHT_COLUMNS = FLIGHT_FIELDS + ("flight_date",)
 
 # Plain decimal notation: optional sign, digits with an optional fraction, optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -48,9 +52,17 @@ def digits_to_int(s) -> Column:
 
 
 def parse_decimal(s) -> Column:
-    """Decimal value of the text, else NULL. ``NA``, NaN and infinities are NULL."""
+    """Decimal value of plain decimal text, else NULL (``NA`` and ``NaN`` are not decimals).
+
+    Text so large that it overflows to infinity is nulled by :func:`finite`.
+    """
     s = _col(s)
-    x = F.when(s.rlike(_DECIMAL), s.try_cast("double"))
+    return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
+
+
+def finite(x) -> Column:
+    """NULL for NaN and infinities."""
+    x = _col(x)
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
@@ -62,9 +74,8 @@ def normalize_code(s) -> Column:
 def flight_date(year, month, day) -> Column:
     """Calendar date from its parts; NULL if a part is NULL or no such date exists."""
     y, m, d = _col(year), _col(month), _col(day)
-    text = F.format_string("%04d-%02d-%02d", y, m, d)
-    ok = y.isNotNull() & m.isNotNull() & d.isNotNull() & (y <= 9999)
-    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
+    ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(y.between(1, 9999), F.to_date(ts))
 
 
 def escape_spaces(s) -> Column:
@@ -72,44 +83,58 @@ def escape_spaces(s) -> Column:
     return F.translate(_col(s), " ", "~")
 
 
-def parse_flight_line(line) -> dict[str, Column]:
-    """Typed record fields (plus ``flight_date``) parsed from a record line.
+def parse_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = (),
+                with_reason: bool = False) -> DataFrame:
+    """Typed flights from record lines: ``keep`` columns, the ten fields and ``flight_date``.
 
-    Returns named columns so callers can ``select`` only what they need;
-    Catalyst then drops the unused parsing work.
+    One output row per input row. Parsing runs as stacked projections (split,
+    then raw fields, then typed values, then derived values) so that every
+    intermediate is computed once per row; written as one nested expression the
+    split would be repeated inside every conditional branch.
+
+    With ``with_reason`` a ``reason`` column tells why the line cannot give a
+    usable record (NULL if it can): the first broken rule of ``empty`` (only
+    spaces), ``malformed`` (not ten fields each ended by one space), ``bad_date``,
+    ``bad_time`` (missing or above 2400) and ``bad_code`` (carrier, origin or dest
+    missing). Delays are never a reason.
     """
-    pieces = split_record(line)
-    out: dict[str, Column] = {}
+    keep = list(keep)
+    extra = [line_col] if with_reason and line_col not in keep else []
+    split = lines.select(*keep, *extra, split_record(line_col).alias("_p"))
+    raw = split.select(*keep, *extra,
+                       *[field_at("_p", i).alias(f"_f{i}") for i in range(len(FLIGHT_FIELDS))],
+                       F.size("_p").alias("_n"), F.get(F.col("_p"), 10).alias("_last"))
+    typed_cols = []
     for i, name in enumerate(FLIGHT_FIELDS):
-        raw = field_at(pieces, i)
+        f = F.col(f"_f{i}")
         if name in INT_FIELDS:
-            out[name] = digits_to_int(raw)
+            typed_cols.append(digits_to_int(f).alias(name))
         elif name in DELAY_FIELDS:
-            out[name] = parse_decimal(raw)
+            typed_cols.append(parse_decimal(f).alias(name))
         else:
-            out[name] = normalize_code(raw)
-    out["flight_date"] = flight_date(out["year"], out["month"], out["day"])
-    return out
-
-
-def reject_reason(line) -> Column:
-    """Why a line cannot give a usable record, or NULL if it can.
-
-    The first broken rule wins: ``empty`` (only spaces), ``malformed`` (not ten
-    fields each ended by one space), ``bad_date``, ``bad_time`` (missing or above
-    2400), ``bad_code`` (carrier, origin or dest missing). Delays are never a reason.
-    """
-    line = _col(line)
-    pieces = split_record(line)
-    rec = parse_flight_line(line)
-    return (
+            typed_cols.append(normalize_code(f).alias(name))
+    typed = raw.select(*keep, *extra, "_n", "_last", *typed_cols)
+    out_cols = [F.col(c) if c not in DELAY_FIELDS else finite(c).alias(c) for c in FLIGHT_FIELDS]
+    out_cols.append(flight_date("year", "month", "day").alias("flight_date"))
+    final = typed.select(*keep, *extra, "_n", "_last", *out_cols)
+    if not with_reason:
+        return final.select(*keep, *FLIGHT_COLUMNS)
+    line = F.col(line_col)
+    reason = (
         F.when(line.rlike("^ *$"), F.lit("empty"))
-        .when((F.size(pieces) != 11) | (F.get(pieces, 10) != F.lit("")), F.lit("malformed"))
-        .when(rec["flight_date"].isNull(), F.lit("bad_date"))
-        .when(rec["dep_time"].isNull() | (rec["dep_time"] > 2400), F.lit("bad_time"))
-        .when(rec["carrier"].isNull() | rec["origin"].isNull() | rec["dest"].isNull(),
-              F.lit("bad_code"))
-    )
+        .when((F.col("_n") != 11) | (F.col("_last") != F.lit("")), F.lit("malformed"))
+        .when(F.col("flight_date").isNull(), F.lit("bad_date"))
+        .when(F.col("dep_time").isNull() | (F.col("dep_time") > 2400), F.lit("bad_time"))
+        .when(F.col("carrier").isNull() | F.col("origin").isNull() | F.col("dest").isNull(),
+              F.lit("bad_code")))
+    return final.select(*keep, *extra, *FLIGHT_COLUMNS, reason.alias("reason"))
+
+
+def reject_reasons(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns, ``reason`` (NULL for a usable record) and the original line."""
+    parsed = parse_lines(lines, line_col, keep, with_reason=True)
+    cols = list(keep) + (["reason"] if line_col in keep else ["reason", line_col])
+    return parsed.select(*cols)
 
 
 def composite_key(*cols, sep: str = "_") -> Column:

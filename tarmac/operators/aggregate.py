@@ -20,31 +20,48 @@ def not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
+def groups_where(agg: DataFrame, keys: Sequence[str], cond: Column | None = None) -> DataFrame:
+    """Aggregated groups whose key parts are all non-NULL (and ``cond`` holds).
+
+    Written as one conditional expression on purpose: Catalyst splits a plain
+    conjunction and pushes the key tests below the aggregate into the record
+    parsing, where they would re-evaluate the parse for every row. On
+    aggregated rows the test is cheap.
+    """
+    missing = None
+    for k in keys:
+        missing = F.col(k).isNull() if missing is None else missing | F.col(k).isNull()
+    keep = F.lit(True) if cond is None else cond
+    return agg.where(F.when(missing, F.lit(False)).otherwise(keep))
+
+
 def count_by_key(df: DataFrame, keys, name: str = "flights") -> DataFrame:
     """Rows per key; rows with a NULL key part are left out."""
     keys = _keys(keys)
-    return not_null(df, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return groups_where(df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), keys)
 
 
 def mean_by_key(df: DataFrame, keys, measure: str, mean: str = "mean_delay",
                 measured: str | None = None) -> DataFrame:
     """Arithmetic mean of ``measure`` per key, every row weighted equally.
 
-    Rows whose key or measure is NULL are dropped first, so they add to neither
-    the sum nor the count. ``measured`` names an optional count column.
+    Rows whose measure is NULL add to neither the sum nor the count; groups with
+    a NULL key part or no measured row are dropped. ``measured`` names an
+    optional count column.
     """
     keys = _keys(keys)
-    aggs: list[Column] = []
-    if measured:
-        aggs.append(F.count(F.lit(1)).alias(measured))
-    aggs.append(F.avg(measure).alias(mean))
-    return not_null(df, keys + [measure]).groupBy(*keys).agg(*aggs)
+    n = measured or "_measured"
+    agg = df.groupBy(*keys).agg(F.count(measure).alias(n), F.avg(measure).alias(mean))
+    agg = groups_where(agg, keys, F.col(n) > 0)
+    return agg if measured else agg.drop(n)
 
 
 def mean_with_min_count(df: DataFrame, keys, measure: str, m: int = 100,
                         mean: str = "mean_delay", measured: str = "measured") -> DataFrame:
     """:func:`mean_by_key` for groups with at least ``m`` measured rows."""
-    return mean_by_key(df, keys, measure, mean=mean, measured=measured).where(F.col(measured) >= m)
+    keys = _keys(keys)
+    agg = df.groupBy(*keys).agg(F.count(measure).alias(measured), F.avg(measure).alias(mean))
+    return groups_where(agg, keys, F.col(measured) >= max(m, 1))
 
 
 def latest_by_key(df: DataFrame, keys, order: Sequence[str], values: Sequence[str]) -> DataFrame:

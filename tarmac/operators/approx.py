@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.aggregate import not_null
+from tarmac.operators.aggregate import groups_where
 from tarmac.sources.store import VersionedTable
 
 
@@ -23,17 +23,18 @@ def delay_quantiles(flights: DataFrame, key: str = "carrier", measure: str = "ar
                     accuracy: int = 10_000) -> DataFrame:
     """Per key: measured count and approximate 50th, 90th and 99th percentiles."""
     q = F.percentile_approx(measure, [0.5, 0.9, 0.99], accuracy)
-    return (not_null(flights, [key, measure]).groupBy(key)
-            .agg(F.count(F.lit(1)).alias("measured"), q.alias("q"))
+    agg = flights.groupBy(key).agg(F.count(measure).alias("measured"), q.alias("q"))
+    return (groups_where(agg, [key], F.col("measured") > 0)
             .select(key, "measured", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
 
 
 def distinct_routes(flights: DataFrame, key: str = "carrier", rsd: float = 0.01) -> DataFrame:
     """Per key: approximate number of distinct directed (origin, dest) routes."""
-    route = F.struct("origin", "dest")
-    return (not_null(flights, [key, "origin", "dest"]).groupBy(key)
-            .agg(F.approx_count_distinct(route, rsd).cast("long").alias("routes_estimate")))
+    route = F.when(F.col("origin").isNotNull() & F.col("dest").isNotNull(), F.struct("origin", "dest"))
+    agg = flights.groupBy(key).agg(F.count(route).alias("_n"),
+                                   F.approx_count_distinct(route, rsd).cast("long").alias("routes_estimate"))
+    return groups_where(agg, [key], F.col("_n") > 0).select(key, "routes_estimate")
 
 
 class MisraGries:

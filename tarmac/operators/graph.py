@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.aggregate import not_null
+from tarmac.operators.aggregate import groups_where
 from tarmac.session import run_folder
 from tarmac.sources.store import materialize
 
@@ -19,8 +19,9 @@ from tarmac.sources.store import materialize
 def route_edges(flights: DataFrame, year: int | None = None) -> DataFrame:
     """Distinct directed (origin, dest) pairs with different ends."""
     rows = flights if year is None else flights.where(F.col("year") == year)
-    return (not_null(rows, ["origin", "dest"]).where(F.col("origin") != F.col("dest"))
-            .select("origin", "dest").distinct())
+    pairs = rows.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("_n"))
+    return groups_where(pairs, ["origin", "dest"], F.col("origin") != F.col("dest")).select(
+        "origin", "dest")
 
 
 def reachable(edges: DataFrame, k: int = 3) -> DataFrame:
@@ -56,14 +57,14 @@ def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     """
     spark = flights.sparkSession
     work = run_folder(spark, "airport-rank")
-    both = not_null(flights, ["origin", "dest"])
-    w = both.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("w"))
+    w = groups_where(flights.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("w")),
+                     ["origin", "dest"])
     out_weight = w.groupBy("origin").agg(F.sum("w").alias("out_w"))
     edges = (w.join(out_weight, "origin")
              .select(F.col("origin").alias("src"), F.col("dest").alias("dst"),
                      (F.col("w") / F.col("out_w")).alias("p")))
     edges = materialize(edges, f"{work}/edges")
-    nodes = materialize(both.select(F.explode(F.array("origin", "dest")).alias("airport"))
+    nodes = materialize(w.select(F.explode(F.array("origin", "dest")).alias("airport"))
                         .distinct(), f"{work}/nodes")
     n = nodes.count()
     if n == 0:

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.record import parse_flight_line, reject_reason
+from tarmac.functions.record import parse_lines, reject_reasons
 
 
 def quarantine_lines(lines: DataFrame, keep: Sequence[str], line_col: str = "line") -> DataFrame:
     """Rows whose line cannot give a usable record: ``keep`` columns, reason, original line."""
-    return (lines.select(*keep, reject_reason(F.col(line_col)).alias("reason"), F.col(line_col))
-            .where(F.col("reason").isNotNull()))
+    return reject_reasons(lines, line_col, keep).where(F.col("reason").isNotNull())
 
 
 def first_occurrences(lines: DataFrame, order: Sequence[str], line_col: str = "line") -> DataFrame:
@@ -29,11 +28,8 @@ def first_occurrences(lines: DataFrame, order: Sequence[str], line_col: str = "l
 def line_quality(lines: DataFrame) -> DataFrame:
     """Per text file: lines, rejected lines, missing delays among accepted lines,
     repeated texts (copies after the first anywhere) and the flight date range."""
-    rec = parse_flight_line(F.col("line"))
     per_file = (
-        lines.select("file_name", reject_reason(F.col("line")).alias("reason"),
-                     rec["dep_delay"].alias("dep_delay"), rec["arr_delay"].alias("arr_delay"),
-                     rec["flight_date"].alias("flight_date"))
+        parse_lines(lines, "line", keep=["file_name"], with_reason=True)
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("lines"),
              F.count("reason").alias("rejected"),

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.aggregate import count_by_key, mean_by_key, mean_with_min_count, not_null
+from tarmac.operators.aggregate import count_by_key, mean_by_key, mean_with_min_count
 from tarmac.operators.rank import first_n_by_key, highest_n, lowest_n, lowest_n_per_group
 
 
 def airport_endpoints(flights: DataFrame) -> DataFrame:
     """Two rows per flight with both airports known: its origin and its dest (bag union)."""
-    return not_null(flights, ["origin", "dest"]).select(
-        F.explode(F.array("origin", "dest")).alias("airport"))
+    both = F.col("origin").isNotNull() & F.col("dest").isNotNull()
+    # explode of NULL yields no row, so no filter is needed (see groups_where).
+    return flights.select(F.explode(F.when(both, F.array("origin", "dest"))).alias("airport"))
 
 
 def airport_flight_counts(flights: DataFrame) -> DataFrame:
@@ -111,8 +112,8 @@ def monthly_carrier_delay(flights: DataFrame) -> DataFrame:
 
 def hourly_departure_delay(flights: DataFrame) -> DataFrame:
     """Mean departure delay per hour of the departure clock (2400 is hour 24)."""
-    timed = flights.where(F.col("dep_time").between(0, 2400)).withColumn(
-        "hour", (F.col("dep_time") / 100).cast("int"))
+    hour = F.when(F.col("dep_time").between(0, 2400), (F.col("dep_time") / 100).cast("int"))
+    timed = flights.withColumn("hour", hour)
     return mean_by_key(timed, "hour", "dep_delay", measured="measured").select(
         "hour", "measured", "mean_delay")
 
@@ -125,12 +126,13 @@ def carrier_weekday_delay(flights: DataFrame) -> DataFrame:
 
 def daily_airport_traffic(flights: DataFrame) -> DataFrame:
     """Departures and arrivals of every airport on every day."""
-    ends = not_null(flights, ["origin", "dest", "flight_date"]).select(
+    known = F.col("origin").isNotNull() & F.col("dest").isNotNull() & F.col("flight_date").isNotNull()
+    ends = flights.select(
         "flight_date",
-        F.explode(F.array(
+        F.explode(F.when(known, F.array(
             F.struct(F.col("origin").alias("airport"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
             F.struct(F.col("dest").alias("airport"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
-        )).alias("e"))
+        ))).alias("e"))
     return (ends.groupBy(F.col("e.airport").alias("airport"), "flight_date")
             .agg(F.sum("e.dep").cast("long").alias("departures"),
                  F.sum("e.arr").cast("long").alias("arrivals"))

@@ -11,10 +11,9 @@ Inputs are Parquet tables in one folder, one ``<name>.parquet`` each:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.functions.record import FLIGHT_FIELDS, parse_flight_line
+from tarmac.functions.record import FLIGHT_COLUMNS, parse_lines
 
 FLIGHT_TEXT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -30,9 +29,6 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("broker_time", T.TimestampNTZType()),
 ])
 
-# Typed columns of a parsed record, in table order.
-FLIGHT_COLUMNS = FLIGHT_FIELDS + ("flight_date",)
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -47,8 +43,7 @@ def parse_flights(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...
 
     One output row per input row, whatever the line holds; unusable parts are NULL.
     """
-    rec = parse_flight_line(F.col(line_col))
-    return lines.select(*keep, *[rec[c].alias(c) for c in FLIGHT_COLUMNS])
+    return parse_lines(lines, line_col, keep)
 
 
 def flights_from_text(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.record import reject_reason
+from tarmac.functions.record import reject_reasons
 from tarmac.operators import approx, lookup, trips
 from tarmac.operators.rank import first_n_by_key, highest_n, lowest_n
 from tarmac.plans.reports import airport_endpoints
@@ -73,8 +73,7 @@ def quarantine_lines(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
     """Append each distinct message whose line is unusable, with the reason."""
     out = f"{root}/quarantine"
     msgs = topic.messages(spark)
-    stream = (msgs.select("kafka_partition", "kafka_offset", reject_reason("line").alias("reason"),
-                          "line")
+    stream = (reject_reasons(msgs, "line", keep=["kafka_partition", "kafka_offset"])
               .where(F.col("reason").isNotNull()))
     _run(stream.writeStream.format("parquet").outputMode("append").option("path", out), root, topic)
     return spark.read.parquet(out).select("kafka_partition", "kafka_offset", "reason", "line")
@@ -204,11 +203,7 @@ def trips_table(spark: SparkSession, topic: Topic, root: str, year: int = 2008)
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        best = F.max(F.struct(*MESSAGE_ORDER, "delay")).alias("w")
-        winners = (batch.groupBy(*trips.SLOT).agg(best)
-                   .select(*trips.SLOT, *[F.col(f"w.{c}").alias(c) for c in MESSAGE_ORDER],
-                           F.col("w.delay").alias("delay")))
-        log.append(winners, batch_id)
+        log.append(trips.trips_table(batch, MESSAGE_ORDER, keep_order=True), batch_id)
 
     _run_batches(rows, "append", upsert, root, topic)
     if not log.exists():

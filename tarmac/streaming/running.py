@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.aggregate import not_null
+from tarmac.operators.aggregate import groups_where
 from tarmac.operators.rank import lowest_n_per_group
 from tarmac.plans.reports import airport_endpoints
 from tarmac.sources.store import VersionedTable
@@ -22,7 +22,7 @@ from tarmac.sources.store import VersionedTable
 
 def running_count(flights: DataFrame, keys: Sequence[str], name: str = "flights") -> DataFrame:
     """Rows per key since the stream began."""
-    return not_null(flights, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return groups_where(flights.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), list(keys))
 
 
 def running_airport_counts(flights: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def running_airport_counts(flights: DataFrame) -> DataFrame:
 def running_mean(flights: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Sum and count per key since the stream began; the mean is always the total
     over all values (never a mean of batch means)."""
-    return (not_null(flights, list(keys) + [measure]).groupBy(*keys)
-            .agg(F.sum(measure).alias("total"), F.count(measure).alias("measured")))
+    agg = flights.groupBy(*keys).agg(F.sum(measure).alias("total"), F.count(measure).alias("measured"))
+    return groups_where(agg, list(keys), F.col("measured") > 0)
 
 
 def with_mean(df: DataFrame, keys: Sequence[str]) -> DataFrame:
