@@ -3,16 +3,21 @@
 Features are the schedule of a flight: carrier, origin, dest, the route, day of
 week, month and departure hour, one-hot encoded (unseen values get their own
 slot). Training uses a deterministic hash split of the flights so held-out
-accuracy can be measured; every flight is scored.
+accuracy can be measured; every flight is scored. The regularization strength is
+chosen on a validation part of the training rows, since schedule features carry
+little signal next to the long tail of delays and an unregularized fit over
+thousands of routes overfits.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,20 +48,29 @@ def _features() -> list:
     return [*idx, enc, asm]
 
 
-def arrival_delay_model(rows: DataFrame, reg: float = 0.1):
+def _tuned(estimator, grid, evaluator) -> TrainValidationSplit:
+    return TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
+                                trainRatio=0.8, parallelism=2, seed=7)
+
+
+def arrival_delay_model(rows: DataFrame, regs=(1.0, 10.0, 100.0, 1000.0)):
     """Fit a ridge regression of arrival delay on the schedule features."""
     train = rows.where(F.col("is_training") & F.col("arr_delay").isNotNull())
-    lr = LinearRegression(featuresCol="features", labelCol="arr_delay", regParam=reg,
-                          elasticNetParam=0.0, solver="l-bfgs", maxIter=50)
-    return Pipeline(stages=[*_features(), lr]).fit(train)
+    lr = LinearRegression(featuresCol="features", labelCol="arr_delay", elasticNetParam=0.0,
+                          solver="l-bfgs", maxIter=30)
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
+    tuned = _tuned(lr, grid, RegressionEvaluator(labelCol="arr_delay", metricName="rmse"))
+    return Pipeline(stages=[*_features(), tuned]).fit(train)
 
 
-def late_arrival_model(rows: DataFrame, reg: float = 0.01):
+def late_arrival_model(rows: DataFrame, regs=(0.01, 0.1, 1.0)):
     """Fit a logistic regression of ``arr_delay >= 15`` on the schedule features."""
     train = (rows.where(F.col("is_training") & F.col("arr_delay").isNotNull())
              .withColumn("late", (F.col("arr_delay") >= LATE_MINUTES).cast("double")))
-    clf = LogisticRegression(featuresCol="features", labelCol="late", regParam=reg, maxIter=50)
-    return Pipeline(stages=[*_features(), clf]).fit(train)
+    clf = LogisticRegression(featuresCol="features", labelCol="late", maxIter=30)
+    grid = ParamGridBuilder().addGrid(clf.regParam, list(regs)).build()
+    tuned = _tuned(clf, grid, BinaryClassificationEvaluator(labelCol="late"))
+    return Pipeline(stages=[*_features(), tuned]).fit(train)
 
 
 def score_delay(model, rows: DataFrame, id_cols=("file_name", "line_no")) -> DataFrame:
