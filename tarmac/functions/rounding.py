@@ -11,13 +11,21 @@ def _col(c) -> Column:
 
 
 def round_half_up(x) -> Column:
-    """Round to an integer with halves going up: 2.5 gives 3, -2.5 gives -2."""
-    return F.floor(_col(x) + F.lit(0.5)).cast("int")
+    """Round to an integer with halves going up: 2.5 gives 3, -2.5 gives -2.
+
+    A value outside the integer range gives NULL rather than an overflow error.
+    """
+    x = _col(x)
+    return F.when(F.abs(x) < 2.0e9, F.floor(x + F.lit(0.5))).try_cast("int")
 
 
 def round_half_even_or_zero(x) -> Column:
-    """Round halves to even (2.5 gives 2, 3.5 gives 4); a missing value gives 0."""
-    return F.coalesce(F.bround(_col(x), 0), F.lit(0.0)).cast("int")
+    """Round halves to even (2.5 gives 2, 3.5 gives 4); a missing value gives 0.
+
+    A value outside the integer range gives NULL rather than an overflow error.
+    """
+    x = F.coalesce(_col(x), F.lit(0.0))
+    return F.when(F.abs(x) < 2.0e9, F.bround(x, 0)).try_cast("int")
 
 
 def money2(x) -> Column:

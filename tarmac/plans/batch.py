@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import approx, archives, graph, lookup, models, quality, text_outputs, trips
 from tarmac.plans import reports
 from tarmac.session import run_folder
-from tarmac.sources.store import VersionedTable, replace_table
+from tarmac.sources.store import VersionedTable, materialize, replace_table
 from tarmac.sources.tables import flights_from_text, parse_flights, read_table
 
 
@@ -172,8 +172,15 @@ def best_legs(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame
     return trips.best_legs(trips_from_flights(parse_flight_text(spark, data_dir), year))
 
 
+def stored_legs(spark: SparkSession, trips_table: DataFrame) -> DataFrame:
+    """Best legs written once to the shared folder: both sides of the itinerary join
+    read them instead of recomputing the trips table per side."""
+    return materialize(trips.best_legs(trips_table), run_folder(spark, "best-legs"))
+
+
 def all_two_leg(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
-    return trips.all_two_leg(best_legs(spark, data_dir, year))
+    legs = stored_legs(spark, trips_from_flights(parse_flight_text(spark, data_dir), year))
+    return trips.all_two_leg(legs)
 
 
 def incremental_trips_upsert(spark: SparkSession, data_dir: str, year: int = 2008,
@@ -237,7 +244,8 @@ def lookup_route_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_two_leg(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
     req = lookup.ok_requests(_requests(spark, data_dir), "q32")
-    return trips.lookup_two_leg(req, best_legs(spark, data_dir, year))
+    legs = stored_legs(spark, trips_from_flights(parse_flight_text(spark, data_dir), year))
+    return trips.lookup_two_leg(req, legs)
 
 
 def lookup_display_text(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -22,7 +22,7 @@ from tarmac.operators import approx, lookup, trips
 from tarmac.operators.rank import first_n_by_key, highest_n, lowest_n
 from tarmac.plans.reports import airport_endpoints
 from tarmac.session import run_folder
-from tarmac.sources.store import KeyedLog, VersionedTable
+from tarmac.sources.store import KeyedLog, VersionedTable, materialize
 from tarmac.sources.tables import FLIGHT_COLUMNS, read_table
 from tarmac.streaming import running
 from tarmac.streaming.source import distinct_messages, flight_stream, landed_topic, raw_messages
@@ -297,13 +297,15 @@ def approx_heavy_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_two_leg_departure(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
     """Every two-leg itinerary over the stream-filled trips table."""
-    table = trips_table(spark, _topic(data_dir), run_folder(spark, "stream-q32"), year)
-    return trips.all_two_leg(trips.best_legs(table))
+    root = run_folder(spark, "stream-q32")
+    table = trips_table(spark, _topic(data_dir), root, year)
+    return trips.all_two_leg(materialize(trips.best_legs(table), f"{root}/legs"))
 
 
 def lookup_two_leg_departure(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
     """Answer every itinerary request from the stream-filled trips table."""
-    table = trips_table(spark, _topic(data_dir), run_folder(spark, "stream-q32"), year)
+    root = run_folder(spark, "stream-q32")
+    table = trips_table(spark, _topic(data_dir), root, year)
     requests = lookup.ok_requests(lookup.parse_requests(read_table(spark, data_dir, "lookup_requests")),
                                   "q32")
-    return trips.lookup_two_leg(requests, trips.best_legs(table))
+    return trips.lookup_two_leg(requests, materialize(trips.best_legs(table), f"{root}/legs"))
