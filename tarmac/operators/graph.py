@@ -45,15 +45,16 @@ def reachable(edges: DataFrame, k: int = 3) -> DataFrame:
     return reach.select("origin", "dest", F.col("legs").cast("int").alias("legs"))
 
 
-def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                 max_iter: int = 300) -> DataFrame:
+def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+                 max_iter: int = 300, check_every: int = 5) -> DataFrame:
     """Stationary score of a random walk over flights (PageRank with teleport).
 
     ``score(b) = (1 - d) / N + d * (sum over a of score(a) * w(a, b) / W(a)
     + dangling mass / N)``. Each step spreads scores along weighted edges with a
     join and a grouped sum; the teleport and dangling terms are restored by
     adding back the mass missing from the total, a single scalar per step.
-    Stops when the L1 change falls below ``tol``.
+    Stops when the L1 change of one step falls below ``tol`` (checked every
+    ``check_every`` steps); the remaining error is then below ``tol * d / (1 - d)``.
     """
     spark = flights.sparkSession
     work = run_folder(spark, "airport-rank")
@@ -78,11 +79,14 @@ def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                  .select("airport", (F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("y")))
         moved = materialize(moved, f"{work}/moved{i}")
         kept = moved.agg(F.sum("y")).first()[0] or 0.0
-        nxt = materialize(moved.select("airport", (F.col("y") + F.lit((1.0 - kept) / n)).alias("score")),
-                          f"{work}/score{i}")
-        change = (nxt.alias("a").join(score.alias("b"), "airport")
-                  .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0])
-        score = nxt
-        if change is not None and change < tol:
-            break
+        # The next score is a cheap projection of the stored step, so it is not written.
+        nxt = moved.select("airport", (F.col("y") + F.lit((1.0 - kept) / n)).alias("score"))
+        if i % check_every == 0 or i == max_iter:
+            change = (nxt.alias("a").join(score.alias("b"), "airport")
+                      .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0])
+            score = nxt
+            if change is not None and change < tol:
+                break
+        else:
+            score = nxt
     return score.select("airport", "score")
