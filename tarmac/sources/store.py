@@ -68,18 +68,23 @@ class VersionedTable:
     def _dir(self, version: int) -> str:
         return f"{self.root}/v={version}"
 
+    def _candidates(self) -> list[int]:
+        names = list_dirs(self.spark, self.root)
+        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+    def _committed(self, version: int) -> bool:
+        return path_exists(self.spark, f"{self._dir(version)}/_SUCCESS")
+
     def versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith("v=") and name[2:].isdigit():
-                v = int(name[2:])
-                if path_exists(self.spark, f"{self._dir(v)}/_SUCCESS"):
-                    out.append(v)
-        return sorted(out)
+        return [v for v in self._candidates() if self._committed(v)]
 
     def latest_version(self, before: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        return vs[-1] if vs else None
+        """Newest committed version (below ``before``). Checks folders newest first, so
+        the cost does not grow with the number of old versions."""
+        for v in reversed(self._candidates()):
+            if (before is None or v < before) and self._committed(v):
+                return v
+        return None
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest_version() if version is None else version
