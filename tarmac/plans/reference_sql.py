@@ -368,3 +368,63 @@ SELECT r.request_id, k.rank, k.carrier, k.mean_delay FROM requests r
 JOIN ranked k ON k.origin = r.x AND k.rank <= 10
 WHERE r.task = 'q21' AND r.status = 'ok'
 """
+
+# The flight CTE over distinct topic messages: a message is one (partition, offset);
+# its repeated rows are exact copies, so DISTINCT keeps one of each.
+MESSAGE_FLIGHTS_CTE = (
+    FLIGHTS_CTE
+    .replace("FROM flight_text",
+             "FROM (SELECT DISTINCT kafka_partition, kafka_offset, broker_time, line "
+             "FROM flight_messages)")
+    .replace("file_name, line_no", "kafka_partition, kafka_offset, broker_time"))
+
+
+def over_messages(statement: str) -> str:
+    """The same statement over the distinct messages of the topic."""
+    return statement.replace(FLIGHTS_CTE, MESSAGE_FLIGHTS_CTE)
+
+
+STREAM_TOP_AIRPORTS_SQL = over_messages(TOP_AIRPORTS_SQL)
+STREAM_AIRPORT_FLIGHT_COUNTS_SQL = over_messages(AIRPORT_FLIGHT_COUNTS_SQL)
+STREAM_BEST_CARRIERS_SQL = over_messages(BEST_CARRIERS_SQL)
+STREAM_CARRIER_PERFORMANCE_SQL = over_messages(CARRIER_PERFORMANCE_SQL)
+STREAM_WEEKDAY_DELAY_SQL = over_messages(WEEKDAY_DELAY_SQL)
+STREAM_BEST_CARRIERS_BY_ORIGIN_SQL = over_messages(BEST_CARRIERS_BY_ORIGIN_SQL)
+STREAM_BEST_DESTINATIONS_BY_ORIGIN_SQL = over_messages(BEST_DESTINATIONS_BY_ORIGIN_SQL)
+STREAM_BEST_CARRIERS_BY_ROUTE_SQL = over_messages(BEST_CARRIERS_BY_ROUTE_SQL)
+STREAM_ROUTE_DELAY_SQL = over_messages(ROUTE_DELAY_SQL)
+STREAM_BUSIEST_ROUTES_SQL = over_messages(BUSIEST_ROUTES_SQL)
+
+STREAM_LOAD_FLIGHTS_SQL = MESSAGE_FLIGHTS_CTE + """
+SELECT kafka_partition, kafka_offset, broker_time, year, month, day, day_of_week, carrier,
+       origin, dest, dep_time, dep_delay, arr_delay, flight_date
+FROM flights
+"""
+
+STREAM_QUARANTINE_LINES_SQL = over_messages(QUARANTINE_FLIGHT_LINES_SQL).replace(
+    "SELECT file_name, line_no, line,", "SELECT kafka_partition, kafka_offset, line,").replace(
+    "SELECT file_name, line_no, reason, line FROM judged",
+    "SELECT kafka_partition, kafka_offset, reason, line FROM judged")
+
+STREAM_LATENESS_REPORT_SQL = MESSAGE_FLIGHTS_CTE + """
+, lags AS (SELECT flight_date, CAST(CAST(broker_time AS DATE) - flight_date AS INTEGER) AS lag_days
+           FROM flights WHERE flight_date IS NOT NULL)
+SELECT CAST(year(flight_date) AS INTEGER) AS year, CAST(month(flight_date) AS INTEGER) AS month,
+       count(*) AS messages, count(*) FILTER (WHERE lag_days > 1) AS lag_over_1,
+       max(lag_days) AS max_lag_days
+FROM lags GROUP BY 1, 2
+"""
+
+# Stream trips: departure delay rounded half to even (missing is 0); the message with
+# the greatest (broker_time, partition, offset), then the greater delay, wins a slot.
+STREAM_TRIPS_SQL = MESSAGE_FLIGHTS_CTE + """
+, rows AS (
+  SELECT origin, dest, flight_date, dep_time, broker_time, kafka_partition, kafka_offset,
+         CAST(coalesce(round_even(dep_delay, 0), 0) AS INTEGER) AS delay
+  FROM flights
+  WHERE year = 2008 AND origin IS NOT NULL AND dest IS NOT NULL AND flight_date IS NOT NULL
+    AND dep_time IS NOT NULL)
+SELECT origin, dest, flight_date, dep_time,
+       arg_max(delay, (broker_time, kafka_partition, kafka_offset, delay)) AS delay
+FROM rows GROUP BY origin, dest, flight_date, dep_time
+"""

@@ -6,6 +6,7 @@ import pytest
 
 from tarmac.plans import batch
 from tarmac.plans import reference_sql as sql
+from tarmac.streaming import jobs as stream_jobs
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -57,3 +58,26 @@ def test_odd_tables(spark, data_root, name, statement):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     assert_matches_sql(getattr(batch, name)(spark, odd), odd, statement)
+
+
+STREAM_CASES = [
+    ("stream_load_flights", sql.STREAM_LOAD_FLIGHTS_SQL),
+    ("stream_quarantine_lines", sql.STREAM_QUARANTINE_LINES_SQL),
+    ("stream_lateness_report", sql.STREAM_LATENESS_REPORT_SQL),
+    ("stream_top_airports", sql.STREAM_TOP_AIRPORTS_SQL),
+    ("stream_airport_flight_counts", sql.STREAM_AIRPORT_FLIGHT_COUNTS_SQL),
+    ("stream_best_carriers", sql.STREAM_BEST_CARRIERS_SQL),
+    ("stream_carrier_performance", sql.STREAM_CARRIER_PERFORMANCE_SQL),
+    ("stream_weekday_delay", sql.STREAM_WEEKDAY_DELAY_SQL),
+    ("stream_best_carriers_by_origin", sql.STREAM_BEST_CARRIERS_BY_ORIGIN_SQL),
+    ("stream_best_destinations_by_origin", sql.STREAM_BEST_DESTINATIONS_BY_ORIGIN_SQL),
+    ("stream_best_carriers_by_route", sql.STREAM_BEST_CARRIERS_BY_ROUTE_SQL),
+    ("stream_route_delay", sql.STREAM_ROUTE_DELAY_SQL),
+    ("stream_busiest_routes", sql.STREAM_BUSIEST_ROUTES_SQL),
+    ("stream_trips", sql.STREAM_TRIPS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,statement", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_matches_reference_sql(spark, sf001, name, statement):
+    assert_matches_sql(getattr(stream_jobs, name)(spark, sf001), sf001, statement)
