@@ -428,3 +428,132 @@ SELECT origin, dest, flight_date, dep_time,
        arg_max(delay, (broker_time, kafka_partition, kafka_offset, delay)) AS delay
 FROM rows GROUP BY origin, dest, flight_date, dep_time
 """
+
+LOOKUP_ORIGIN_DESTINATIONS_SQL = FLIGHTS_CTE + """
+, means AS (SELECT origin, dest, avg(dep_delay) AS mean_delay FROM flights
+            WHERE origin IS NOT NULL AND dest IS NOT NULL AND dep_delay IS NOT NULL
+            GROUP BY origin, dest),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY origin ORDER BY mean_delay, dest)
+                          AS INTEGER) AS rank FROM means)
+""" + MORE_REQUESTS_CTE + """
+SELECT r.request_id, k.rank, k.dest, k.mean_delay FROM requests r
+JOIN ranked k ON k.origin = r.x AND k.rank <= 10
+WHERE r.task = 'q22' AND r.status = 'ok'
+"""
+
+LOOKUP_ROUTE_CARRIERS_SQL = FLIGHTS_CTE + """
+, means AS (SELECT origin, dest, carrier, avg(arr_delay) AS mean_delay FROM flights
+            WHERE origin IS NOT NULL AND dest IS NOT NULL AND carrier IS NOT NULL
+              AND arr_delay IS NOT NULL
+            GROUP BY origin, dest, carrier),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY origin, dest
+                                             ORDER BY mean_delay, carrier) AS INTEGER) AS rank
+           FROM means)
+""" + MORE_REQUESTS_CTE + """
+SELECT r.request_id, k.rank, k.carrier, k.mean_delay FROM requests r
+JOIN ranked k ON k.origin = r.x AND k.dest = r.y AND k.rank <= 10
+WHERE r.task = 'q23' AND r.status = 'ok'
+"""
+
+# Best legs over the stream-filled trips table.
+STREAM_LEGS_CTE = STREAM_TRIPS_SQL.replace("""
+SELECT origin, dest, flight_date, dep_time,
+       arg_max(delay, (broker_time, kafka_partition, kafka_offset, delay)) AS delay
+FROM rows GROUP BY origin, dest, flight_date, dep_time
+""", """
+, trips AS (
+  SELECT origin, dest, flight_date, dep_time,
+         arg_max(delay, (broker_time, kafka_partition, kafka_offset, delay)) AS delay
+  FROM rows GROUP BY origin, dest, flight_date, dep_time),
+parts AS (
+  SELECT *, 'am' AS day_part FROM trips WHERE dep_time BETWEEN 0 AND 1200
+  UNION ALL
+  SELECT *, 'pm' AS day_part FROM trips WHERE dep_time BETWEEN 1200 AND 2400),
+legs AS (
+  SELECT origin, dest, flight_date, day_part,
+         arg_min(dep_time, (delay, dep_time)) AS dep_time, min(delay) AS delay
+  FROM parts GROUP BY origin, dest, flight_date, day_part)
+""")
+
+ALL_TWO_LEG_DEPARTURE_SQL = ALL_TWO_LEG_SQL.replace(BEST_LEGS_CTE, STREAM_LEGS_CTE)
+LOOKUP_TWO_LEG_DEPARTURE_SQL = LOOKUP_TWO_LEG_SQL.replace(BEST_LEGS_CTE, STREAM_LEGS_CTE)
+
+# Reachability within three legs over 2008 routes, origin and dest different.
+REACHABLE_AIRPORTS_SQL = FLIGHTS_CTE + """
+, edges AS (SELECT DISTINCT origin, dest FROM flights
+            WHERE year = 2008 AND origin IS NOT NULL AND dest IS NOT NULL AND origin <> dest),
+paths AS (
+  SELECT origin, dest, 1 AS legs FROM edges
+  UNION ALL
+  SELECT a.origin, b.dest, 2 FROM edges a JOIN edges b ON a.dest = b.origin
+  UNION ALL
+  SELECT a.origin, c.dest, 3 FROM edges a JOIN edges b ON a.dest = b.origin
+                                          JOIN edges c ON b.dest = c.origin)
+SELECT origin, dest, CAST(min(legs) AS INTEGER) AS legs FROM paths
+WHERE origin <> dest GROUP BY origin, dest
+"""
+
+# Means rounded for text: floor(x * 100 + 0.5) / 100 with exactly two decimals.
+_V = "CAST(CAST(floor({x} * 100 + 0.5) AS DECIMAL(38, 0)) / 100 AS DECIMAL(38, 2))"
+
+PUBLISH_RANKED_LISTS_SQL = FLIGHTS_CTE + """
+, q21 AS (SELECT origin, carrier AS member, avg(dep_delay) AS m FROM flights
+          WHERE origin IS NOT NULL AND carrier IS NOT NULL AND dep_delay IS NOT NULL
+          GROUP BY ALL),
+q22 AS (SELECT origin, dest AS member, avg(dep_delay) AS m FROM flights
+        WHERE origin IS NOT NULL AND dest IS NOT NULL AND dep_delay IS NOT NULL GROUP BY ALL),
+q23 AS (SELECT origin || '_' || dest AS origin, carrier AS member, avg(arr_delay) AS m FROM flights
+        WHERE origin IS NOT NULL AND dest IS NOT NULL AND carrier IS NOT NULL
+          AND arr_delay IS NOT NULL GROUP BY origin, dest, carrier),
+ranked AS (
+  SELECT 'q21' AS task, *, row_number() OVER (PARTITION BY origin ORDER BY m, member) AS r FROM q21
+  UNION ALL
+  SELECT 'q22', *, row_number() OVER (PARTITION BY origin ORDER BY m, member) FROM q22
+  UNION ALL
+  SELECT 'q23', *, row_number() OVER (PARTITION BY origin ORDER BY m, member) FROM q23)
+SELECT task, origin AS result_key,
+       string_agg(member || '=' || CAST(""" + _V.format(x="m") + """ AS VARCHAR), ' ' ORDER BY r)
+         AS result_value
+FROM ranked WHERE r <= 10 GROUP BY task, origin
+UNION ALL
+SELECT 'q24', origin || '_' || dest, CAST(""" + _V.format(x="avg(arr_delay)") + """ AS VARCHAR)
+FROM flights WHERE origin IS NOT NULL AND dest IS NOT NULL AND arr_delay IS NOT NULL
+GROUP BY origin, dest
+"""
+
+LOAD_RANKED_LISTS_SQL = PUBLISH_RANKED_LISTS_SQL.replace("""SELECT task, origin AS result_key,
+       string_agg(member || '=' || CAST(""" + _V.format(x="m") + """ AS VARCHAR), ' ' ORDER BY r)
+         AS result_value
+FROM ranked WHERE r <= 10 GROUP BY task, origin
+UNION ALL
+SELECT 'q24', origin || '_' || dest, CAST(""" + _V.format(x="avg(arr_delay)") + """ AS VARCHAR)
+""", """SELECT task, origin AS result_key, CAST(r AS INTEGER) AS rank, member,
+       CAST(""" + _V.format(x="m") + """ AS DOUBLE) AS value
+FROM ranked WHERE r <= 10
+UNION ALL
+SELECT 'q24', origin || '_' || dest, 1, NULL,
+       CAST(""" + _V.format(x="avg(arr_delay)") + """ AS DOUBLE)
+""")
+
+REPORT_TEXT_SQL = FLIGHTS_CTE + """
+, ends AS (SELECT origin AS airport FROM flights WHERE origin IS NOT NULL AND dest IS NOT NULL
+           UNION ALL SELECT dest FROM flights WHERE origin IS NOT NULL AND dest IS NOT NULL),
+airports AS (SELECT airport, count(*) AS n,
+                    row_number() OVER (ORDER BY count(*) DESC, airport DESC) AS r
+             FROM ends GROUP BY airport),
+carriers AS (SELECT carrier, avg(arr_delay) AS m,
+                    row_number() OVER (ORDER BY avg(arr_delay), carrier) AS r
+             FROM flights WHERE carrier IS NOT NULL AND arr_delay IS NOT NULL GROUP BY carrier),
+weekdays AS (SELECT day_of_week, avg(arr_delay) AS m,
+                    row_number() OVER (ORDER BY day_of_week) AS r
+             FROM flights WHERE day_of_week IS NOT NULL AND arr_delay IS NOT NULL
+             GROUP BY day_of_week)
+SELECT 'q11' AS report, CAST(r AS INTEGER) AS line_no, printf('%4s: %8d', airport, n) AS text
+FROM airports WHERE r <= 10
+UNION ALL
+SELECT 'q12', CAST(r AS INTEGER), printf('%8s: %05.2f', carrier, """ + _V.format(x="m") + """)
+FROM carriers WHERE r <= 10
+UNION ALL
+SELECT 'q13', CAST(r AS INTEGER), printf('%4d: %05.2f', day_of_week, """ + _V.format(x="m") + """)
+FROM weekdays WHERE r <= 10
+"""

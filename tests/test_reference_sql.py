@@ -43,6 +43,12 @@ CASES = [
     ("lookup_origin_carriers", sql.LOOKUP_ORIGIN_CARRIERS_SQL),
     ("lookup_route_delay", sql.LOOKUP_ROUTE_DELAY_SQL),
     ("lookup_two_leg", sql.LOOKUP_TWO_LEG_SQL),
+    ("lookup_origin_destinations", sql.LOOKUP_ORIGIN_DESTINATIONS_SQL),
+    ("lookup_route_carriers", sql.LOOKUP_ROUTE_CARRIERS_SQL),
+    ("reachable_airports", sql.REACHABLE_AIRPORTS_SQL),
+    ("publish_ranked_lists", sql.PUBLISH_RANKED_LISTS_SQL),
+    ("load_ranked_lists", sql.LOAD_RANKED_LISTS_SQL),
+    ("report_text", sql.REPORT_TEXT_SQL),
 ]
 
 
@@ -75,6 +81,8 @@ STREAM_CASES = [
     ("stream_route_delay", sql.STREAM_ROUTE_DELAY_SQL),
     ("stream_busiest_routes", sql.STREAM_BUSIEST_ROUTES_SQL),
     ("stream_trips", sql.STREAM_TRIPS_SQL),
+    ("all_two_leg_departure", sql.ALL_TWO_LEG_DEPARTURE_SQL),
+    ("lookup_two_leg_departure", sql.LOOKUP_TWO_LEG_DEPARTURE_SQL),
 ]
 
 
