@@ -557,3 +557,57 @@ UNION ALL
 SELECT 'q13', CAST(r AS INTEGER), printf('%4d: %05.2f', day_of_week, """ + _V.format(x="m") + """)
 FROM weekdays WHERE r <= 10
 """
+
+# CSV members split into unquoted fields: a field is double-quoted (doubled quotes
+# inside) or runs to the next comma; kept columns 0, 2, 3, 4, 6, 11, 17, 23, 26, 37.
+CSV_FIELDS_CTE = r"""
+WITH members AS (
+  SELECT archive_path, member_name, line_no, line,
+         lower(member_name) LIKE '%.csv' AS is_csv
+  FROM archive_lines),
+split AS (
+  SELECT *, list_transform(
+      regexp_extract_all(line, '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
+      lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
+  FROM members WHERE is_csv),
+records AS (
+  SELECT archive_path, member_name, line_no,
+    concat_ws('', list_transform([1, 3, 4, 5, 7, 12, 18, 24, 27, 38],
+                                 lambda i: replace(coalesce(fields[i], ''), ' ', '~') || ' ')) AS record
+  FROM split WHERE line_no > 1)
+"""
+
+EXTRACT_ARCHIVES_SQL = CSV_FIELDS_CTE + """
+SELECT archive_path, member_name, line_no, record FROM records
+"""
+
+ARCHIVE_INGEST_TOTALS_SQL = CSV_FIELDS_CTE + """
+SELECT (SELECT coalesce(sum(octet_length(encode(line)) + 1), 0) FROM split) AS raw_bytes,
+       (SELECT coalesce(sum(octet_length(encode(record)) + 1), 0) FROM records) AS extracted_bytes,
+       (SELECT count(*) FROM records) AS extracted_lines
+"""
+
+ARCHIVE_MEMBER_REPORT_SQL = CSV_FIELDS_CTE + """
+SELECT m.archive_path, m.member_name, bool_or(m.is_csv) AS is_csv,
+       CAST(max(CASE WHEN m.line_no = 1 THEN len(s.fields) END) AS INTEGER) AS header_fields,
+       count(*) FILTER (WHERE m.is_csv AND m.line_no > 1) AS data_rows,
+       count(*) FILTER (WHERE m.is_csv AND m.line_no > 1 AND len(s.fields) < 38) AS short_rows
+FROM members m
+LEFT JOIN split s USING (archive_path, member_name, line_no)
+GROUP BY m.archive_path, m.member_name
+"""
+
+# Archive records parsed exactly like flight_text lines.
+ARCHIVE_FLIGHTS_CTE = CSV_FIELDS_CTE + (
+    FLIGHTS_CTE
+    .replace("WITH pieces AS (", ", pieces AS (")
+    .replace("FROM flight_text", "FROM (SELECT archive_path, member_name, line_no, record AS line "
+                                 "FROM records)")
+    .replace("file_name, line_no", "archive_path, member_name, line_no"))
+
+INGEST_ARCHIVES_TO_FLIGHTS_SQL = ARCHIVE_FLIGHTS_CTE + """
+SELECT archive_path, member_name, line_no, year, month, day, day_of_week, carrier, origin, dest,
+       dep_time, dep_delay, arr_delay, flight_date
+FROM flights
+"""

@@ -49,6 +49,10 @@ CASES = [
     ("publish_ranked_lists", sql.PUBLISH_RANKED_LISTS_SQL),
     ("load_ranked_lists", sql.LOAD_RANKED_LISTS_SQL),
     ("report_text", sql.REPORT_TEXT_SQL),
+    ("extract_archives", sql.EXTRACT_ARCHIVES_SQL),
+    ("ingest_archives_to_flights", sql.INGEST_ARCHIVES_TO_FLIGHTS_SQL),
+    ("archive_ingest_totals", sql.ARCHIVE_INGEST_TOTALS_SQL),
+    ("archive_member_report", sql.ARCHIVE_MEMBER_REPORT_SQL),
 ]
 
 
