@@ -611,3 +611,40 @@ SELECT archive_path, member_name, line_no, year, month, day, day_of_week, carrie
        dep_time, dep_delay, arr_delay, flight_date
 FROM flights
 """
+
+LOOKUP_DISPLAY_TEXT_SQL = FLIGHTS_CTE + """
+, m21 AS (SELECT origin, carrier AS member, avg(dep_delay) AS m FROM flights
+          WHERE origin IS NOT NULL AND carrier IS NOT NULL AND dep_delay IS NOT NULL GROUP BY ALL),
+m22 AS (SELECT origin, dest AS member, avg(dep_delay) AS m FROM flights
+        WHERE origin IS NOT NULL AND dest IS NOT NULL AND dep_delay IS NOT NULL GROUP BY ALL),
+m23 AS (SELECT origin, dest, carrier AS member, avg(arr_delay) AS m FROM flights
+        WHERE origin IS NOT NULL AND dest IS NOT NULL AND carrier IS NOT NULL
+          AND arr_delay IS NOT NULL GROUP BY ALL),
+r21 AS (SELECT *, row_number() OVER (PARTITION BY origin ORDER BY m, member) AS rank FROM m21),
+r22 AS (SELECT *, row_number() OVER (PARTITION BY origin ORDER BY m, member) AS rank FROM m22),
+r23 AS (SELECT *, row_number() OVER (PARTITION BY origin, dest ORDER BY m, member) AS rank FROM m23)
+""" + MORE_REQUESTS_CTE + """
+, answers AS (
+  SELECT r.request_id, k.rank, k.member, k.m FROM requests r
+  JOIN r21 k ON k.origin = r.x AND k.rank <= 10 WHERE r.task = 'q21' AND r.status = 'ok'
+  UNION ALL
+  SELECT r.request_id, k.rank, k.member, k.m FROM requests r
+  JOIN r22 k ON k.origin = r.x AND k.rank <= 10 WHERE r.task = 'q22' AND r.status = 'ok'
+  UNION ALL
+  SELECT r.request_id, k.rank, k.member, k.m FROM requests r
+  JOIN r23 k ON k.origin = r.x AND k.dest = r.y AND k.rank <= 10
+  WHERE r.task = 'q23' AND r.status = 'ok'),
+asked AS (SELECT * FROM requests WHERE task IN ('q21', 'q22', 'q23'))
+SELECT request_id, 1 AS line_no,
+       CASE task WHEN 'q21' THEN 'Top Carriers for ' || x
+                 WHEN 'q22' THEN 'Top Destinations for ' || x
+                 ELSE 'Top Carriers for route ' || x || ' -> ' || y END AS text
+FROM asked WHERE request_id IN (SELECT request_id FROM answers)
+UNION ALL
+SELECT request_id, 1, 'Nothing found' FROM asked
+WHERE request_id NOT IN (SELECT request_id FROM answers)
+UNION ALL
+SELECT request_id, CAST(rank + 1 AS INTEGER),
+       split_part(member, '~', 1) || ' ' || CAST(""" + _V.format(x="m") + """ AS VARCHAR)
+FROM answers
+"""

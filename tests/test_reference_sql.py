@@ -53,6 +53,7 @@ CASES = [
     ("ingest_archives_to_flights", sql.INGEST_ARCHIVES_TO_FLIGHTS_SQL),
     ("archive_ingest_totals", sql.ARCHIVE_INGEST_TOTALS_SQL),
     ("archive_member_report", sql.ARCHIVE_MEMBER_REPORT_SQL),
+    ("lookup_display_text", sql.LOOKUP_DISPLAY_TEXT_SQL),
 ]
 
 
