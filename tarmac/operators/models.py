@@ -41,7 +41,9 @@ def model_rows(flights: DataFrame, id_cols=("file_name", "line_no"), holdout: fl
 
 
 def _features() -> list:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer over all columns: a single pass over the data finds every vocabulary.
+    idx = [StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_i" for c in CATEGORICAL],
+                         handleInvalid="keep")]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     asm = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL], outputCol="features")

@@ -360,11 +360,21 @@ def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on the training split and score every flight with a complete schedule."""
-    rows = models.model_rows(parse_flight_text(spark, data_dir))
+    """Fit on the training split and score every flight with a complete schedule.
+
+    The model rows are written once to the shared folder: tuning fits the model
+    several times and each fit passes over the rows many times.
+    """
+    rows = _model_rows(spark, data_dir)
     return models.score_delay(models.arrival_delay_model(rows), rows)
 
 
 def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = models.model_rows(parse_flight_text(spark, data_dir))
+    """Probability of arriving at least 15 minutes late, fitted and scored like the delay model."""
+    rows = _model_rows(spark, data_dir)
     return models.score_late(models.late_arrival_model(rows), rows)
+
+
+def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = models.model_rows(parse_flight_text(spark, data_dir))
+    return materialize(rows, run_folder(spark, "model-rows"))
