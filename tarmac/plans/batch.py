@@ -248,12 +248,21 @@ def lookup_two_leg(spark: SparkSession, data_dir: str, year: int = 2008) -> Data
     return trips.lookup_two_leg(req, legs)
 
 
+def shared_rankings(spark: SparkSession, data_dir: str, n: int = 10) -> dict[str, DataFrame]:
+    """The q21 to q24 results from one pass over the flights (grouping sets), the
+    small aggregate stored once in the shared folder and split four ways."""
+    means = materialize(reports.delay_means(flights_from_text(spark, data_dir)),
+                        run_folder(spark, "delay-means"))
+    return reports.rankings_from_means(means, n)
+
+
 def lookup_display_text(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     parsed = _requests(spark, data_dir)
+    ranked = shared_rankings(spark, data_dir, n)
     answers = {
-        "q21": lookup_origin_carriers(spark, data_dir, n),
-        "q22": lookup_origin_destinations(spark, data_dir, n),
-        "q23": lookup_route_carriers(spark, data_dir, n),
+        "q21": lookup.answer_by_origin(parsed, "q21", ranked["q21"], "carrier"),
+        "q22": lookup.answer_by_origin(parsed, "q22", ranked["q22"], "dest"),
+        "q23": lookup.answer_by_route(parsed, "q23", ranked["q23"], "carrier"),
     }
     return text_outputs.lookup_display_lines(parsed, answers)
 
@@ -267,16 +276,14 @@ def report_text(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
                                      reports.weekday_delay(flights, n))
 
 
-def published_lists(flights: DataFrame, n: int = 10) -> DataFrame:
+def published_lists(flights: DataFrame, n: int = 10, ranked: dict | None = None) -> DataFrame:
     """task, result_key, result_value for q21 to q24."""
-    return (text_outputs.ranked_values(reports.best_carriers_by_origin(flights, n), ["origin"],
-                                       "carrier", "q21")
-            .unionByName(text_outputs.ranked_values(
-                reports.best_destinations_by_origin(flights, n), ["origin"], "dest", "q22"))
-            .unionByName(text_outputs.ranked_values(
-                reports.best_carriers_by_route(flights, n), ["origin", "dest"], "carrier", "q23"))
-            .unionByName(text_outputs.scalar_values(
-                reports.route_delay(flights), ["origin", "dest"], "q24")))
+    if ranked is None:
+        ranked = reports.rankings_from_means(reports.delay_means(flights), n)
+    return (text_outputs.ranked_values(ranked["q21"], ["origin"], "carrier", "q21")
+            .unionByName(text_outputs.ranked_values(ranked["q22"], ["origin"], "dest", "q22"))
+            .unionByName(text_outputs.ranked_values(ranked["q23"], ["origin", "dest"], "carrier", "q23"))
+            .unionByName(text_outputs.scalar_values(ranked["q24"], ["origin", "dest"], "q24")))
 
 
 PUBLISHED_TASKS = ("q21", "q22", "q23", "q24")
@@ -286,7 +293,7 @@ def publish_ranked_lists(spark: SparkSession, data_dir: str, n: int = 10,
                          out: str | None = None) -> DataFrame:
     """Per-key results as text, each task's folder replaced with ``key<TAB>value`` lines."""
     out = out or run_folder(spark, "published")
-    published = published_lists(flights_from_text(spark, data_dir), n)
+    published = published_lists(None, n, ranked=shared_rankings(spark, data_dir, n))
     text_outputs.write_kv_text(published, out, PUBLISHED_TASKS)
     return published
 

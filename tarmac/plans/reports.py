@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.aggregate import count_by_key, mean_by_key, mean_with_min_count
+from tarmac.operators.aggregate import count_by_key, groups_where, mean_by_key, mean_with_min_count
 from tarmac.operators.rank import first_n_by_key, highest_n, lowest_n, lowest_n_per_group
 
 
@@ -143,3 +143,44 @@ def origin_departure_delay(flights: DataFrame) -> DataFrame:
     """Mean departure delay at every origin airport."""
     return mean_by_key(flights, "origin", "dep_delay", measured="measured").select(
         "origin", "measured", "mean_delay")
+
+
+# grouping_id values of the sets below; a bit is set for each column left out of a set.
+_BY_ROUTE_CARRIER, _BY_ROUTE, _BY_ORIGIN_CARRIER = 0, 1, 2
+
+
+def delay_means(flights: DataFrame) -> DataFrame:
+    """Departure and arrival sums in one pass for (origin, carrier), (origin, dest) and
+    (origin, dest, carrier), with ``gid`` telling the sets apart.
+
+    One scan, one parse and one shuffle serve the four keyed rankings (q21 to q24);
+    separate group-bys would read and parse the flights once each. The result is
+    bounded by routes times carriers.
+    """
+    sets = [["origin", "dest", "carrier"], ["origin", "dest"], ["origin", "carrier"]]
+    return (flights.groupingSets(sets, "origin", "dest", "carrier")
+            .agg(F.grouping_id().alias("gid"),
+                 F.count("dep_delay").alias("dep_n"), F.avg("dep_delay").alias("dep_mean"),
+                 F.count("arr_delay").alias("arr_n"), F.avg("arr_delay").alias("arr_mean")))
+
+
+def _means_of(means: DataFrame, gid: int, keys: list[str], kind: str) -> DataFrame:
+    part = means.where(F.col("gid") == gid)
+    return groups_where(part, keys, F.col(f"{kind}_n") > 0).select(
+        *keys, F.col(f"{kind}_mean").alias("mean_delay"))
+
+
+def rankings_from_means(means: DataFrame, n: int = 10) -> dict[str, DataFrame]:
+    """q21, q22 and q23 rankings and q24 route means from :func:`delay_means`."""
+    return {
+        "q21": lowest_n_per_group(_means_of(means, _BY_ORIGIN_CARRIER, ["origin", "carrier"], "dep"),
+                                  "origin", "carrier", "mean_delay", n).select(
+            "origin", "rank", "carrier", "mean_delay"),
+        "q22": lowest_n_per_group(_means_of(means, _BY_ROUTE, ["origin", "dest"], "dep"),
+                                  "origin", "dest", "mean_delay", n).select(
+            "origin", "rank", "dest", "mean_delay"),
+        "q23": lowest_n_per_group(_means_of(means, _BY_ROUTE_CARRIER, ["origin", "dest", "carrier"], "arr"),
+                                  ["origin", "dest"], "carrier", "mean_delay", n).select(
+            "origin", "dest", "rank", "carrier", "mean_delay"),
+        "q24": _means_of(means, _BY_ROUTE, ["origin", "dest"], "arr"),
+    }
