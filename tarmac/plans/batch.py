@@ -7,6 +7,7 @@ the result as a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -249,10 +250,12 @@ def lookup_two_leg(spark: SparkSession, data_dir: str, year: int = 2008) -> Data
 
 
 def shared_rankings(spark: SparkSession, data_dir: str, n: int = 10) -> dict[str, DataFrame]:
-    """The q21 to q24 results from one pass over the flights (grouping sets), the
-    small aggregate stored once in the shared folder and split four ways."""
-    means = materialize(reports.delay_means(flights_from_text(spark, data_dir)),
-                        run_folder(spark, "delay-means"))
+    """The q21 to q24 results from one pass over the flights (grouping sets).
+
+    The aggregate is bounded by routes times carriers, so it is kept in executor
+    storage and read four ways; lost blocks are recomputed from lineage.
+    """
+    means = reports.delay_means(flights_from_text(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     return reports.rankings_from_means(means, n)
 
 

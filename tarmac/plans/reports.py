@@ -165,9 +165,8 @@ def delay_means(flights: DataFrame) -> DataFrame:
 
 
 def _means_of(means: DataFrame, gid: int, keys: list[str], kind: str) -> DataFrame:
-    part = means.where(F.col("gid") == gid)
-    return groups_where(part, keys, F.col(f"{kind}_n") > 0).select(
-        *keys, F.col(f"{kind}_mean").alias("mean_delay"))
+    keep = (F.col("gid") == gid) & (F.col(f"{kind}_n") > 0)
+    return groups_where(means, keys, keep).select(*keys, F.col(f"{kind}_mean").alias("mean_delay"))
 
 
 def rankings_from_means(means: DataFrame, n: int = 10) -> dict[str, DataFrame]:
