@@ -388,3 +388,11 @@ def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = models.model_rows(parse_flight_text(spark, data_dir))
     return materialize(rows, run_folder(spark, "model-rows"))
+
+
+def carrier_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.carrier_cancellation_rate(flights_from_text(spark, data_dir))
+
+
+def carrier_route_monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.carrier_route_monthly_delay(flights_from_text(spark, data_dir))

@@ -648,3 +648,17 @@ SELECT request_id, CAST(rank + 1 AS INTEGER),
        split_part(member, '~', 1) || ' ' || CAST(""" + _V.format(x="m") + """ AS VARCHAR)
 FROM answers
 """
+
+CARRIER_CANCELLATION_RATE_SQL = FLIGHTS_CTE + """
+SELECT carrier, count(*) AS flights, count(*) FILTER (WHERE arr_delay IS NULL) AS missing_arrival,
+       count(*) FILTER (WHERE arr_delay IS NULL) / count(*) AS missing_share
+FROM flights WHERE carrier IS NOT NULL GROUP BY carrier
+"""
+
+CARRIER_ROUTE_MONTHLY_DELAY_SQL = FLIGHTS_CTE + """
+SELECT carrier, origin, dest, year, month, count(*) AS measured, avg(arr_delay) AS mean_delay
+FROM flights
+WHERE carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL AND year IS NOT NULL
+  AND month IS NOT NULL AND arr_delay IS NOT NULL
+GROUP BY carrier, origin, dest, year, month
+"""

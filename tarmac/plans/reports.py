@@ -183,3 +183,22 @@ def rankings_from_means(means: DataFrame, n: int = 10) -> dict[str, DataFrame]:
             "origin", "dest", "rank", "carrier", "mean_delay"),
         "q24": _means_of(means, _BY_ROUTE, ["origin", "dest"], "arr"),
     }
+
+
+def carrier_cancellation_rate(flights: DataFrame) -> DataFrame:
+    """Per carrier: flights, flights without an arrival delay (cancelled or diverted)
+    and their share."""
+    agg = flights.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(F.when(F.col("arr_delay").isNull(), 1)).alias("missing_arrival"))
+    return groups_where(agg, ["carrier"]).select(
+        "carrier", "flights", "missing_arrival",
+        (F.col("missing_arrival") / F.col("flights")).alias("missing_share"))
+
+
+def carrier_route_monthly_delay(flights: DataFrame) -> DataFrame:
+    """Mean arrival delay per carrier, directed route and the record's (year, month),
+    to follow a carrier's punctuality on one route over time."""
+    keys = ["carrier", "origin", "dest", "year", "month"]
+    return mean_by_key(flights, keys, "arr_delay", measured="measured").select(
+        *keys, "measured", "mean_delay")

@@ -49,3 +49,13 @@ def parse_flights(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...
 def flights_from_text(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed flights parsed from ``flight_text``; every row counts, repeats included."""
     return parse_flights(read_table(spark, data_dir, "flight_text"), keep=keep)
+
+
+def read_flight_table(spark: SparkSession, path: str) -> DataFrame:
+    """The typed flight table written by ``load_flights`` (partitioned by year).
+
+    Reports run on it unchanged; filters on ``year`` prune partitions and the other
+    columns are read only when a report needs them, so a warehouse that loads once
+    and reports many times never parses text again.
+    """
+    return spark.read.parquet(path)

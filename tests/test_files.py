@@ -30,3 +30,16 @@ def test_read_csv_columns_keeps_positions(spark, scratch):
     line = record_text(spark.createDataFrame([("a b", None, "c")], "x string, y string, z string"),
                        ("x", "y", "z")).first()["line"]
     assert line == "a~b  c "
+
+
+def test_reports_over_the_stored_table_equal_reports_over_text(spark, sf0001, scratch):
+    from tarmac.plans import batch, reports
+    from tarmac.sources.tables import read_flight_table
+    stored = os.path.join(scratch, "flights")
+    batch.load_flights(spark, sf0001, out=stored)
+    table = read_flight_table(spark, stored)
+    text = batch.parse_flight_text(spark, sf0001)
+    for report in (reports.best_carriers_by_route, reports.top_airports, reports.weekday_delay):
+        assert sorted(map(tuple, report(table).collect())) == sorted(map(tuple, report(text).collect()))
+    plan = reports.route_delay(table.where("year = 2008"))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan

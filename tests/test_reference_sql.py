@@ -54,6 +54,8 @@ CASES = [
     ("archive_ingest_totals", sql.ARCHIVE_INGEST_TOTALS_SQL),
     ("archive_member_report", sql.ARCHIVE_MEMBER_REPORT_SQL),
     ("lookup_display_text", sql.LOOKUP_DISPLAY_TEXT_SQL),
+    ("carrier_cancellation_rate", sql.CARRIER_CANCELLATION_RATE_SQL),
+    ("carrier_route_monthly_delay", sql.CARRIER_ROUTE_MONTHLY_DELAY_SQL),
 ]
 
 
