@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.record import composite_key
 from tarmac.functions.rounding import two_decimals_text, zero_padded_value
 from tarmac.functions.text import decode_ranked, display_label, encode_ranked, right_aligned
 from tarmac.operators.rank import collect_ranked
@@ -67,13 +68,13 @@ def lookup_display_lines(parsed: DataFrame, answers: dict[str, DataFrame]) -> Da
 def ranked_values(ranking: DataFrame, group: list[str], member: str, task: str) -> DataFrame:
     """task, result_key, result_value: a group's items ``NAME=V`` best first."""
     lists = collect_ranked(ranking, group, "rank", [member, "mean_delay"], "items")
-    key = F.concat_ws("_", *[F.col(g) for g in group])
+    key = composite_key(*group)
     return lists.select(F.lit(task).alias("task"), key.alias("result_key"),
                         encode_ranked("items", member, "mean_delay").alias("result_value"))
 
 
 def scalar_values(means: DataFrame, group: list[str], task: str) -> DataFrame:
-    key = F.concat_ws("_", *[F.col(g) for g in group])
+    key = composite_key(*group)
     return means.select(F.lit(task).alias("task"), key.alias("result_key"),
                         two_decimals_text("mean_delay").alias("result_value"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tarmac.functions.record import FLIGHT_COLUMNS, parse_lines
+from tarmac.functions.record import parse_lines
 
 FLIGHT_TEXT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),

@@ -17,13 +17,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.record import reject_reasons
+from tarmac.functions.record import FLIGHT_COLUMNS, reject_reasons
 from tarmac.operators import approx, lookup, trips
 from tarmac.operators.rank import first_n_by_key, highest_n, lowest_n
 from tarmac.plans.reports import airport_endpoints
 from tarmac.session import run_folder
 from tarmac.sources.store import KeyedLog, VersionedTable, materialize
-from tarmac.sources.tables import FLIGHT_COLUMNS, read_table
+from tarmac.sources.tables import read_table
 from tarmac.streaming import running
 from tarmac.streaming.source import distinct_messages, flight_stream, landed_topic, raw_messages
 
