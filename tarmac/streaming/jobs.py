@@ -39,6 +39,9 @@ class Topic:
     options: dict = field(default_factory=dict)
     delay: str = "1 hour"
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
+    # "rocksdb" keeps aggregation and deduplication state in RocksDB on executor disks
+    # instead of executor memory; it must be chosen before a checkpoint is first created.
+    state_store: str | None = None
 
     def flights(self, spark: SparkSession) -> DataFrame:
         return flight_stream(spark, self.source, self.fmt, self.options, self.delay)
@@ -47,7 +50,13 @@ class Topic:
         return distinct_messages(raw_messages(spark, self.source, self.fmt, self.options), self.delay)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(writer, root: str, topic: Topic) -> None:
+    if topic.state_store == "rocksdb":
+        SparkSession.getActiveSession().conf.set(
+            "spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     query = (writer.option("checkpointLocation", f"{root}/checkpoint")
              .trigger(**topic.trigger).start())
     query.awaitTermination()

@@ -116,3 +116,17 @@ def test_registered_stream_equals_batch_twin(spark, sf001, name, twin):
     expected = twin(parse_flights(msgs))
     got = getattr(jobs, name)(spark, sf001)
     assert_same_rows(got, expected.columns, [tuple(r) for r in expected.collect()])
+
+
+def test_rocksdb_state_store(spark, scratch, landed):
+    folder, batches = landed
+    for i, b in enumerate(batches):
+        land(spark, folder, f"b{i}", b)
+    t = topic(folder)
+    t.state_store = "rocksdb"
+    try:
+        final = jobs.route_delay(spark, t, os.path.join(scratch, "rocks"))
+        expected = reports.route_delay(distinct_flights(spark, batches))
+        assert_same_rows(final, expected.columns, [tuple(r) for r in expected.collect()])
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
