@@ -79,12 +79,15 @@ def scalar_values(means: DataFrame, group: list[str], task: str) -> DataFrame:
                         two_decimals_text("mean_delay").alias("result_value"))
 
 
-def write_kv_text(published: DataFrame, root: str, tasks) -> None:
-    """Replace each task's folder ``root/<task>`` with ``key<TAB>value`` lines."""
-    for task in tasks:
-        (published.where(F.col("task") == task)
-         .select(F.concat("result_key", F.lit("\t"), "result_value").alias("value"))
-         .write.mode("overwrite").text(f"{root}/{task}"))
+def write_kv_text(published: DataFrame, root: str) -> None:
+    """Replace each published task's folder ``root/task=<task>`` with ``key<TAB>value`` lines.
+
+    One write for all tasks; dynamic partition overwrite replaces exactly the task
+    folders present and leaves other tasks' folders alone.
+    """
+    (published.select("task", F.concat("result_key", F.lit("\t"), "result_value").alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("task").text(root))
 
 
 def parse_kv_lines(lines: DataFrame, task_col: str = "task") -> DataFrame:

@@ -137,6 +137,7 @@ WRITE_ORDER = ("file_name", "line_no")
 
 
 def trips_from_flights(flights: DataFrame, year: int = 2008, metric: str = "arrival") -> DataFrame:
+    """One row per departure slot of ``year``; the latest write (file, line) wins."""
     return trips.trips_table(trips.trip_rows(flights, year, metric), WRITE_ORDER)
 
 
@@ -193,8 +194,10 @@ def incremental_trips_upsert(spark: SparkSession, data_dir: str, year: int = 200
     """
     table = VersionedTable(spark, store or run_folder(spark, "trips-incremental"))
     lines = read_table(spark, data_dir, "flight_text")
-    month = F.regexp_extract("file_name", r"ontime_([0-9]{4})_([0-9]{2})_", 1)
-    month = F.concat(month, F.lit("-"), F.regexp_extract("file_name", r"ontime_([0-9]{4})_([0-9]{2})_", 2))
+    # File names carry the flight month: ontime_YYYY_MM_NNN.txt.
+    pattern = r"ontime_([0-9]{4})_([0-9]{2})_"
+    month = F.concat_ws("-", F.regexp_extract("file_name", pattern, 1),
+                        F.regexp_extract("file_name", pattern, 2))
     early = (month != "-") & (month <= split_month)
     first = lines.where(early)
     second = lines.where(~early)
@@ -279,35 +282,27 @@ def report_text(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
                                      reports.weekday_delay(flights, n))
 
 
-def published_lists(flights: DataFrame, n: int = 10, ranked: dict | None = None) -> DataFrame:
-    """task, result_key, result_value for q21 to q24."""
-    if ranked is None:
-        ranked = reports.rankings_from_means(reports.delay_means(flights), n)
+def published_lists(ranked: dict[str, DataFrame]) -> DataFrame:
+    """task, result_key, result_value for q21 to q24 from :func:`shared_rankings`."""
     return (text_outputs.ranked_values(ranked["q21"], ["origin"], "carrier", "q21")
             .unionByName(text_outputs.ranked_values(ranked["q22"], ["origin"], "dest", "q22"))
             .unionByName(text_outputs.ranked_values(ranked["q23"], ["origin", "dest"], "carrier", "q23"))
             .unionByName(text_outputs.scalar_values(ranked["q24"], ["origin", "dest"], "q24")))
 
 
-PUBLISHED_TASKS = ("q21", "q22", "q23", "q24")
-
 
 def publish_ranked_lists(spark: SparkSession, data_dir: str, n: int = 10,
                          out: str | None = None) -> DataFrame:
     """Per-key results as text, each task's folder replaced with ``key<TAB>value`` lines."""
     out = out or run_folder(spark, "published")
-    published = published_lists(None, n, ranked=shared_rankings(spark, data_dir, n))
-    text_outputs.write_kv_text(published, out, PUBLISHED_TASKS)
+    published = published_lists(shared_rankings(spark, data_dir, n))
+    text_outputs.write_kv_text(published, out)
     return published
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """Published ``key value`` lines of every task folder below ``root``, parsed."""
-    lines = None
-    for task in PUBLISHED_TASKS:
-        part = spark.read.text(f"{root}/{task}").select(F.lit(task).alias("task"), "value")
-        lines = part if lines is None else lines.unionByName(part)
-    return text_outputs.parse_kv_lines(lines)
+    return text_outputs.parse_kv_lines(spark.read.text(root).select("task", "value"))
 
 
 def load_ranked_lists(spark: SparkSession, data_dir: str, n: int = 10,

@@ -1,5 +1,7 @@
 """Report lines, display lines and the published key/value text round trip."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from tarmac.functions.rounding import two_decimals_text, zero_padded_value
@@ -52,8 +54,8 @@ def test_published_lists_round_trip(spark, scratch):
     lines = ["2008 4 3 4 A=B~(1) BOS ATL 0600 5.00 10.00 ",
              "2008 4 3 4 DL BOS ATL 0700 -1.25 -2.00 "]
     flights = parse_flights(edge_text(spark, lines))
-    published = batch.published_lists(flights, 10)
-    text_outputs.write_kv_text(published, scratch, batch.PUBLISHED_TASKS)
+    published = batch.published_lists(reports.rankings_from_means(reports.delay_means(flights), 10))
+    text_outputs.write_kv_text(published, scratch)
     back = batch.read_published(spark, scratch)
     got = {(r["task"], r["result_key"], r["rank"]): (r["member"], r["value"]) for r in back.collect()}
     assert got[("q21", "BOS", 1)] == ("DL", -1.25)
@@ -62,3 +64,6 @@ def test_published_lists_round_trip(spark, scratch):
     assert got[("q24", "BOS_ATL", 1)] == (None, 4.0)
     value = published.where((F.col("task") == "q21")).first()["result_value"]
     assert value == "DL=-1.25 A=B~(1)=5.00"
+    with open(next(os.path.join(scratch, "task=q24", f) for f in os.listdir(os.path.join(scratch, "task=q24"))
+                   if f.startswith("part-"))) as fh:
+        assert fh.read() == "BOS_ATL\t4.00\n"
