@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import approx, archives, graph, lookup, models, quality, text_outputs, trips
 from tarmac.plans import reports
 from tarmac.session import run_folder
-from tarmac.sources.store import VersionedTable, materialize, replace_table
+from tarmac.sources.store import PartitionedVersionedTable, materialize, replace_table
 from tarmac.sources.tables import flights_from_text, parse_flights, read_table
 
 
@@ -141,24 +141,38 @@ def trips_from_flights(flights: DataFrame, year: int = 2008, metric: str = "arri
     return trips.trips_table(trips.trip_rows(flights, year, metric), WRITE_ORDER)
 
 
+def trips_store(spark: SparkSession, root: str) -> PartitionedVersionedTable:
+    """The stored trips table, versioned per flight month so a load rewrites only its months."""
+    return PartitionedVersionedTable(spark, root, "flight_month")
+
+
+def upsert_trips(table: PartitionedVersionedTable, new: DataFrame, version: int | None = None) -> int:
+    """Upsert trips rows by slot into the stored table; returns the version written."""
+    version = (table.latest_version() or 0) + 1 if version is None else version
+    rows = new.withColumn("flight_month", F.date_format("flight_date", "yyyy-MM"))
+    table.upsert(rows, list(trips.SLOT), version)
+    return version
+
+
+def read_trips(table: PartitionedVersionedTable) -> DataFrame:
+    return table.read("origin string, dest string, flight_date date, dep_time int, delay int, "
+                      "flight_month string").select(*trips.SLOT, "delay")
+
+
 def trips_arrival(spark: SparkSession, data_dir: str, year: int = 2008,
                   store: str | None = None) -> DataFrame:
     """The trips table of ``year`` with rounded arrival delays, upserted into the store."""
-    table = VersionedTable(spark, store or run_folder(spark, "trips-arrival"))
-    new = trips_from_flights(parse_flight_text(spark, data_dir), year, "arrival")
-    version = (table.latest_version() or 0) + 1
-    table.upsert(new, list(trips.SLOT), version)
-    return table.read(version)
+    table = trips_store(spark, store or run_folder(spark, "trips-arrival"))
+    upsert_trips(table, trips_from_flights(parse_flight_text(spark, data_dir), year, "arrival"))
+    return read_trips(table)
 
 
 def trips_departure(spark: SparkSession, data_dir: str, year: int = 2008,
                     store: str | None = None) -> DataFrame:
     """The trips table of ``year`` with rounded departure delays (missing counted as 0)."""
-    table = VersionedTable(spark, store or run_folder(spark, "trips-departure"))
-    new = trips_from_flights(parse_flight_text(spark, data_dir), year, "departure")
-    version = (table.latest_version() or 0) + 1
-    table.upsert(new, list(trips.SLOT), version)
-    return table.read(version)
+    table = trips_store(spark, store or run_folder(spark, "trips-departure"))
+    upsert_trips(table, trips_from_flights(parse_flight_text(spark, data_dir), year, "departure"))
+    return read_trips(table)
 
 
 def slot_mean_delay(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
@@ -192,7 +206,7 @@ def incremental_trips_upsert(spark: SparkSession, data_dir: str, year: int = 200
     The second load is applied twice to show the upsert is idempotent; the result
     is the stored table afterwards.
     """
-    table = VersionedTable(spark, store or run_folder(spark, "trips-incremental"))
+    table = trips_store(spark, store or run_folder(spark, "trips-incremental"))
     lines = read_table(spark, data_dir, "flight_text")
     # File names carry the flight month: ontime_YYYY_MM_NNN.txt.
     pattern = r"ontime_([0-9]{4})_([0-9]{2})_"
@@ -206,10 +220,10 @@ def incremental_trips_upsert(spark: SparkSession, data_dir: str, year: int = 200
         flights = parse_flights(part, keep=WRITE_ORDER)
         return trips_from_flights(flights, year, "arrival")
 
-    table.replace(load(first), 0)
-    table.upsert(load(second), list(trips.SLOT), 1)
-    table.upsert(load(second), list(trips.SLOT), 2)
-    return table.read()
+    upsert_trips(table, load(first), 1)
+    upsert_trips(table, load(second), 2)
+    upsert_trips(table, load(second), 3)
+    return read_trips(table)
 
 
 # --- Lookup client -------------------------------------------------------------

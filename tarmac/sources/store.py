@@ -144,3 +144,67 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     of executors, since the rows live in the shared folder rather than in their memory."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class PartitionedVersionedTable:
+    """A keyed table whose partitions are versioned independently.
+
+    Layout: ``root/v=<version>/<part>=<value>/``. A version holds only the
+    partitions it changed; the current table takes, for every partition value, the
+    newest committed version that holds it. An upsert therefore rewrites only the
+    partitions its rows fall in (for the trips table: the flight months of a load),
+    not the whole table, and re-running it rewrites the same version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, part: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.part = part
+
+    def _committed_versions(self, before: int | None = None) -> list[int]:
+        names = list_dirs(self.spark, self.root)
+        vs = sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+        return [v for v in vs if (before is None or v < before)
+                and path_exists(self.spark, f"{self.root}/v={v}/_SUCCESS")]
+
+    def _current_paths(self, before: int | None = None) -> dict[str, str]:
+        """Partition value -> folder of its newest committed version."""
+        current: dict[str, str] = {}
+        for v in self._committed_versions(before):
+            for name in list_dirs(self.spark, f"{self.root}/v={v}"):
+                if name.startswith(f"{self.part}="):
+                    current[name] = f"{self.root}/v={v}/{name}"
+        return current
+
+    def latest_version(self) -> int | None:
+        vs = self._committed_versions()
+        return vs[-1] if vs else None
+
+    def _read_paths(self, paths: list[str], schema) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        # basePath keeps the partition column; each path is one partition of one version.
+        bases = {p.rsplit("/", 1)[0] for p in paths}
+        parts = [self.spark.read.option("basePath", b).parquet(*[p for p in paths if p.startswith(b + "/")])
+                 for b in sorted(bases)]
+        out = parts[0]
+        for df in parts[1:]:
+            out = out.unionByName(df)
+        return out
+
+    def read(self, schema=None) -> DataFrame:
+        return self._read_paths(sorted(self._current_paths().values()), schema)
+
+    def upsert(self, new: DataFrame, keys: Sequence[str], version: int) -> None:
+        """New version with the partitions touched by ``new`` upserted by ``keys``."""
+        new = new.persist()
+        touched = {f"{self.part}={r[0]}" for r in new.select(self.part).distinct().collect()}
+        current = self._current_paths(before=version)
+        old_paths = sorted(p for name, p in current.items() if name in touched)
+        merged = new
+        if old_paths:
+            old = self._read_paths(old_paths, new.schema).select(*new.columns)
+            merged = upsert_rows(old, new, keys)
+        (merged.write.mode("overwrite").partitionBy(self.part)
+         .parquet(f"{self.root}/v={version}"))
+        new.unpersist()
