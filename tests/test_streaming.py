@@ -130,3 +130,22 @@ def test_rocksdb_state_store(spark, scratch, landed):
         assert_same_rows(final, expected.columns, [tuple(r) for r in expected.collect()])
     finally:
         spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_replayed_batch_rewrites_the_same_version(spark, scratch):
+    """A micro-batch re-run after a failure publishes exactly what the first run did."""
+    from tarmac.sources.store import VersionedTable
+    from tarmac.streaming.running import publish_ranked
+    means = VersionedTable(spark, os.path.join(scratch, "means"))
+    ranked = VersionedTable(spark, os.path.join(scratch, "ranked"))
+    publish = publish_ranked(means, ranked, ["origin"], "carrier", n=1)
+    schema = "origin string, carrier string, total double, measured long"
+    publish(spark.createDataFrame([("BOS", "DL", 10.0, 2), ("BOS", "AA", 9.0, 1)], schema), 0)
+    second = spark.createDataFrame([("BOS", "AA", 30.0, 2), ("JFK", "DL", 1.0, 1)], schema)
+    publish(second, 1)
+    first_run = sorted(tuple(r) for r in ranked.read(1).collect())
+    publish(second, 1)
+    assert sorted(tuple(r) for r in ranked.read(1).collect()) == first_run
+    assert first_run == [("BOS", 1, "DL", 5.0), ("JFK", 1, "DL", 1.0)]
+    assert sorted(tuple(r) for r in means.read(1).select("origin", "carrier", "measured").collect()) == [
+        ("BOS", "AA", 2), ("BOS", "DL", 2), ("JFK", "DL", 1)]
