@@ -118,3 +118,23 @@ def test_models_on_held_out_flights(spark, sf001):
     assert auc > 0.5
     total = read_table(spark, sf001, "flight_text").count()
     assert delays.count() <= total
+
+
+def test_heavy_airports_stream_within_bounds(spark, sf001):
+    from tarmac.streaming import jobs
+    got = {r[0]: r[1] for r in jobs.approx_heavy_airports(spark, sf001).collect()}
+    msgs = read_table(spark, sf001, "flight_messages").dropDuplicates(["kafka_partition", "kafka_offset"])
+    flights = parse_flights(msgs).select("origin", "dest").collect()
+    exact = collections.Counter()
+    for o, d in flights:
+        if o is not None and d is not None:
+            exact[o] += 1
+            exact[d] += 1
+    total = sum(exact.values())
+    for airport, count in exact.items():
+        if count >= 0.02 * total:
+            assert airport in got
+        if count < 0.01 * total:
+            assert airport not in got
+    for airport, est in got.items():
+        assert abs(est - exact[airport]) <= 0.005 * total
