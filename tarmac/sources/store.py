@@ -3,39 +3,26 @@
 ``replace_table`` truncates and reloads a table. ``VersionedTable`` keeps keyed
 result tables that are replaced or upserted repeatedly (for example once per
 micro-batch): every change writes a complete new version into its own folder
-``v=<version>``, and readers take the newest version whose write committed
-(``_SUCCESS`` present). A version is always built from the newest committed
+``v=<version>`` and then appends the version number to a small commit log
+(``_commits``). Readers take the newest committed version, so a write that died
+half-way is never seen. A version is always built from the newest committed
 version before it, so re-running a version (a replayed micro-batch) rewrites it
-from the same inputs and gives the same table. A job never overwrites the
-folder it reads.
+from the same inputs and gives the same table. A job never overwrites the folder
+it reads. Everything goes through the DataFrame reader and writer, so the same
+code runs on any file system Spark can write to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.aggregate import latest_by_key
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+_LOG_SCHEMA = "version long, part string"
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -58,33 +45,64 @@ def upsert_rows(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> D
     return kept.unionByName(new.select(*old.columns))
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: a lineage cut that survives the loss
+    of executors, since the rows live in the shared folder rather than in their memory."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+class CommitLog:
+    """Versions (and, for partitioned tables, partition values) that finished writing."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/_commits"
+
+    def add(self, version: int, parts: Sequence[str] = ("",)) -> None:
+        rows = [(int(version), p) for p in parts]
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+    def rows(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def versions(self, before: int | None = None) -> list[int]:
+        rows = self.rows()
+        if rows is None:
+            return []
+        if before is not None:
+            rows = rows.where(F.col("version") < before)
+        return sorted(r[0] for r in rows.select("version").distinct().collect())
+
+    def newest_per_part(self, before: int | None = None) -> dict[str, int]:
+        rows = self.rows()
+        if rows is None:
+            return {}
+        if before is not None:
+            rows = rows.where(F.col("version") < before)
+        return {r[0]: r[1] for r in rows.groupBy("part").agg(F.max("version")).collect()}
+
+
 class VersionedTable:
     """A keyed table stored as committed versions below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = CommitLog(spark, self.root)
 
     def _dir(self, version: int) -> str:
         return f"{self.root}/v={version}"
 
-    def _candidates(self) -> list[int]:
-        names = list_dirs(self.spark, self.root)
-        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
-
-    def _committed(self, version: int) -> bool:
-        return path_exists(self.spark, f"{self._dir(version)}/_SUCCESS")
-
     def versions(self) -> list[int]:
-        return [v for v in self._candidates() if self._committed(v)]
+        return self.log.versions()
 
     def latest_version(self, before: int | None = None) -> int | None:
-        """Newest committed version (below ``before``). Checks folders newest first, so
-        the cost does not grow with the number of old versions."""
-        for v in reversed(self._candidates()):
-            if (before is None or v < before) and self._committed(v):
-                return v
-        return None
+        vs = self.log.versions(before)
+        return vs[-1] if vs else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest_version() if version is None else version
@@ -93,6 +111,7 @@ class VersionedTable:
     def replace(self, df: DataFrame, version: int) -> None:
         """Version ``version`` holds exactly ``df``."""
         df.write.mode("overwrite").parquet(self._dir(version))
+        self.log.add(version)
 
     def upsert(self, new: DataFrame, keys: Sequence[str], version: int) -> None:
         """Version ``version`` = newest earlier version upserted with ``new`` by ``keys``."""
@@ -124,28 +143,24 @@ class KeyedLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = CommitLog(spark, self.root)
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         (df.withColumn("batch", F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.root))
+        self.log.add(batch_id)
 
     def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.root}/_SUCCESS") or bool(list_dirs(self.spark, self.root))
+        return bool(self.log.versions())
 
     def read_latest(self, keys: Sequence[str], order: Sequence[str],
                     values: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.parquet(self.root)
+        committed = self.log.versions()
+        rows = self.spark.read.parquet(self.root).where(F.col("batch").isin(committed))
         return latest_by_key(rows, list(keys), order=order, values=values)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back: a lineage cut that survives the loss
-    of executors, since the rows live in the shared folder rather than in their memory."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 class PartitionedVersionedTable:
     """A keyed table whose partitions are versioned independently.
 
@@ -160,51 +175,42 @@ class PartitionedVersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.part = part
+        self.log = CommitLog(spark, self.root)
 
-    def _committed_versions(self, before: int | None = None) -> list[int]:
-        names = list_dirs(self.spark, self.root)
-        vs = sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
-        return [v for v in vs if (before is None or v < before)
-                and path_exists(self.spark, f"{self.root}/v={v}/_SUCCESS")]
-
-    def _current_paths(self, before: int | None = None) -> dict[str, str]:
-        """Partition value -> folder of its newest committed version."""
-        current: dict[str, str] = {}
-        for v in self._committed_versions(before):
-            for name in list_dirs(self.spark, f"{self.root}/v={v}"):
-                if name.startswith(f"{self.part}="):
-                    current[name] = f"{self.root}/v={v}/{name}"
-        return current
+    def _path(self, version: int, value: str) -> str:
+        return f"{self.root}/v={version}/{self.part}={value}"
 
     def latest_version(self) -> int | None:
-        vs = self._committed_versions()
+        vs = self.log.versions()
         return vs[-1] if vs else None
 
-    def _read_paths(self, paths: list[str], schema) -> DataFrame:
-        if not paths:
+    def _read(self, current: dict[str, int], schema) -> DataFrame:
+        if not current:
             return self.spark.createDataFrame([], schema)
-        # basePath keeps the partition column; each path is one partition of one version.
-        bases = {p.rsplit("/", 1)[0] for p in paths}
-        parts = [self.spark.read.option("basePath", b).parquet(*[p for p in paths if p.startswith(b + "/")])
-                 for b in sorted(bases)]
-        out = parts[0]
-        for df in parts[1:]:
+        frames = []
+        for version in sorted(set(current.values())):
+            paths = [self._path(version, value) for value, v in current.items() if v == version]
+            # basePath keeps the partition column; each path is one partition of one version.
+            frames.append(self.spark.read.option("basePath", f"{self.root}/v={version}").parquet(*paths))
+        out = frames[0]
+        for df in frames[1:]:
             out = out.unionByName(df)
         return out
 
     def read(self, schema=None) -> DataFrame:
-        return self._read_paths(sorted(self._current_paths().values()), schema)
+        return self._read(self.log.newest_per_part(), schema)
 
     def upsert(self, new: DataFrame, keys: Sequence[str], version: int) -> None:
         """New version with the partitions touched by ``new`` upserted by ``keys``."""
         new = new.persist()
-        touched = {f"{self.part}={r[0]}" for r in new.select(self.part).distinct().collect()}
-        current = self._current_paths(before=version)
-        old_paths = sorted(p for name, p in current.items() if name in touched)
+        touched = sorted(r[0] for r in new.select(self.part).distinct().collect())
+        current = self.log.newest_per_part(before=version)
+        old_parts = {value: v for value, v in current.items() if value in touched}
         merged = new
-        if old_paths:
-            old = self._read_paths(old_paths, new.schema).select(*new.columns)
+        if old_parts:
+            old = self._read(old_parts, new.schema).select(*new.columns)
             merged = upsert_rows(old, new, keys)
         (merged.write.mode("overwrite").partitionBy(self.part)
          .parquet(f"{self.root}/v={version}"))
+        self.log.add(version, touched)
         new.unpersist()

@@ -33,7 +33,8 @@ def test_versioned_table_ignores_uncommitted_versions(spark, scratch):
     table = VersionedTable(spark, os.path.join(scratch, "t"))
     table.replace(spark.createDataFrame([("A", 1)], "k string, n long"), 1)
     table.upsert(spark.createDataFrame([("B", 2)], "k string, n long"), ["k"], 2)
-    os.makedirs(os.path.join(scratch, "t", "v=3"))   # a write that never committed
+    # A write that never committed: data written, commit not recorded.
+    spark.createDataFrame([("C", 3)], "k string, n long").write.parquet(os.path.join(scratch, "t", "v=3"))
     assert table.latest_version() == 2
     assert sorted(tuple(r) for r in table.read().collect()) == [("A", 1), ("B", 2)]
 
