@@ -37,7 +37,9 @@ class Topic:
     source: str
     fmt: str = "parquet"
     options: dict = field(default_factory=dict)
-    delay: str = "1 hour"
+    # None: exact deduplication of message ids; a duration such as "1 hour": state bounded
+    # by that broker-time window (see tarmac.streaming.source).
+    delay: str | None = None
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
     # "rocksdb" keeps aggregation and deduplication state in RocksDB on executor disks
     # instead of executor memory; it must be chosen before a checkpoint is first created.

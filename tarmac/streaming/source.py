@@ -3,9 +3,14 @@
 Messages come from a Kafka topic (``format="kafka"``) or from a folder where a
 topic is landed as files with the columns kafka_partition, kafka_offset,
 msg_key, line and broker_time. A message is identified by (kafka_partition,
-kafka_offset); copies of it (redelivery after a consumer restart) are dropped
-with ``dropDuplicatesWithinWatermark`` on the broker time, which keeps the
-deduplication state bounded by the watermark delay instead of by the topic.
+kafka_offset); copies of it (redelivery after a consumer restart) are dropped.
+
+By default the deduplication is exact: Spark keeps every seen message id in its
+state store (use the RocksDB provider so it lives on executor disks). With a
+``delay`` the state is bounded instead: ids are kept for that long in broker
+time (``dropDuplicatesWithinWatermark``), which is exact only while copies and
+the partitions of the topic stay within the delay of each other; rows older than
+the watermark are dropped as late.
 """
 
 from __future__ import annotations
@@ -34,16 +39,17 @@ def raw_messages(spark: SparkSession, source: str, fmt: str = "parquet",
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).format(fmt).load(source)
 
 
-def distinct_messages(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """One row per message id; ``delay`` bounds how far apart in broker time the copies
-    of one message and the partitions of the topic may be."""
+def distinct_messages(messages: DataFrame, delay: str | None = None) -> DataFrame:
+    """One row per message id (exact), or within a broker-time ``delay`` (bounded state)."""
+    if delay is None:
+        return messages.dropDuplicates(list(MESSAGE_ID))
     return (messages.withColumn("event_time", F.col("broker_time").cast("timestamp"))
             .withWatermark("event_time", delay)
             .dropDuplicatesWithinWatermark(list(MESSAGE_ID)))
 
 
 def flight_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                  options: dict | None = None, delay: str = "1 hour") -> DataFrame:
+                  options: dict | None = None, delay: str | None = None) -> DataFrame:
     """Typed flights of the distinct messages, keyed by message id, with broker_time."""
     msgs = distinct_messages(raw_messages(spark, source, fmt, options), delay)
     return parse_flights(msgs, keep=("kafka_partition", "kafka_offset", "broker_time", "line"))

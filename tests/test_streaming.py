@@ -149,3 +149,15 @@ def test_replayed_batch_rewrites_the_same_version(spark, scratch):
     assert first_run == [("BOS", 1, "DL", 5.0), ("JFK", 1, "DL", 1.0)]
     assert sorted(tuple(r) for r in means.read(1).select("origin", "carrier", "measured").collect()) == [
         ("BOS", "AA", 2), ("BOS", "DL", 2), ("JFK", "DL", 1)]
+
+
+def test_bounded_deduplication_window(spark, scratch, landed):
+    """With a broker-time window the copies (a minute apart here) are still dropped."""
+    folder, batches = landed
+    for i, b in enumerate(batches):
+        land(spark, folder, f"b{i}", b)
+    t = topic(folder)
+    t.delay = "1 hour"
+    final = jobs.route_delay(spark, t, os.path.join(scratch, "bounded"))
+    expected = reports.route_delay(distinct_flights(spark, batches))
+    assert_same_rows(final, expected.columns, [tuple(r) for r in expected.collect()])
