@@ -68,9 +68,11 @@ def latest_by_key(df: DataFrame, keys, order: Sequence[str], values: Sequence[st
     """One row per key: the row with the greatest ``order`` (then greatest values) wins.
 
     ``max`` over a struct is a decomposable aggregate, so a hot key is reduced
-    map side instead of being sorted in one task as a window would.
+    map side instead of being sorted in one task as a window would. ``values`` may
+    name order columns too, to keep them.
     """
     keys = _keys(keys)
-    best = F.max(F.struct(*[F.col(c) for c in list(order) + list(values)])).alias("_best")
+    fields = list(order) + [v for v in values if v not in order]
+    best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")
     return (df.groupBy(*keys).agg(best)
             .select(*keys, *[F.col("_best")[v].alias(v) for v in values]))

@@ -137,13 +137,16 @@ class KeyedLog:
     batch overwrites only its own partition), so a write costs the size of the
     batch, not of the table. The current table is resolved on read: per key, the
     row with the greatest ``order`` wins, which makes the result independent of
-    the order in which batches arrive.
+    the order in which batches arrive. :meth:`compact` writes the resolved rows up
+    to a batch as a base (``_base/v=<batch>``); readers then take the newest base
+    and only the batches after it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = CommitLog(spark, self.root)
+        self.bases = CommitLog(spark, f"{self.root}/_base")
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         (df.withColumn("batch", F.lit(int(batch_id)))
@@ -154,11 +157,31 @@ class KeyedLog:
     def exists(self) -> bool:
         return bool(self.log.versions())
 
+    def _rows(self, upto: int | None = None) -> DataFrame:
+        bases = self.bases.versions(None if upto is None else upto + 1)
+        base = bases[-1] if bases else None
+        batches = [b for b in self.log.versions(None if upto is None else upto + 1)
+                   if base is None or b > base]
+        rows = None
+        if batches:
+            rows = self.spark.read.parquet(self.root).where(F.col("batch").isin(batches)).drop("batch")
+        if base is not None:
+            kept = self.spark.read.parquet(f"{self.root}/_base/v={base}")
+            rows = kept if rows is None else kept.unionByName(rows)
+        return rows
+
     def read_latest(self, keys: Sequence[str], order: Sequence[str],
                     values: Sequence[str]) -> DataFrame:
-        committed = self.log.versions()
-        rows = self.spark.read.parquet(self.root).where(F.col("batch").isin(committed))
-        return latest_by_key(rows, list(keys), order=order, values=values)
+        return latest_by_key(self._rows(), list(keys), order=order,
+                             values=list(order) + list(values)).select(*keys, *values)
+
+    def compact(self, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                upto: int) -> None:
+        """Write the resolved rows of batches up to ``upto`` as the newest base."""
+        resolved = latest_by_key(self._rows(upto), list(keys), order=order,
+                                 values=list(order) + list(values))
+        resolved.write.mode("overwrite").parquet(f"{self.root}/_base/v={upto}")
+        self.bases.add(upto)
 
 
 class PartitionedVersionedTable:

@@ -202,11 +202,13 @@ def published_snapshots(spark: SparkSession, topic: Topic, root: str, n: int = 1
 
 # --- Trips -------------------------------------------------------------------------
 
-def trips_table(spark: SparkSession, topic: Topic, root: str, year: int = 2008) -> DataFrame:
+def trips_table(spark: SparkSession, topic: Topic, root: str, year: int = 2008,
+                compact_every: int = 100) -> DataFrame:
     """Upsert each non-empty batch into the trips table by slot (departure delay).
 
     A slot keeps the message with the greatest (broker_time, partition, offset),
-    then the greater delay, whatever batch it arrived in.
+    then the greater delay, whatever batch it arrived in. Every ``compact_every``
+    batches the log is compacted so reads stay bounded.
     """
     log = KeyedLog(spark, f"{root}/trips")
     rows = trips.trip_rows(topic.flights(spark), year, "departure")
@@ -215,6 +217,8 @@ def trips_table(spark: SparkSession, topic: Topic, root: str, year: int = 2008)
         if batch.isEmpty():
             return
         log.append(trips.trips_table(batch, MESSAGE_ORDER, keep_order=True), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact(trips.SLOT, MESSAGE_ORDER, ["delay"], batch_id)
 
     _run_batches(rows, "append", upsert, root, topic)
     if not log.exists():

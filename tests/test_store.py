@@ -46,3 +46,7 @@ def test_keyed_log_resolves_latest_by_order(spark, scratch):
     log.append(spark.createDataFrame([("s2", 4, 40)], "k string, o long, v long"), 2)
     got = {r["k"]: r["v"] for r in log.read_latest(["k"], ["o"], ["v"]).collect()}
     assert got == {"s1": 10, "s2": 40}
+    log.compact(["k"], ["o"], ["v"], 1)
+    log.append(spark.createDataFrame([("s1", 9, 90), ("s3", 1, 1)], "k string, o long, v long"), 3)
+    got = {r["k"]: r["v"] for r in log.read_latest(["k"], ["o"], ["v"]).collect()}
+    assert got == {"s1": 90, "s2": 40, "s3": 1}

@@ -82,7 +82,7 @@ def test_stream_trips_and_counts(spark, scratch, landed):
     folder, batches = landed
     for i, b in enumerate(batches):
         land(spark, folder, f"b{i}", b)
-    trips = jobs.trips_table(spark, topic(folder), os.path.join(scratch, "q32"))
+    trips = jobs.trips_table(spark, topic(folder), os.path.join(scratch, "q32"), compact_every=2)
     got = {(r["origin"], r["flight_date"], r["dep_time"]): r["delay"] for r in trips.collect()}
     assert len(got) == 10
     assert got[("BOS", dt.date(2008, 4, 3), 600)] == 1
