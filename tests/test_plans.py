@@ -32,3 +32,13 @@ def test_partial_aggregation_and_no_python(spark, sf001):
         text = plan(fn(spark, sf001))
         assert "EvalPython" not in text and "PythonUDF" not in text
     assert "partial_avg" in plan(batch.route_delay(spark, sf001))
+
+
+def test_parse_is_not_repeated_in_pushed_filters(spark, sf001):
+    """NULL keys are dropped after aggregation, so no filter re-runs the record split."""
+    for fn in (batch.best_carriers, batch.route_delay, batch.best_carriers_by_route,
+               batch.top_airports, batch.hourly_departure_delay, batch.daily_airport_traffic):
+        lines = plan(fn(spark, sf001)).splitlines()
+        filters = [ln for ln in lines if "Filter" in ln or "DataFilters" in ln]
+        assert not any("split(" in ln for ln in filters), fn.__name__
+        assert sum("split(" in ln for ln in lines) == 1, fn.__name__
