@@ -58,6 +58,9 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/_commits"
+        # Appending no rows creates the log if it is missing, so reads never hit a
+        # missing path; an existing log is left as it is.
+        spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").parquet(self.path)
 
     def add(self, version: int, parts: Sequence[str] = ("",)) -> None:
         rows = [(int(version), p) for p in parts]
