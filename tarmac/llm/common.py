@@ -56,7 +56,7 @@ def held_out(doc_id: str, parts: int, part: int) -> Column:
 def stored(df: DataFrame, step: str) -> DataFrame:
     """``df`` written to the shared folder and read back: cuts lineage, survives lost executors."""
     path = f"{run_folder(df.sparkSession, 'corpus')}/{step}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -87,19 +87,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of true bytes that end at text ends: starts, ends, and each text's first run."""
+def spans(inside: np.ndarray, offsets: np.ndarray,
+          cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of true bytes that end at text ends and before cuts: starts, ends, each text's first run."""
     if not len(inside):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     opens = np.ones(len(inside) + 1, bool)
     opens[1:-1] = ~inside[:-1]
     opens[offsets] = True
+    if cuts is not None:
+        opens[:-1] |= cuts
     starts = np.flatnonzero(inside & opens[:-1])
-    closes = np.ones(len(inside) + 1, bool)
-    closes[:-1] = ~np.concatenate([inside[1:], [False]])
-    last = offsets[1:] - 1
-    closes[last[last >= 0]] = True
-    ends = np.flatnonzero(inside & closes[:-1]) + 1
+    closes = opens[1:].copy()
+    closes[:-1] |= ~inside[1:]
+    ends = np.flatnonzero(inside & closes) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
 
@@ -175,7 +176,7 @@ def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def annotate(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], added: str,
-             keep: list[str] | None = None, text: str = "text") -> DataFrame:
+             keep: list[str] | None = None, text: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
     """``df`` with columns computed from whole texts, slice by slice.
 
     ``fn`` maps a slice to the values of the columns that ``added`` declares. ``keep``
@@ -188,7 +189,7 @@ def annotate(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], added: str,
     types = to_arrow_schema(new)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
+        for part in slices(batches, text, limit):
             values = fn(part)
             yield pa.RecordBatch.from_arrays(
                 [part.column(c) for c in kept] + [pa.array(values[f.name], f.type) for f in types],
