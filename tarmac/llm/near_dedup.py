@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import annotate, inside_texts, mix, rows_of, stored, sums, window_hashes, word_hashes
-from tarmac.llm.groups import LINK, block_tasks, by_task, components, forest
+from tarmac.llm.groups import LINK, block_tasks, by_task, components, forest_by_id
 
 SLOTS = 128
 BAND = 4
@@ -107,12 +107,6 @@ def _alike(threshold: float):
     return compare
 
 
-def forest_by_id(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
-    """``forest`` where an id may stand in several rows."""
-    distinct, place = np.unique(ids, return_inverse=True)
-    return forest(distinct, place[a], place[b])
-
-
 def overlaps(values: np.ndarray, first: np.ndarray, columns: int = 1 << 14) -> np.ndarray:
     """How many elements each two of the sets share."""
     n = len(first) - 1
