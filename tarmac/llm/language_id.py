@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import LOWER, annotate, held_out, text_bytes
 
 UNKNOWN = "und"
-PREDICTION = "lang_pred string, score double"
+BLOCK = 128
 
 IS_LETTER = np.zeros(256, bool)
 IS_LETTER[65:91] = IS_LETTER[97:123] = True
@@ -122,10 +122,11 @@ def fit(labelled: DataFrame, per_language: int = 300, landmarks: int = 64, max_n
     return LanguageModel(languages, slots, (nystrom @ krr).astype(np.float32), max_n, piece)
 
 
-def predict(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with lang_pred and score (0 to 1) for every whole text."""
+def predict(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None,
+            names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with lang_pred and score (0 to 1), or as ``names`` says, for every whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = pa.array([*model.languages, UNKNOWN])
+    languages = pa.array([*model.languages, UNKNOWN])
 
     def score(part: pa.RecordBatch) -> dict:
         m = shared.value
@@ -137,20 +138,20 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None
             known[i] = any(c.isalpha() for c in texts[i].as_py())
         if not m.languages:
             known[:] = False
-            return {"lang_pred": [UNKNOWN] * len(known), "score": np.zeros(len(known))}
+            return dict(zip(names, ([UNKNOWN] * len(known), np.zeros(len(known)))))
         starts, ends, text = _pieces(offsets, m.piece)
         total = np.zeros((len(texts), len(m.languages)))
         data = LOWER[data]
-        for at in range(0, len(starts), 512):
-            s, e = starts[at:at + 512], ends[at:at + 512]
+        for at in range(0, len(starts), BLOCK):
+            s, e = starts[at:at + BLOCK], ends[at:at + BLOCK]
             present = _presence(data[s[0]:e[-1]], s - s[0], e - s[0], m.slots, m.max_n)
-            np.add.at(total, text[at:at + 512], m.decisions(present) * (e - s)[:, None])
+            np.add.at(total, text[at:at + BLOCK], m.decisions(present) * (e - s)[:, None])
         total /= np.maximum(np.diff(offsets), 1)[:, None]
         odds = np.exp(4 * (total - total.max(1, keepdims=True)))
         best = np.where(known, total.argmax(1), len(m.languages))
-        return {"lang_pred": names.take(pa.array(best)), "score": np.where(known, 1 / odds.sum(1), 0.0)}
+        return dict(zip(names, (languages.take(pa.array(best)), np.where(known, 1 / odds.sum(1), 0.0))))
 
-    return annotate(docs, score, PREDICTION, keep)
+    return annotate(docs, score, f"`{names[0]}` string, `{names[1]}` double", keep)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

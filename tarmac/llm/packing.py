@@ -43,7 +43,7 @@ class WordTokenizer:
     Encodes each distinct word once and looks the rest up. At most ``most`` words are kept.
     """
 
-    def __init__(self, path: str, most: int = 2_000_000):
+    def __init__(self, path: str, most: int = 500_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -58,13 +58,14 @@ class WordTokenizer:
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """``hashes`` are in order and not known yet."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        encoded = [np.array(e.ids, np.uint32) for at in range(0, len(words), 4096)
+                   for e in self.tokenizer.encode_batch_fast(words[at:at + 4096], add_special_tokens=False)]
         size = np.fromiter(map(len, encoded), np.int64, len(encoded))
         place = np.searchsorted(self.known, hashes)
         self.at = np.insert(self.at, place, len(self.ids) + np.cumsum(size) - size)
         self.size = np.insert(self.size, place, size)
         self.known = np.insert(self.known, place, hashes)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.uint32, int(size.sum()))])
+        self.ids = np.concatenate([self.ids, *encoded])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's first id."""
@@ -78,7 +79,8 @@ class WordTokenizer:
         distinct, where, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > self.most:
             self.forget()
-        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        near = np.append(self.known, np.uint64(0))[np.searchsorted(self.known, distinct)]
+        new = np.flatnonzero(near != distinct)
         if len(new):
             raw = data.tobytes()
             self.learn(distinct[new], [raw[starts[i]:ends[i]].decode() for i in where[new]])
@@ -155,7 +157,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, open_sequence
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_path)
         space = OpenSequences(length, open_sequences, (TaskContext.get().partitionId() + 1) << 32)
-        for part in slices(batches):
+        for part in slices(batches, limit=1 << 20):
             ids, first = tokenizer.encode(part.column("text"))
             rows: list[tuple] = []
             for doc, a, b in zip(part.column("doc_id").to_pylist(), first[:-1], first[1:]):
