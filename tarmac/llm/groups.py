@@ -98,7 +98,7 @@ def components(links: DataFrame) -> DataFrame:
     Union-find within partitions thins the links. Then every item is linked to its
     smallest neighbour, and its neighbours to that, until only stars are left.
     """
-    now = stored(links.repartition("b").mapInArrow(_thin, LINK).distinct(), "links")
+    now = stored(links.repartition("a").mapInArrow(_thin, LINK).distinct(), "links")
     seen = None
     while True:
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
