@@ -16,7 +16,7 @@ def round_half_up(x) -> Column:
     A value outside the integer range gives NULL rather than an overflow error.
     """
     x = _col(x)
-    return F.when(F.abs(x) < 2.0e9, F.floor(x + F.lit(0.5))).try_cast("int")
+    return F.floor(x + F.lit(0.5)).try_cast("int")
 
 
 def round_half_even_or_zero(x) -> Column:
@@ -25,7 +25,7 @@ def round_half_even_or_zero(x) -> Column:
     A value outside the integer range gives NULL rather than an overflow error.
     """
     x = F.coalesce(_col(x), F.lit(0.0))
-    return F.when(F.abs(x) < 2.0e9, F.bround(x, 0)).try_cast("int")
+    return F.bround(x, 0).try_cast("int")
 
 
 def money2(x) -> Column:

@@ -20,6 +20,16 @@ def not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
+def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows for which ``cond`` holds, tested after their columns are computed.
+
+    Catalyst pushes a plain filter below the record parsing, where it would repeat the
+    parse for every test. The explode of NULL yields no row and stays where it is. On a
+    stored table use a plain filter, which prunes partitions.
+    """
+    return df.select("*", F.explode(F.when(cond, F.array(F.lit(True)))).alias("_keep")).drop("_keep")
+
+
 def groups_where(agg: DataFrame, keys: Sequence[str], cond: Column | None = None) -> DataFrame:
     """Aggregated groups whose key parts are all non-NULL (and ``cond`` holds).
 

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.aggregate import groups_where
+from tarmac.operators.aggregate import groups_where, keep_rows
 from tarmac.session import run_folder
 from tarmac.sources.store import materialize
 
 
 def route_edges(flights: DataFrame, year: int | None = None) -> DataFrame:
     """Distinct directed (origin, dest) pairs with different ends."""
-    rows = flights if year is None else flights.where(F.col("year") == year)
+    rows = flights if year is None else keep_rows(flights, F.col("year") == year)
     pairs = rows.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("_n"))
     return groups_where(pairs, ["origin", "dest"], F.col("origin") != F.col("dest")).select(
         "origin", "dest")
@@ -89,4 +89,6 @@ def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-11,
                 break
         else:
             score = nxt
+    else:
+        raise RuntimeError(f"airport_rank did not converge to {tol} in {max_iter} steps")
     return score.select("airport", "score")

@@ -21,7 +21,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.aggregate import not_null
+from tarmac.operators.aggregate import keep_rows
 
 CATEGORICAL = ("carrier", "origin", "dest", "route", "dow", "month_s", "hour")
 LATE_MINUTES = 15.0
@@ -29,7 +29,8 @@ LATE_MINUTES = 15.0
 
 def model_rows(flights: DataFrame, id_cols=("file_name", "line_no"), holdout: float = 0.2) -> DataFrame:
     """Flights with all features present, string features and a train/held-out flag."""
-    rows = not_null(flights, ["carrier", "origin", "dest", "day_of_week", "month", "dep_time"])
+    needed = ["carrier", "origin", "dest", "day_of_week", "month", "dep_time"]
+    rows = keep_rows(flights, ~F.exists(F.array(*[F.col(c).isNull() for c in needed]), lambda missing: missing))
     bucket = F.abs(F.xxhash64(*id_cols)) % 1000
     return rows.select(
         *id_cols, "carrier", "origin", "dest", "arr_delay",

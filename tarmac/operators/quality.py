@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.record import parse_lines, reject_reasons
+from tarmac.operators.aggregate import keep_rows
 
 
 def quarantine_lines(lines: DataFrame, keep: Sequence[str], line_col: str = "line") -> DataFrame:
     """Rows whose line cannot give a usable record: ``keep`` columns, reason, original line."""
-    return reject_reasons(lines, line_col, keep).where(F.col("reason").isNotNull())
+    return keep_rows(reject_reasons(lines, line_col, keep), F.col("reason").isNotNull())
 
 
 def first_occurrences(lines: DataFrame, order: Sequence[str], line_col: str = "line") -> DataFrame:

@@ -567,7 +567,7 @@ WITH members AS (
   FROM archive_lines),
 split AS (
   SELECT *, list_transform(
-      regexp_extract_all(line, '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
+      regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
       lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                 THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
   FROM members WHERE is_csv),

@@ -21,6 +21,7 @@ LINE_SCHEMA = T.StructType([
     T.StructField("member_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
+    T.StructField("error", T.StringType()),
 ])
 
 _CHUNK = 50_000
@@ -34,35 +35,44 @@ def _member_lines(data: bytes):
     return [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
 
 
+def _failure(archive: str, member: str | None, error: Exception) -> pd.DataFrame:
+    return pd.DataFrame({"archive_path": [archive], "member_name": [member], "line_no": pd.array([None], "Int64"),
+                         "line": [None], "error": [f"{type(error).__name__}: {error}"]})
+
+
 def _explode_archives(batches):
     for pdf in batches:
         for rel, content in zip(pdf["archive_path"], pdf["content"]):
             try:
                 archive = zipfile.ZipFile(io.BytesIO(content))
-            except zipfile.BadZipFile:
+            except zipfile.BadZipFile as error:
+                yield _failure(rel, None, error)
                 continue
             with archive:
                 for info in archive.infolist():
                     if info.is_dir():
                         continue
                     try:
-                        lines = _member_lines(archive.read(info.filename))
-                    except Exception:
-                        # A member that cannot be read is skipped; the others still load.
+                        lines = _member_lines(archive.read(info))
+                    except Exception as error:
+                        # A member that cannot be read is reported; the others still load.
+                        yield _failure(rel, info.filename, error)
                         continue
                     for start in range(0, len(lines), _CHUNK):
                         chunk = lines[start:start + _CHUNK]
                         yield pd.DataFrame({
                             "archive_path": rel,
-                            "member_name": info.filename.rsplit("/", 1)[-1],
+                            "member_name": info.filename,
                             "line_no": range(start + 1, start + 1 + len(chunk)),
                             "line": chunk,
+                            "error": None,
                         })
 
 
 def scan_zip_archives(spark: SparkSession, root: str) -> DataFrame:
     """archive_path (relative to ``root``), member_name, line_no, line for every member
-    of every ``*.zip`` below ``root``, nested folders included."""
+    of every ``*.zip`` below ``root``, nested folders included. An archive or member that
+    can't be read gives one row without a line, with the reason in ``error``."""
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.zip")

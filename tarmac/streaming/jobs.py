@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.record import FLIGHT_COLUMNS, reject_reasons
 from tarmac.operators import approx, lookup, trips
+from tarmac.operators.aggregate import keep_rows
 from tarmac.operators.rank import first_n_by_key, highest_n, lowest_n
 from tarmac.plans.reports import airport_endpoints
 from tarmac.session import run_folder
@@ -68,6 +69,12 @@ def _run_batches(stream: DataFrame, mode: str, publish, root: str, topic: Topic)
     _run(stream.writeStream.outputMode(mode).foreachBatch(publish), root, topic)
 
 
+def _current(table: VersionedTable, like: DataFrame) -> DataFrame:
+    """The published table, or no rows with the columns of ``like`` if nothing was published."""
+    now = table.read()
+    return table.spark.createDataFrame([], like.schema) if now is None else now
+
+
 # --- Loading -------------------------------------------------------------------
 
 def load_flights(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
@@ -77,23 +84,23 @@ def load_flights(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
     stream = topic.flights(spark).select(*cols)
     _run(stream.writeStream.format("parquet").outputMode("append").partitionBy("year")
          .option("path", out), root, topic)
-    return spark.read.parquet(out).select(*cols)
+    return spark.read.schema(stream.schema).parquet(out).select(*cols)
 
 
 def quarantine_lines(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
     """Append each distinct message whose line is unusable, with the reason."""
     out = f"{root}/quarantine"
     msgs = topic.messages(spark)
-    stream = (reject_reasons(msgs, "line", keep=["kafka_partition", "kafka_offset"])
-              .where(F.col("reason").isNotNull()))
+    stream = keep_rows(reject_reasons(msgs, "line", keep=["kafka_partition", "kafka_offset"]),
+                       F.col("reason").isNotNull())
     _run(stream.writeStream.format("parquet").outputMode("append").option("path", out), root, topic)
-    return spark.read.parquet(out).select("kafka_partition", "kafka_offset", "reason", "line")
+    return spark.read.schema(stream.schema).parquet(out).select("kafka_partition", "kafka_offset", "reason", "line")
 
 
 def lateness_report(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
     """Per flight year and month: messages, those over a day late, and the worst lag."""
     table = VersionedTable(spark, f"{root}/lateness")
-    flights = topic.flights(spark).where(F.col("flight_date").isNotNull())
+    flights = keep_rows(topic.flights(spark), F.col("flight_date").isNotNull())
     lag = F.datediff(F.to_date("broker_time"), F.col("flight_date"))
     agg = (flights.withColumn("lag_days", lag)
            .groupBy(F.year("flight_date").alias("year"), F.month("flight_date").alias("month"))
@@ -101,7 +108,7 @@ def lateness_report(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
                 F.count(F.when(F.col("lag_days") > 1, 1)).alias("lag_over_1"),
                 F.max("lag_days").alias("max_lag_days")))
     _run_batches(agg, "complete", running.publish_all(table), root, topic)
-    return table.read().select("year", "month", "messages", "lag_over_1", "max_lag_days")
+    return _current(table, agg).select("year", "month", "messages", "lag_over_1", "max_lag_days")
 
 
 # --- Running counts and means ----------------------------------------------------
@@ -113,7 +120,7 @@ def airport_counts(spark: SparkSession, topic: Topic, root: str, mode: str = "co
     publish = (running.publish_all(table) if mode == "complete"
                else running.publish_changed(table, ["airport"]))
     _run_batches(agg, mode, publish, root, topic)
-    return table.read().select("airport", "flights")
+    return _current(table, agg).select("airport", "flights")
 
 
 def top_airports(spark: SparkSession, topic: Topic, root: str, n: int = 10) -> DataFrame:
@@ -131,7 +138,7 @@ def carrier_means(spark: SparkSession, topic: Topic, root: str, mode: str = "com
     publish = (running.publish_all(table, shape) if mode == "complete"
                else running.publish_changed(table, ["carrier"], shape))
     _run_batches(agg, mode, publish, root, topic)
-    return table.read().select("carrier", "measured", "mean_delay")
+    return _current(table, shape(agg)).select("carrier", "measured", "mean_delay")
 
 
 def best_carriers(spark: SparkSession, topic: Topic, root: str, n: int = 10) -> DataFrame:
@@ -145,7 +152,7 @@ def weekday_delay(spark: SparkSession, topic: Topic, root: str, n: int = 10) ->
     _run_batches(agg, "complete",
                  running.publish_all(table, lambda df: running.with_mean(df, ["day_of_week"])),
                  root, topic)
-    return first_n_by_key(table.read(), "day_of_week", n).select("day_of_week", "mean_delay")
+    return first_n_by_key(_current(table, running.with_mean(agg, ["day_of_week"])), "day_of_week", n).select("day_of_week", "mean_delay")
 
 
 def route_delay(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
@@ -156,14 +163,14 @@ def route_delay(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
     _run_batches(agg, "update",
                  running.publish_changed(table, keys, lambda df: running.with_mean(df, keys)),
                  root, topic)
-    return table.read().select("origin", "dest", "mean_delay")
+    return _current(table, running.with_mean(agg, keys)).select("origin", "dest", "mean_delay")
 
 
 def busiest_routes(spark: SparkSession, topic: Topic, root: str, n: int = 10) -> DataFrame:
     table = VersionedTable(spark, f"{root}/route_counts")
     agg = running.running_count(topic.flights(spark), ["origin", "dest"])
     _run_batches(agg, "complete", running.publish_all(table), root, topic)
-    return highest_n(table.read(), ["origin", "dest"], "flights", n).select(
+    return highest_n(_current(table, agg), ["origin", "dest"], "flights", n).select(
         "origin", "dest", "flights", "rank")
 
 
@@ -178,7 +185,8 @@ def ranked_lists(spark: SparkSession, topic: Topic, root: str, group: list[str],
     publish = running.publish_ranked(means, ranked, group, member, n,
                                      snapshots=f"{root}/snapshots" if snapshots else None)
     _run_batches(agg, "update", publish, root, topic)
-    return ranked.read().select(*group, "rank", member, "mean_delay")
+    like = running.with_mean(agg, group + [member]).withColumn("rank", F.lit(1))
+    return _current(ranked, like).select(*group, "rank", member, "mean_delay")
 
 
 def best_carriers_by_origin(spark, topic, root, n: int = 10) -> DataFrame:
@@ -195,7 +203,9 @@ def best_carriers_by_route(spark, topic, root, n: int = 10) -> DataFrame:
 
 def published_snapshots(spark: SparkSession, topic: Topic, root: str, n: int = 10) -> DataFrame:
     """Every per-origin carrier list as published after each micro-batch."""
-    ranked_lists(spark, topic, root, ["origin"], "carrier", "dep_delay", n, snapshots=True)
+    lists = ranked_lists(spark, topic, root, ["origin"], "carrier", "dep_delay", n, snapshots=True)
+    if lists.isEmpty():
+        return lists.select(F.lit(0).alias("batch_id"), "*")
     return spark.read.parquet(f"{root}/snapshots").select(
         "batch_id", "origin", "rank", "carrier", "mean_delay")
 
@@ -214,10 +224,11 @@ def trips_table(spark: SparkSession, topic: Topic, root: str, year: int = 2008,
     rows = trips.trip_rows(topic.flights(spark), year, "departure")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        log.append(trips.trips_table(batch, MESSAGE_ORDER, keep_order=True), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
+        batch.persist()
+        if not batch.isEmpty():
+            log.append(trips.trips_table(batch, MESSAGE_ORDER, keep_order=True), batch_id)
+        batch.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0 and log.exists():
             log.compact(trips.SLOT, MESSAGE_ORDER, ["delay"], batch_id)
 
     _run_batches(rows, "append", upsert, root, topic)

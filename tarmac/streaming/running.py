@@ -51,9 +51,10 @@ def publish_all(table: VersionedTable, shape=None):
 def publish_changed(table: VersionedTable, keys: Sequence[str], shape=None):
     """``foreachBatch`` publisher for update output: upsert the changed keys."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        table.upsert(shape(batch) if shape else batch, list(keys), batch_id)
+        batch.persist()
+        if not batch.isEmpty():
+            table.upsert(shape(batch) if shape else batch, list(keys), batch_id)
+        batch.unpersist()
     return publish
 
 
@@ -70,9 +71,10 @@ def publish_ranked(means: VersionedTable, ranked: VersionedTable, group: Sequenc
     group = list(group)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         changed = with_mean(batch, group + [member]).persist()
+        if changed.isEmpty():
+            changed.unpersist()
+            return
         means.upsert(changed, group + [member], batch_id)
         current = means.read(batch_id)
         touched = current.join(changed.select(*group).distinct(), group, "left_semi")

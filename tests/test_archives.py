@@ -50,7 +50,10 @@ def build_archives(root):
 def test_scan_extract_parse(spark, scratch):
     root = os.path.join(scratch, "landing")
     build_archives(root)
-    lines = scan_zip_archives(spark, root).cache()
+    found = scan_zip_archives(spark, root).cache()
+    failed = [(r["archive_path"], r["error"].split(":")[0]) for r in found.where("error IS NOT NULL").collect()]
+    assert failed == [("broken.zip", "BadZipFile")]
+    lines = found.where("error IS NULL").drop("error")
     members = {(r["archive_path"], r["member_name"]) for r in lines.collect()}
     assert members == {("2008/q2/ontime_2008_4.zip", "readme.html"),
                        ("2008/q2/ontime_2008_4.zip", "ontime_2008_4.csv"),
