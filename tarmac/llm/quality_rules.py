@@ -47,10 +47,10 @@ class Rule:
 
 
 RULES = (
-    Rule("symbols_per_word", "n_symbols / n_words", 0.05),
-    Rule("chars_per_word", "word_chars / n_words", 0.5, low=True),
-    Rule("dup_lines_per_word", "n_dup_lines / n_words", 0.01),
-    Rule("repeated_share", "n_repeat_words / n_words", 0.05),
+    Rule("symbols_per_word", "n_symbols / greatest(n_words, 1)", 0.05),
+    Rule("chars_per_word", "word_chars / greatest(n_words, 1)", 0.5, low=True),
+    Rule("dup_lines_per_word", "n_dup_lines / greatest(n_words, 1)", 0.01),
+    Rule("repeated_share", "n_repeat_words / greatest(n_words, 1)", 0.05),
 )
 
 
