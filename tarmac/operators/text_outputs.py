@@ -3,7 +3,7 @@ tab-separated key/value exchange format between batch jobs and the result store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.record import composite_key
@@ -65,6 +65,36 @@ def lookup_display_lines(parsed: DataFrame, answers: dict[str, DataFrame]) -> Da
     return titles.unionByName(nothing).unionByName(lines)
 
 
+def _numbered(requests: DataFrame, lines: Column) -> DataFrame:
+    """request_id, line_no, text: one row per element of the array ``lines``."""
+    return (requests.select("request_id", F.posexplode(lines).alias("pos", "text"))
+            .select("request_id", (F.col("pos") + 1).alias("line_no"), "text"))
+
+
+def route_delay_lines(requests: DataFrame, means: DataFrame) -> DataFrame:
+    """What the client prints for each route request (x, y) from the route means."""
+    answered = requests.join(means.select(F.col("origin").alias("x"), F.col("dest").alias("y"), "mean_delay"),
+                             ["x", "y"], "left")
+    title = F.concat(F.lit("Mean Arrival Delay for route "), F.col("x"), F.lit(" -> "), F.col("y"))
+    return _numbered(answered, F.when(F.col("mean_delay").isNull(), F.array(F.lit(NOTHING_FOUND)))
+                     .otherwise(F.array(title, two_decimals_text("mean_delay"))))
+
+
+def itinerary_lines(answered: DataFrame) -> DataFrame:
+    """What the client prints for each itinerary: one line per leg, ``Not found`` for a missing one."""
+    def leg(a: str, b: str, date: str, n: int) -> Column:
+        time = right_aligned(f"leg{n}_dep_time", 4)
+        text = F.concat(F.col(a), F.lit("->"), F.col(b), F.lit(" date "), F.col(date).cast("string"),
+                        F.lit(" time "), time, F.lit(", Delay "), F.col(f"leg{n}_delay").cast("string"))
+        return F.coalesce(text, F.lit("Not found"))
+    return _numbered(answered, F.array(leg("x", "y", "flight_date", 1), leg("y", "z", "leg2_date", 2)))
+
+
+def unanswerable_lines(rejected: DataFrame) -> DataFrame:
+    """The single line printed for a request that could not be understood."""
+    return _numbered(rejected, F.array(F.lit(NOTHING_FOUND)))
+
+
 def ranked_values(ranking: DataFrame, group: list[str], member: str, task: str) -> DataFrame:
     """task, result_key, result_value: a group's items ``NAME=V`` best first."""
     lists = collect_ranked(ranking, group, "rank", [member, "mean_delay"], "items")

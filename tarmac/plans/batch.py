@@ -405,3 +405,11 @@ def carrier_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_route_monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.carrier_route_monthly_delay(flights_from_text(spark, data_dir))
+
+
+def airport_delay_vs_recent(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    return reports.airport_delay_vs_recent(flights_from_text(spark, data_dir), days)
+
+
+def carrier_service_periods(spark: SparkSession, data_dir: str, gap: int = 30) -> DataFrame:
+    return reports.carrier_service_periods(flights_from_text(spark, data_dir), gap)

@@ -662,3 +662,91 @@ WHERE carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL AND year I
   AND month IS NOT NULL AND arr_delay IS NOT NULL
 GROUP BY carrier, origin, dest, year, month
 """
+
+AIRPORT_DELAY_VS_RECENT_SQL = FLIGHTS_CTE + """
+, measured AS (SELECT origin AS airport, flight_date, dep_delay FROM flights
+               WHERE origin IS NOT NULL AND flight_date IS NOT NULL AND dep_delay IS NOT NULL),
+days AS (SELECT airport, flight_date, count(*) AS measured, avg(dep_delay) AS mean_delay
+         FROM measured GROUP BY ALL)
+SELECT d.airport, d.flight_date, any_value(d.measured) AS measured, any_value(d.mean_delay) AS mean_delay,
+       count(m.dep_delay) AS recent_measured, avg(m.dep_delay) AS recent_mean_delay
+FROM days d LEFT JOIN measured m
+  ON m.airport = d.airport AND m.flight_date BETWEEN d.flight_date - 28 AND d.flight_date - 1
+GROUP BY d.airport, d.flight_date
+"""
+
+CARRIER_SERVICE_PERIODS_SQL = FLIGHTS_CTE + """
+, dates AS (SELECT carrier, origin, dest, flight_date, count(*) AS flights FROM flights
+            WHERE carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
+              AND flight_date IS NOT NULL GROUP BY ALL),
+firsts AS (SELECT d.carrier, d.origin, d.dest, d.flight_date FROM dates d
+           WHERE NOT EXISTS (SELECT 1 FROM dates e WHERE e.carrier = d.carrier AND e.origin = d.origin
+                             AND e.dest = d.dest
+                             AND e.flight_date BETWEEN d.flight_date - 30 AND d.flight_date - 1)),
+placed AS (SELECT d.*, f.flight_date AS first_date FROM dates d ASOF JOIN firsts f
+           ON f.carrier = d.carrier AND f.origin = d.origin AND f.dest = d.dest
+              AND d.flight_date >= f.flight_date)
+SELECT carrier, origin, dest, first_date, max(flight_date) AS last_date, count(*) AS flight_days,
+       CAST(sum(flights) AS BIGINT) AS flights
+FROM placed GROUP BY carrier, origin, dest, first_date
+"""
+
+
+def all_results_over(flights_cte: str, delay: str, order: str) -> str:
+    """The eight results over ``flights``; q32 takes ``delay`` of the row that is greatest in ``order``."""
+    return flights_cte + f"""
+, m(task, grp, dest, member, v) AS (
+  SELECT 'q21', origin, NULL, carrier, avg(dep_delay) FROM flights GROUP BY origin, carrier
+  UNION ALL SELECT 'q22', origin, NULL, dest, avg(dep_delay) FROM flights GROUP BY origin, dest
+  UNION ALL SELECT 'q23', origin, coalesce(dest, '?'), carrier, avg(arr_delay) FROM flights
+            WHERE dest IS NOT NULL GROUP BY origin, dest, carrier),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY task, grp, dest ORDER BY v, member) AS r FROM m
+           WHERE grp IS NOT NULL AND member IS NOT NULL AND v IS NOT NULL),
+slots AS (SELECT origin, dest, flight_date, dep_time, arg_max({delay}, ({order}, {delay})) AS delay
+          FROM flights WHERE year = 2008 AND origin IS NOT NULL AND dest IS NOT NULL
+            AND flight_date IS NOT NULL AND dep_time IS NOT NULL AND {delay} IS NOT NULL GROUP BY ALL),
+one(task, result_key, value) AS (
+  SELECT 'q11', airport, count(*) FROM (
+    SELECT unnest([origin, dest]) AS airport FROM flights WHERE origin IS NOT NULL AND dest IS NOT NULL)
+  GROUP BY airport
+  UNION ALL SELECT 'q12', carrier, avg(arr_delay) FROM flights WHERE carrier IS NOT NULL GROUP BY carrier
+  UNION ALL SELECT 'q13', CAST(day_of_week AS VARCHAR), avg(arr_delay) FROM flights
+            WHERE day_of_week IS NOT NULL GROUP BY day_of_week
+  UNION ALL SELECT 'q24', origin || '_' || dest, avg(arr_delay) FROM flights
+            WHERE origin IS NOT NULL AND dest IS NOT NULL GROUP BY origin, dest
+  UNION ALL SELECT 'q32', origin || '_' || dest || '_' || flight_date || '_' || printf('%04d', dep_time), delay
+            FROM slots)
+SELECT task, concat_ws('_', grp, dest) AS result_key, CAST(r AS INTEGER) AS rank, member, v AS value
+FROM ranked WHERE r <= 10
+UNION ALL SELECT task, result_key, 1, NULL, value FROM one WHERE value IS NOT NULL
+"""
+
+
+REFRESH_ALL_RESULTS_SQL = all_results_over(
+    ARCHIVE_FLIGHTS_CTE, "floor(arr_delay + 0.5)", "archive_path, member_name, line_no")
+
+# Each landed message once, from the first batch that holds it.
+LANDED_FLIGHTS_CTE = FLIGHTS_CTE.replace("FROM flight_text", """FROM (
+    SELECT * FROM landed_messages
+    QUALIFY row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY landing_batch) = 1)""").replace(
+    "file_name, line_no", "broker_time, kafka_partition, kafka_offset")
+
+STREAM_ALL_RESULTS_SQL = all_results_over(
+    LANDED_FLIGHTS_CTE, "coalesce(round_even(dep_delay, 0), 0)", "broker_time, kafka_partition, kafka_offset")
+
+STREAM_DUPLICATE_REPORT_SQL = """
+WITH kept AS (SELECT kafka_partition, kafka_offset, min(landing_batch) AS first_batch
+              FROM landed_messages GROUP BY ALL),
+batches AS (SELECT landing_batch, count(*) AS delivered, max(broker_time) AS newest
+            FROM landed_messages GROUP BY landing_batch),
+before AS (SELECT *, max(newest) OVER (ORDER BY landing_batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS newest_before FROM batches),
+late AS (SELECT landing_batch, min(broker_time) AS oldest FROM landed_messages
+         JOIN kept USING (kafka_partition, kafka_offset) WHERE first_batch < landing_batch GROUP BY landing_batch),
+firsts AS (SELECT first_batch AS landing_batch, count(*) AS n FROM kept GROUP BY first_batch)
+SELECT landing_batch, delivered, delivered - coalesce(n, 0) AS dropped,
+       CASE WHEN oldest IS NOT NULL THEN
+         greatest(CAST(ceil(date_diff('microsecond', oldest, newest_before) / 1000000.0) AS BIGINT), 0) END
+         AS needed_delay_s
+FROM before LEFT JOIN late USING (landing_batch) LEFT JOIN firsts USING (landing_batch)
+"""

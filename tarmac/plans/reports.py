@@ -8,7 +8,7 @@ rankings use unrounded means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.aggregate import count_by_key, groups_where, mean_by_key, mean_with_min_count
@@ -202,3 +202,38 @@ def carrier_route_monthly_delay(flights: DataFrame) -> DataFrame:
     keys = ["carrier", "origin", "dest", "year", "month"]
     return mean_by_key(flights, keys, "arr_delay", measured="measured").select(
         *keys, "measured", "mean_delay")
+
+
+def airport_delay_vs_recent(flights: DataFrame, days: int = 28) -> DataFrame:
+    """Each airport's mean departure delay of a day beside that of the ``days`` calendar days before.
+
+    Flights are first summed per airport and day, so the window sorts one row per day and
+    still weighs each flight equally. Days without measured flights have no row.
+    """
+    keys = ["airport", "flight_date"]
+    daily = (flights.groupBy(F.col("origin").alias("airport"), "flight_date")
+             .agg(F.count("dep_delay").alias("measured"), F.sum("dep_delay").alias("total")))
+    daily = groups_where(daily, keys, F.col("measured") > 0).withColumn("day", F.unix_date("flight_date"))
+    before = Window.partitionBy("airport").orderBy("day").rangeBetween(-days, -1)
+    recent = F.coalesce(F.sum("measured").over(before), F.lit(0)).alias("recent_measured")
+    return (daily.select(*keys, "measured", "total", recent, F.sum("total").over(before).alias("recent_total"))
+            .select(*keys, "measured", (F.col("total") / F.col("measured")).alias("mean_delay"), "recent_measured",
+                    F.try_divide("recent_total", "recent_measured").alias("recent_mean_delay")))
+
+
+def carrier_service_periods(flights: DataFrame, gap: int = 30) -> DataFrame:
+    """The periods in which each carrier served each directed route.
+
+    A flight date more than ``gap`` days after the one before it starts a new period.
+    """
+    service = ["carrier", "origin", "dest"]
+    dates = groups_where(flights.groupBy(*service, "flight_date").agg(F.count(F.lit(1)).alias("flights")),
+                         [*service, "flight_date"])
+    in_order = Window.partitionBy(*service).orderBy("flight_date")
+    pause = F.datediff("flight_date", F.lag("flight_date").over(in_order))
+    starts = dates.withColumn("start", F.when(pause <= gap, 0).otherwise(1))
+    return (starts.withColumn("period", F.sum("start").over(in_order))
+            .groupBy(*service, "period")
+            .agg(F.min("flight_date").alias("first_date"), F.max("flight_date").alias("last_date"),
+                 F.count(F.lit(1)).alias("flight_days"), F.sum("flights").alias("flights"))
+            .drop("period"))

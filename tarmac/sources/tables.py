@@ -4,6 +4,7 @@ Inputs are Parquet tables in one folder, one ``<name>.parquet`` each:
 
 * ``flight_text``      clean record lines of the batch files (file_name, line_no, line)
 * ``flight_messages``  the same lines landed from a message topic
+* ``landed_messages``  the same, each row with the number of the batch that landed it
 * ``archive_lines``    raw lines of the members of ZIP archives
 * ``lookup_requests``  what users typed into the lookup client
 """

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("flight_text", "flight_messages", "archive_lines", "lookup_requests")
+TABLES = ("flight_text", "flight_messages", "landed_messages", "archive_lines", "lookup_requests")
 
 
 def duck(data_dir: str, sql: str):
