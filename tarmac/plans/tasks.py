@@ -6,7 +6,12 @@ route, ``q24`` route delay, ``q32`` the trips table. A batch run replaces the
 stored result table of the task (q32 upserts the trips table by slot); a stream
 run keeps the same table current from the message topic.
 
+``refresh`` turns a folder of ZIP archives into the flight table and all eight results;
+``serve`` prints the answers to the lookup requests in ``--data`` from those results.
+
     python -m tarmac q21 --data /path/to/tables --store /shared/results [--stream]
+    python -m tarmac refresh --data /path/to/archives --store /shared/results
+    python -m tarmac serve --data /path/to/tables --store /shared/results
 """
 
 from __future__ import annotations
@@ -15,8 +20,11 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import batch
-from tarmac.sources.store import VersionedTable
+from tarmac.plans import batch, results
+from tarmac.session import run_folder
+from tarmac.sources.archives import scan_zip_archives
+from tarmac.sources.store import VersionedTable, materialize
+from tarmac.sources.tables import read_table
 from tarmac.streaming import jobs as stream
 
 # Task name -> (stored table name, batch job, stream job).
@@ -58,12 +66,23 @@ def run_stream(spark: SparkSession, task: str, data_dir: str, store: str) -> Dat
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="tarmac", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("task", choices=sorted(TASKS))
+    parser.add_argument("task", choices=[*sorted(TASKS), "refresh", "serve"])
     parser.add_argument("--data", required=True, help="folder with the input tables")
     parser.add_argument("--store", required=True, help="shared folder of result tables")
     parser.add_argument("--stream", action="store_true", help="run from the message topic")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tarmac-{args.task}").getOrCreate()
+    if args.task == "serve":
+        answers = results.answer_requests(read_table(spark, args.data, "lookup_requests"), args.store)
+        for line in answers.orderBy("request_id", "line_no").toLocalIterator():
+            print(line.request_id, line.text, sep="\t")
+        return
+    if args.task == "refresh":
+        lines = materialize(scan_zip_archives(spark, args.data), run_folder(spark, "archive-lines"))
+        stored = results.refresh(lines, args.store)
+        unread = lines.filter("error IS NOT NULL").count()
+        print(f"refresh: {stored.count()} rows stored, {unread} archives or members not readable")
+        return
     run = run_stream if args.stream else run_batch
     result = run(spark, args.task, args.data, args.store)
     print(f"{args.task}: {result.count()} rows stored")

@@ -63,8 +63,10 @@ class CommitLog:
         spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").parquet(self.path)
 
     def add(self, version: int, parts: Sequence[str] = ("",)) -> None:
-        rows = [(int(version), p) for p in parts]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        names = F.explode(F.array(*[F.lit(p) for p in parts]))
+        (self.spark.range(version, version + 1, numPartitions=1)
+         .select(F.col("id").alias("version"), names.alias("part"))
+         .write.mode("append").parquet(self.path))
 
     def rows(self) -> DataFrame | None:
         try:

@@ -29,22 +29,26 @@ from tarmac.streaming.jobs import MESSAGE_ORDER
 from tarmac.streaming.source import MESSAGE_ID
 
 
-def _announce(landed: DataFrame, arrivals: str) -> None:
-    """Write a file for each landed batch that has none yet."""
+def _announce(landed: DataFrame, arrivals: str) -> bool:
+    """Write a file for each landed batch that has none yet; whether there is any file now."""
     spark = landed.sparkSession
     batches = landed.select("landing_batch").distinct()
     try:
-        batches = batches.join(spark.read.schema("landing_batch long").parquet(arrivals), "landing_batch", "left_anti")
+        known = spark.read.schema("landing_batch long").parquet(arrivals)
+        batches = batches.join(known, "landing_batch", "left_anti")
     except AnalysisException:
-        pass  # nothing was announced yet
-    for (number,) in batches.orderBy("landing_batch").collect():
+        known = None  # nothing was announced yet
+    numbers = [r.landing_batch for r in batches.orderBy("landing_batch").collect()]
+    for number in numbers:
         (spark.range(number, number + 1, numPartitions=1).withColumnRenamed("id", "landing_batch")
          .write.mode("append").parquet(arrivals))
+    return known is not None or bool(numbers)
 
 
 def each_landed_batch(landed: DataFrame, root: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Call ``apply(rows, micro-batch number)`` for every landed batch not done yet, in order."""
-    _announce(landed, f"{root}/arrivals")
+    if not _announce(landed, f"{root}/arrivals"):
+        return
 
     def micro_batch(arrived: DataFrame, batch_id: int) -> None:
         apply(landed.filter(F.col("landing_batch") == arrived.first().landing_batch), batch_id)

@@ -1,6 +1,7 @@
 """Starting jobs by task name stores their results."""
 
-from tarmac.plans.tasks import run_batch, run_stream
+from tarmac.plans.tasks import main, run_batch, run_stream
+from tests.test_archives import build_archives
 
 
 def test_batch_tasks_replace_results(spark, sf0001, scratch):
@@ -15,3 +16,11 @@ def test_stream_task_resumes(spark, sf0001, scratch):
     one = run_stream(spark, "q24", sf0001, scratch).count()
     two = run_stream(spark, "q24", sf0001, scratch).count()
     assert one == two > 0
+
+
+def test_refresh_from_archives_then_serve(spark, sf0001, scratch, capsys):
+    build_archives(f"{scratch}/zips")
+    main(["refresh", "--data", f"{scratch}/zips", "--store", f"{scratch}/store"])
+    assert "1 archives or members not readable" in capsys.readouterr().out
+    main(["serve", "--data", sf0001, "--store", f"{scratch}/store"])
+    assert "Nothing found" in capsys.readouterr().out
