@@ -90,8 +90,12 @@ def fit(labelled: DataFrame, per_language: int = 300, landmarks: int = 64, max_n
     where = F.pmod(mark, F.greatest(F.length("text") - piece, F.lit(1))) + 1
     passages = labelled.filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select(
         "lang", mark.alias("mark"), F.substring(F.col("text"), where.cast("int"), F.lit(piece)).alias("passage"))
+    # First chosen within shares of the input partitions, so that no task gets the candidates of all.
+    by_share = Window.partitionBy("lang", "share").orderBy("mark", "passage")
+    few = (passages.withColumn("share", F.spark_partition_id() % 64)
+           .withColumn("nth", F.row_number().over(by_share)).filter(F.col("nth") <= per_language))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("mark", "passage"))
-    rows = passages.withColumn("nth", nth).filter(F.col("nth") <= per_language).orderBy("lang", "nth").collect()
+    rows = few.withColumn("nth", nth).filter(F.col("nth") <= per_language).orderBy("lang", "nth").collect()
     languages = sorted({r.lang for r in rows})
     if not languages:
         return LanguageModel([], np.zeros(1, np.int32), np.zeros((1, 0), np.float32), max_n, piece)
