@@ -1,6 +1,6 @@
 """Score texts with a byte-level language model: prediction by partial matching.
 
-The model is a trie of byte contexts up to four bytes long with the symbols that followed
+The model is a trie of byte contexts up to five bytes long with the symbols that followed
 them in the training texts. A symbol is coded in the longest context it was seen in; each
 context that lacks it costs an escape, which takes half a count from each symbol seen there,
 and symbols of longer contexts are excluded from shorter ones. As contexts that end in
@@ -30,7 +30,7 @@ from tarmac.llm.common import (LOWER, SPACE, held_out, rows_of, slices, span_has
                                text_bytes)
 from tarmac.llm.groups import by_task
 
-ORDER = 4
+ORDER = 5
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
 CHUNK_BYTES = 64 << 20
 WORD, GRAM = 0, 1
@@ -194,26 +194,31 @@ def log_probabilities(grams: np.ndarray, count: np.ndarray, pairs: np.ndarray) -
     return out
 
 
-def _bundles(kind: int):
-    """Values of the keys that a chunk asked for, packed by chunk."""
+def _bundle(kind: int, chunk: np.ndarray, key: np.ndarray, value: np.ndarray, fresh: np.ndarray | None = None) -> dict:
+    """Keys and their values packed by the chunk that asked for them."""
+    order = np.argsort(chunk, kind="stable")
+    edges = np.append(np.flatnonzero(np.diff(chunk[order], prepend=-1)), len(order))
+    groups = [order[a:b] for a, b in zip(edges[:-1], edges[1:])]
+    return {"task": np.array([chunk[g[0]] for g in groups], np.int64), "kind": np.full(len(groups), kind, np.int32),
+            "keys": [key[g].tobytes() for g in groups],
+            "vals": [value[g].tobytes() for g in groups],
+            "fresh": np.array([0 if fresh is None else fresh[g].sum() for g in groups], np.int64)}
 
-    def pack(table: pa.Table, starts: np.ndarray) -> Iterator[dict]:
-        chunk, key = table.column("chunk").to_numpy(), table.column("task").to_numpy()
-        fresh = np.zeros(len(key), np.int64)
-        if kind == WORD:
-            total = np.add.reduceat(table.column("seen").to_numpy(), starts[:-1])
-            value = np.repeat(total, np.diff(starts)).astype(np.float64)
-            fresh[starts[:-1]] = total > 0
-        else:
-            value = table.column("value").to_numpy()
-        order = np.argsort(chunk, kind="stable")
-        edges = np.append(np.flatnonzero(np.diff(chunk[order], prepend=-1)), len(order))
-        groups = [order[a:b] for a, b in zip(edges[:-1], edges[1:])]
-        yield {"task": np.array([chunk[g[0]] for g in groups]), "kind": np.full(len(groups), kind, np.int32),
-               "keys": [key[g].tobytes() for g in groups], "vals": [value[g].tobytes() for g in groups],
-               "fresh": np.array([fresh[g].sum() for g in groups])}
 
-    return pack
+def _word_counts(table: pa.Table, starts: np.ndarray) -> Iterator[dict]:
+    """The count of each word in all training texts, for the chunks that hold it."""
+    total = np.add.reduceat(table.column("seen").to_numpy(), starts[:-1])
+    fresh = np.zeros(len(table), np.int64)
+    fresh[starts[:-1]] = total > 0
+    yield _bundle(WORD, table.column("chunk").to_numpy(), table.column("task").to_numpy(),
+                  np.repeat(total, np.diff(starts)).astype(np.float64), fresh)
+
+
+def _gram_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The log probability of each gram, for the chunks that hold it."""
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.RecordBatch.from_pydict(_bundle(GRAM, *(batch.column(c).to_numpy() for c in ("chunk", "key", "value"))))
 
 
 BUNDLE = "task long, kind int, keys binary, vals binary, fresh long"
@@ -244,9 +249,9 @@ def score_texts(docs: DataFrame, learn: str, keep: list[str]) -> DataFrame:
         yield {"key": keys, "value": log_probabilities(keys, table.column("seen").to_numpy(), pairs)}
 
     values = by_task(counts.withColumn("task", F.expr("(key >> 8) & 65535")), branch, "key long, value double")
-    asked = grams.select("chunk", "key").join(values, "key").withColumnRenamed("key", "task")
+    asked = grams.select("chunk", "key").join(values, "key").sortWithinPartitions("chunk", "key")
     words = held.filter(F.col("kind") == WORD).select("chunk", F.col("key").alias("task"), "seen")
-    bundles = stored(by_task(words, _bundles(WORD), BUNDLE).unionByName(by_task(asked, _bundles(GRAM), BUNDLE)), "bundles")
+    bundles = stored(by_task(words, _word_counts, BUNDLE).unionByName(asked.mapInArrow(_gram_values, BUNDLE)), "bundles")
 
     ends = texts.filter("learn").count()
     n = (held.filter(F.col("kind") == WORD).agg(F.sum("seen")).first()[0] or 0) + ends

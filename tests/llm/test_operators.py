@@ -154,17 +154,18 @@ def test_language_model_matches_plain_code(docs):
     texts = {r[0]: WORD.findall((r[1] or "").lower()) for r in documents() if r[0] != 11}
     few = docs.filter("doc_id != 11").dropDuplicates(["doc_id"]).selectExpr("doc_id", "text", "doc_id % 2 = 0 AS learn")
     found = answers(lm_scoring.score_texts(few, "learn", ["doc_id"]))
+    order = lm_scoring.ORDER
     follow: dict = collections.defaultdict(collections.Counter)
-    code = {i: b"\xfe" * 4 + " ".join(w).encode() + b"\xff" for i, w in texts.items()}
+    code = {i: b"\xfe" * order + " ".join(w).encode() + b"\xff" for i, w in texts.items()}
     for i, s in code.items():
-        for at in range(4, len(s)) if i % 2 == 0 else ():
-            for k in range(5):
+        for at in range(order, len(s)) if i % 2 == 0 else ():
+            for k in range(order + 1):
                 follow[s[at - k:at]][s[at]] += 1
     for i, s in code.items():
         total = 0.0
-        for at in range(4, len(s)):
+        for at in range(order, len(s)):
             gone: set = set()
-            for k in range(4, -1, -1):
+            for k in range(order, -1, -1):
                 rest = {c: n for c, n in follow.get(s[at - k:at], {}).items() if c not in gone}
                 if not rest:
                     continue
