@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.llm import (language_id, license_scan, lm_scoring, mixing, near_dedup, packing, quality_classifier,
                         quality_rules, substring_dedup, vector_dedup)
@@ -261,3 +262,12 @@ def test_pipeline_stages_keep_the_columns(spark):
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and not kept.isEmpty()
     assert corpus_pipeline.run(spark, folder).columns[:3] == ["doc_id", "start", "length"]
+
+
+def test_language_stage_keeps_texts_without_labels(spark, docs):
+    import corpus_pipeline
+
+    bare = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in bare.collect()} == set(range(1, 15)) - {6, 7, 8, 13}
+    some = docs.withColumn("lang", F.expr("IF(doc_id = 1, NULL, 'en')"))
+    assert {r.lang for r in corpus_pipeline.keep_known_languages(spark, some, "").collect()} == {"en"}
