@@ -271,3 +271,11 @@ def test_language_stage_keeps_texts_without_labels(spark, docs):
     assert {r.doc_id for r in bare.collect()} == set(range(1, 15)) - {6, 7, 8, 13}
     some = docs.withColumn("lang", F.expr("IF(doc_id = 1, NULL, 'en')"))
     assert {r.lang for r in corpus_pipeline.keep_known_languages(spark, some, "").collect()} == {"en"}
+
+
+def test_rows_loaded_twice_are_kept_once(docs):
+    import corpus_pipeline
+
+    twice = docs.unionByName(docs)
+    kept = [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(docs.sparkSession, twice, "").collect()]
+    assert sorted(kept) == [1, *range(4, 15)]
