@@ -60,6 +60,17 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_stored_order(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, just read from files, in the order in which they were written.
+
+    Spark reads the largest files first and several in one task, so the order is lost without this.
+    """
+    name = F.input_file_name()
+    marks = {"stored_digits": F.length(name), "stored_file": name, "stored_block": F.input_file_block_start(),
+             "stored_row": F.monotonically_increasing_id()}
+    return df.withColumns(marks).orderBy(*marks).drop(*marks)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of at most ``limit`` bytes of text, one row at least."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import (language_id, license_scan, lm_scoring, mixing, near_dedup, packing, quality_classifier,
                         quality_rules, substring_dedup, vector_dedup)
-from tarmac.llm.common import tokenizer_file, window_hashes, word_hashes
+from tarmac.llm.common import in_stored_order, tokenizer_file, window_hashes, word_hashes
 from tarmac.llm.groups import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -279,3 +279,20 @@ def test_rows_loaded_twice_are_kept_once(docs):
     twice = docs.unionByName(docs)
     kept = [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(docs.sparkSession, twice, "").collect()]
     assert sorted(kept) == [1, *range(4, 15)]
+
+
+def test_mixed_documents_stay_in_the_order_of_the_mix(spark, scratch):
+    import corpus_pipeline
+
+    rows = [(i, prose(i, 20), "big" if i % 10 else "small") for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    corpus_pipeline.mix_sources(spark, df, "").write.parquet(f"{scratch}/mix")
+    order = [r.doc_id for r in in_stored_order(spark.read.parquet(f"{scratch}/mix")).collect()]
+    assert order == [r.doc_id for r in mixing.mix_sources(df).orderBy("position").collect()]
+    assert len(order) > 2000 and all(a != b for a, b in zip(order, order[1:]))
+
+
+def test_stored_order_holds_for_files_of_any_size(spark, scratch):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "repeat(uuid(), CAST(id / 500 AS INT) * 3) AS text")
+    rows.write.parquet(f"{scratch}/rows")
+    assert [r.id for r in in_stored_order(spark.read.parquet(f"{scratch}/rows")).collect()] == list(range(4000))
