@@ -37,5 +37,27 @@ LICENSE_TEXTS = {
         International License""",
     "cc-by-nc-notice": """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0
         International License""",
+    "mpl-2.0-mention": "Licensed under the Mozilla Public License, version 2.0",
+    "mpl-2.0-notice": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
+        of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "lgpl-mention": "licensed under the GNU Lesser General Public License",
+    "lgpl-notice": """This library is free software; you can redistribute it and/or modify it under the terms of the
+        GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
+        License, or (at your option) any later version. This library is distributed in the hope that it will be
+        useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+        PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details.""",
+    "agpl-3.0-mention": "licensed under the GNU Affero General Public License, version 3",
+    "agpl-notice": """This program is free software: you can redistribute it and/or modify it under the terms of the
+        GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the
+        License, or (at your option) any later version. This program is distributed in the hope that it will be
+        useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+        PARTICULAR PURPOSE. See the GNU Affero General Public License for more details.""",
+    "cc0-1.0-mention": "CC0 1.0 Universal",
+    "cc0-notice": """To the extent possible under law, the author has waived all copyright and related or neighboring
+        rights to this work.""",
+    "unlicense-notice": """This is free and unencumbered software released into the public domain. Anyone is free to
+        copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
+        compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
+    "all-rights-reserved-mention": "All rights reserved",
     "all-rights-reserved": "All rights reserved. No part of this publication may be reproduced",
 }

@@ -208,6 +208,15 @@ def test_licenses_are_found_where_they_stand(spark):
     assert all(0.9 < r.coverage < 1 for r in found if r.doc_id == 2)
 
 
+def test_every_license_notice_is_found_as_itself(spark):
+    names = list(license_scan.LICENSE_TEXTS)
+    rows = [(i, f"Some words. {license_scan.LICENSE_TEXTS[n]}. More words.") for i, n in enumerate(names)]
+    rows.append((len(names), "Copyright 2020 Someone. All rights reserved."))
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [*enumerate(names), (len(names), "all-rights-reserved-mention")]
+    assert {"mpl-2.0-notice", "lgpl-notice", "agpl-notice", "cc0-notice", "unlicense-notice"} <= set(names)
+
+
 def test_languages_and_texts_without_any(spark, docs):
     # Made-up languages that differ in their letters.
     rng = random.Random(1)
