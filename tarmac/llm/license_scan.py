@@ -1,9 +1,10 @@
 """Find license notices in documents, also reworded or cut ones.
 
 The notices' word k-grams are winnowed to a few fingerprints, which an inverted index
-maps to notice and position. A fingerprint met in a document proposes a notice there, and
-an alignment of the two word sequences, in a band around the proposed position, says how
-much of the notice is present and where. Words are compared without case and punctuation.
+maps to notice and position. Fingerprints met in a document in the notice's order form a
+chain, however many words are inserted in total; between two of them there may be as many
+as the notice has. An alignment of the two word sequences along the chain says how much of
+the notice is present and where. Words are compared without case and punctuation.
 
 Documents without a notice, null and empty texts give no row. Repeated rows give their
 notices each. Notices within a longer reported notice are left out, as are those that
@@ -12,6 +13,7 @@ match at the same place no better than another.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,27 +48,68 @@ def winnow(grams: np.ndarray, reach: int = REACH) -> np.ndarray:
     return np.unique(runs.argmin(1) + np.arange(len(runs)))
 
 
-def align(notice: np.ndarray, words: np.ndarray, at: int, band: int) -> tuple[int, int, int]:
-    """Most words of ``notice`` that ``words`` holds in the same order, within ``band`` words
-    of the diagonal that starts at ``at``: their number, the first and the last position."""
-    wide = 2 * band + 1
-    scores = np.zeros(wide + 1, np.int64)  # matches << 32, plus the first matched position
-    best, last = 0, at
-    padded = np.zeros(len(notice) + 2 * band, np.uint64)
-    low = at - band
-    a, b = max(low, 0), min(low + len(padded), len(words))
-    padded[a - low:b - low] = words[a:b]
-    for i, word in enumerate(notice):
-        place = low + i + np.arange(wide)
-        hit = (padded[i:i + wide] == word) & (place >= 0) & (place < len(words))
-        begun = np.where(scores[:wide] >> 32, scores[:wide], place.clip(0))
-        row = np.maximum(np.where(hit, begun + (1 << 32), 0), np.append(scores[1:wide], 0))
-        row = np.maximum.accumulate(row)
-        top = int(row.max())
-        if top >> 32 > best >> 32:
-            best, last = top, int(place[int(row.argmax())])
-        scores[:wide] = row
-    return best >> 32, best & 0xFFFFFFFF, last
+def common(notice: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
+    """Most words that both hold in the same order: their number, and where in ``words`` they
+    begin (as late as possible) and end (as early as possible)."""
+    if np.array_equal(notice, words):
+        return len(words), 0, len(words) - 1
+    scores = np.zeros(len(words) + 1, np.int64)  # matches << 32, plus the first matched position
+    places = np.arange(len(words))
+    for word in notice:
+        begun = np.where(scores[:-1] >> 32, scores[:-1], places)
+        row = np.where(words == word, begun + (1 << 32), 0)
+        scores[1:] = np.maximum.accumulate(np.maximum(row, scores[1:]))
+    best = int(scores[-1])
+    return best >> 32, best & 0xFFFFFFFF, int((scores >> 32 == best >> 32).argmax()) - 1
+
+
+def chains(hits: list[tuple[int, int]], gap: int) -> list[list[int]]:
+    """Chains of hits (position in the text and in the notice, sorted) that advance in both, the
+    best first, with at most ``gap`` words inserted between two. Each hit is in one chain."""
+    score, back = [1.0] * len(hits), [-1] * len(hits)
+    for i, (p, q) in enumerate(hits):
+        for j in range(i - 1, -1, -1):
+            far, along = p - hits[j][0], q - hits[j][1]
+            if far > 2 * gap:
+                break
+            if far > 0 and along > 0 and far - along <= gap:
+                gain = score[j] + 1 - abs(far - along) / (gap + 1)
+                if gain > score[i]:
+                    score[i], back[i] = gain, j
+    out, used = [], [False] * len(hits)
+    for i in sorted(range(len(hits)), key=lambda i: (-score[i], i)):
+        chain = []
+        while i >= 0 and not used[i]:
+            used[i] = True
+            chain.append(i)
+            i = back[i]
+        if chain:
+            out.append(chain[::-1])
+    return out
+
+
+def align(notice: np.ndarray, words: np.ndarray, chain: list[tuple[int, int]], low: int, high: int,
+          least: float) -> tuple[int, int, int]:
+    """Most words of ``notice`` that ``words`` holds from ``low`` to ``high`` along the chain: their
+    number, the first and the last position; or none if they can't be ``least``."""
+    (p, q), (end, last) = chain[0], chain[-1]
+    if np.isin(notice, words[low:high]).sum() < least:
+        return 0, p, p
+    n, first, _ = common(notice[:q], words[low:p])
+    start = low + first if n else p
+    for (a, i), (b, j) in zip(chain, chain[1:]):
+        n += common(notice[i:j], words[a:b])[0]
+    more, _, stop = common(notice[last:], words[end:high])
+    return n + more, start, end + max(stop, 0)
+
+
+def claim(taken: list[tuple[int, int]], first: int, last: int) -> bool:
+    """Add a span to the sorted ``taken`` ones unless it overlaps one of them."""
+    at = bisect_right(taken, (first, last))
+    if (at and taken[at - 1][1] >= first) or (at < len(taken) and taken[at][0] <= last):
+        return False
+    taken.insert(at, (first, last))
+    return True
 
 
 class NoticeIndex:
@@ -84,12 +127,12 @@ class NoticeIndex:
         self.notice, self.at = np.array([f[1] for f in found]), np.array([f[2] for f in found])
 
     def proposals(self, grams: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Position of a gram, the notice it proposes, and where in words that would start."""
+        """Position of a gram, a notice that has it, and where in the notice."""
         hits = np.flatnonzero(np.isin(grams, self.hashes))
         low, high = (np.searchsorted(self.hashes, grams[hits], side) for side in ("left", "right"))
         for p, a, b in zip(hits, low, high):
             for i in range(a, b):
-                yield int(p), int(self.notice[i]), int(p - self.at[i])
+                yield int(p), int(self.notice[i]), int(self.at[i])
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] = LICENSE_TEXTS, min_coverage: float = 0.8,
@@ -99,32 +142,37 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = LICENSE_TEXTS, min_
     index = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices))
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(MATCH).fields])
 
-    def matches(words: np.ndarray, found: list[tuple[int, int, int]]) -> list[tuple]:
-        """Alignments of one text, the longest first; places near an earlier one are skipped."""
-        seen: dict[int, list[int]] = {}
+    def matches(words: np.ndarray, found: dict[int, list[tuple[int, int]]]) -> list[tuple]:
+        """Alignments of one text in their order; of those that overlap, the longest."""
         out = []
-        for _, notice, at in found:
-            if any(abs(at - other) <= band for other in seen.get(notice, ())):
-                continue
-            seen.setdefault(notice, []).append(at)
+        for notice, hits in found.items():
             own = index.value.words[notice]
-            n, first, last = align(own, words, at, band)
-            if n >= min_coverage * len(own):
-                out.append((n, n / len(own), first, last, notice))
-        kept: list[tuple] = []
-        for m in sorted(out, key=lambda m: (-m[0], -m[1], m[2], m[4])):
-            if not any(m[2] <= k[3] and k[2] <= m[3] for k in kept):
-                kept.append(m)
-        return sorted(kept, key=lambda m: m[2])
+            hits.sort()
+            taken: list[tuple[int, int]] = []
+            for chain in chains(hits, max(band, len(own))):
+                (p, q), (end, last) = hits[chain[0]], hits[chain[-1]]
+                # The words around the chain, up to those that the hits beside it stand for.
+                low, high = max(p - 2 * q - band, 0), end + 2 * (len(own) - last) + band
+                if chain[0]:
+                    low = max(low, min(hits[chain[0] - 1][0] + GRAM, p))
+                if chain[-1] + 1 < len(hits):
+                    after, its = hits[chain[-1] + 1]
+                    high = min(high, max(after - its, end + len(own) - last))
+                n, first, stop = align(own, words, [hits[i] for i in chain], low, high, min_coverage * len(own))
+                if n >= min_coverage * len(own) and claim(taken, first, stop):
+                    out.append((n, n / len(own), first, stop, notice))
+        spans: list[tuple[int, int]] = []
+        out.sort(key=lambda m: (-m[0], -m[1], m[2], m[4]))
+        return sorted((m for m in out if claim(spans, m[2], m[3])), key=lambda m: m[2])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = index.value.names
         for part in slices(batches):
             words, starts, ends, first, data, offsets = _words(part.column("text"))
-            by_text: dict[int, list] = {}
+            by_text: dict[int, dict[int, list]] = {}
             for p, notice, at in index.value.proposals(window_hashes(words, GRAM)):
                 text = int(np.searchsorted(first, p, side="right")) - 1
-                by_text.setdefault(text, []).append((p - first[text], notice, at - int(first[text])))
+                by_text.setdefault(text, {}).setdefault(notice, []).append((p - int(first[text]), at))
             rows = []
             for text, found in by_text.items():
                 a, b = first[text], first[text + 1]

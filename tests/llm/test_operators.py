@@ -217,6 +217,19 @@ def test_every_license_notice_is_found_as_itself(spark):
     assert {"mpl-2.0-notice", "lgpl-notice", "agpl-notice", "cc0-notice", "unlicense-notice"} <= set(names)
 
 
+def test_notices_with_inserted_words_and_in_a_row(spark):
+    grant = license_scan.LICENSE_TEXTS["mit-grant"].split()
+    # The clause is made up for the test.
+    clause = "which for our own part we gladly extend to all of our friends".split()
+    lines = [" ".join(["dnl", *grant[i:i + 8]]) for i in range(0, len(grant), 8)]
+    rows = [(1, " ".join(grant[:45] + clause + grant[45:])), (2, "\n".join(lines)),
+            (3, "Released under the MIT License.\n" * 3), (4, "\n".join([" ".join(grant)] * 2))]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (1, "mit-grant"), (2, "mit-grant"), *[(3, "mit-mention")] * 3, *[(4, "mit-grant")] * 2]
+    assert all(r.coverage == 1 for r in found)
+
+
 def test_languages_and_texts_without_any(spark, docs):
     # Made-up languages that differ in their letters.
     rng = random.Random(1)
