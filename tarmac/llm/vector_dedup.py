@@ -8,8 +8,10 @@ link to a third are never less alike than that.
 
 A list may be full of links (saturated), so lists are not the answer yet. Every link met is
 joined by union-find, and each component is compared completely, in blocks, which
-enlarges saturated lists to all their links. An audit compares a sample of vectors with all
-others; while it finds links that the components miss, more hyperplanes are drawn.
+enlarges saturated lists to all their links. Two vectors without other neighbours can only
+meet in a bucket, so there are as many sets of hyperplanes as that takes, more for larger
+tables. An audit compares a sample of vectors with all others, and one of those outside large
+components; while too many of them miss a link, more hyperplanes are drawn.
 
 Vectors that are null, empty, zero, or hold null or non-finite components link with
 nothing, as do vectors of different lengths. Repeated rows of one id count as one vector.
@@ -101,10 +103,42 @@ def _buckets(reps: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
     return reps.select("rep", "unit").mapInArrow(throw, "rep long, bucket string")
 
 
-def _missed(reps: DataFrame, joined: DataFrame, threshold: float, sample: int, seed: int) -> float:
-    """The share of the links of a bounded sample whose ends aren't in one component."""
-    asked = reps.orderBy(F.xxhash64("rep", F.lit(seed)), "rep").limit(sample).select("rep", "unit").collect()
-    shared = reps.sparkSession.sparkContext.broadcast([(r.rep, bytes(r.unit)) for r in asked])
+def tables_needed(bits: int, threshold: float, unmet: float = 1e-4) -> int:
+    """Sets of ``bits`` hyperplanes after which two vectors with a cosine of ``threshold`` have
+    shared no bucket with a chance of ``unmet`` at most."""
+    share = (1 - math.acos(min(threshold, 1.0)) / math.pi) ** bits
+    return math.ceil(math.log(unmet) / math.log1p(-min(share, 0.999)))
+
+
+def _missed(reps: DataFrame, joined: DataFrame, threshold: float, sample: int, seed: int, crowd: int = 64) -> float:
+    """The share of sampled vectors with links that miss one, as its other end is in another component.
+
+    The higher share of two samples: of all vectors, and of those in no component of more than
+    ``crowd``. A sample grows up to 16 times while few of its vectors have links.
+    """
+    large = joined.groupBy("component").count().filter(F.col("count") > crowd).select("component")
+    crowded = joined.join(large, "component").select(F.col("node").alias("rep"))
+    return max(_missed_of(pool, reps, joined, threshold, sample, seed)
+               for pool in (reps, reps.join(crowded, "rep", "left_anti")))
+
+
+def _missed_of(pool: DataFrame, reps: DataFrame, joined: DataFrame, threshold: float, sample: int, seed: int) -> float:
+    size = sample
+    while True:
+        asked = pool.orderBy(F.xxhash64("rep", F.lit(seed)), "rep").limit(size).select("rep", "unit").collect()
+        links = _links_of([(r.rep, bytes(r.unit)) for r in asked], reps, threshold)
+        of = [joined.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component")) for c in ("x", "q")]
+        found = F.coalesce(F.col("x_component") == F.col("q_component"), F.lit(False))
+        row = links.join(of[0], "x", "left").join(of[1], "q", "left").groupBy("q").agg(
+            F.bool_and(found).alias("whole")).agg(F.count("*").alias("all"), F.count_if(~F.col("whole")).alias("missed")).first()
+        if row.all >= sample // 4 or len(asked) < size or size >= 16 * sample:
+            return row.missed / row.all if row.all else 0.0
+        size *= 4
+
+
+def _links_of(asked: list[tuple[int, bytes]], reps: DataFrame, threshold: float) -> DataFrame:
+    """All links of the vectors ``asked`` for: q, one of them, and x, the other end."""
+    shared = reps.sparkSession.sparkContext.broadcast(asked)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = {len(u) for _, u in shared.value}
@@ -114,15 +148,13 @@ def _missed(reps: DataFrame, joined: DataFrame, threshold: float, sample: int, s
                 here = [i for i, u in enumerate(units) if len(u) == size]
                 own = [(r, u) for r, u in shared.value if len(u) == size]
                 x = np.frombuffer(b"".join(units[i] for i in here)).reshape(len(here), size // 8)
-                q = np.frombuffer(b"".join(u for _, u in own)).reshape(len(own), size // 8)
-                i, j = np.nonzero(x @ q.T >= threshold)
-                yield pa.RecordBatch.from_pydict({"x": ids[here][i], "q": np.array([r for r, _ in own], np.int64)[j]})
+                for at in range(0, len(own), 512):
+                    few = own[at:at + 512]
+                    q = np.frombuffer(b"".join(u for _, u in few)).reshape(len(few), size // 8)
+                    i, j = np.nonzero(x @ q.T >= threshold)
+                    yield pa.RecordBatch.from_pydict({"x": ids[here][i], "q": np.array([r for r, _ in few], np.int64)[j]})
 
-    links = reps.select("rep", "unit").mapInArrow(search, "x long, q long").filter("x != q")
-    of = [joined.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component")) for c in ("x", "q")]
-    row = links.join(of[0], "x", "left").join(of[1], "q", "left").agg(
-        F.count("*").alias("all"), F.count_if(F.col("x_component") == F.col("q_component")).alias("found")).first()
-    return 1 - row.found / row.all if row.all else 0.0
+    return reps.select("rep", "unit").mapInArrow(search, "x long, q long").filter("x != q")
 
 
 def _count(threshold: float):
@@ -149,6 +181,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, neighbours: int =
     reps = stored(units.filter("unit IS NOT NULL").groupBy("unit").agg(
         F.min("vec_id").alias("rep"), F.countDistinct("vec_id").alias("copies")).dropDuplicates(["rep"]), "classes")
     bits = max(1, math.ceil(math.log2(max(reps.count(), 1) / bucket))) if not reps.isEmpty() else 1
+    tables = max(tables, tables_needed(bits, threshold))
 
     met = None
     while True:

@@ -105,6 +105,23 @@ def test_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(240, 246))
 
 
+def test_audit_sees_lost_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(7)
+    x = np.vstack([np.repeat(rng.normal(size=(1, 32)), 600, 0), np.repeat(rng.normal(size=(100, 32)), 2, 0)])
+    x += rng.normal(size=x.shape) * 0.01
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    reps = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(x)], "rep long, unit binary")
+    group = spark.range(600).selectExpr("id AS node", "0L AS component")
+    assert vector_dedup._missed(reps, group, 0.95, 512, 1) > 0.01
+    pairs = spark.range(600, 800).selectExpr("id AS node", "id - id % 2 AS component")
+    assert vector_dedup._missed(reps, group.union(pairs), 0.95, 512, 1) == 0
+
+
+def test_larger_tables_get_more_hyperplanes():
+    side = 1 - np.arccos(0.95) / np.pi
+    assert all((1 - side ** bits) ** vector_dedup.tables_needed(bits, 0.95) <= 1e-4 for bits in range(1, 25))
+
+
 def test_components(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, 7), (201, 200), (200, 201)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
