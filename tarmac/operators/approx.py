@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.aggregate import groups_where
-from tarmac.sources.store import VersionedTable
+from tarmac.sources.store import Store
 
 
 def delay_quantiles(flights: DataFrame, key: str = "carrier", measure: str = "arr_delay",
@@ -38,7 +38,7 @@ def distinct_routes(flights: DataFrame, key: str = "carrier", rsd: float = 0.01)
 
 
 class MisraGries:
-    """A bounded heavy-hitter summary stored as versions below ``root``.
+    """A bounded heavy-hitter summary stored below ``root``.
 
     Each batch is counted exactly (a distributed ``groupBy``), merged with the
     stored counters, and cut back to at most ``k`` counters by subtracting the
@@ -46,44 +46,38 @@ class MisraGries:
     """
 
     def __init__(self, spark: SparkSession, root: str, k: int = 400):
-        self.spark = spark
         self.k = k
-        self.counters = VersionedTable(spark, f"{root}/counters")
-        self.totals = VersionedTable(spark, f"{root}/totals")
+        self.store = Store(spark, root)
 
     def absorb_batch(self, item: str):
         def absorb(batch: DataFrame, batch_id: int) -> None:
-            counts = (batch.where(F.col(item).isNotNull()).groupBy(F.col(item).alias("item"))
-                      .agg(F.count(F.lit(1)).alias("est")))
-            self.merge(counts, batch_id)
+            if batch_id > self.store.done("summary"):
+                counts = (batch.where(F.col(item).isNotNull()).groupBy(F.col(item).alias("item"))
+                          .agg(F.count(F.lit(1)).alias("est")))
+                self.merge(counts, batch_id)
         return absorb
 
-    def merge(self, counts: DataFrame, version: int) -> None:
-        added = counts.agg(F.sum("est")).first()[0]
-        if not added:
-            return
-        prev = self.counters.latest_version(before=version)
-        total = int(added)
-        merged = counts
-        if prev is not None:
-            total += int(self.totals.read(prev).first()["total"])
-            merged = self.counters.read(prev).unionByName(counts)
-        merged = merged.groupBy("item").agg(F.sum("est").alias("est")).persist()
-        cut_row = merged.orderBy(F.col("est").desc()).offset(self.k).limit(1).collect()
-        cut = int(cut_row[0]["est"]) if cut_row else 0
-        self.counters.replace(
-            merged.select("item", (F.col("est") - cut).alias("est")).where(F.col("est") > 0),
-            version)
-        self.totals.replace(self.spark.createDataFrame([(total,)], "total long"), version)
+    def merge(self, counts: DataFrame, batch_id: int) -> None:
+        """Add the counts of a micro-batch; the row without an item holds the total."""
+        counts = counts.persist()
+        added = counts.agg(F.sum("est").alias("est")).select(F.lit(None).cast("string").alias("item"), "est")
+        before = self.store.read("summary")
+        both = counts.unionByName(added) if before is None else counts.unionByName(added).unionByName(before)
+        merged = both.groupBy("item").agg(F.sum("est").alias("est")).persist()
+        cut_row = merged.filter("item IS NOT NULL").orderBy(F.desc("est")).offset(self.k).limit(1).collect()
+        cut = F.when(F.col("item").isNotNull(), cut_row[0].est if cut_row else 0).otherwise(0)
+        self.store.publish({"summary": merged.select("item", (F.col("est") - cut).alias("est")).filter("est > 0")},
+                           {"summary": batch_id})
         merged.unpersist()
+        counts.unpersist()
 
     def heavy(self, share: float) -> DataFrame:
         """Items whose share of the total may reach ``share``: estimates of at least
         ``max(share / 2, share - 1 / (k + 1))`` of the total."""
-        v = self.counters.latest_version()
-        if v is None:
-            return self.spark.createDataFrame([], "airport string, flights_estimate long")
-        total = int(self.totals.read(v).first()["total"])
-        threshold = max(share / 2, share - 1.0 / (self.k + 1)) * total
-        return (self.counters.read(v).where(F.col("est") >= threshold)
+        summary = self.store.read("summary")
+        if summary is None:
+            return self.store.spark.createDataFrame([], "airport string, flights_estimate long")
+        total = summary.filter("item IS NULL").first()
+        least = (total.est if total else 0) * max(share / 2, share - 1.0 / (self.k + 1))
+        return (summary.filter("item IS NOT NULL").filter(F.col("est") >= least)
                 .select(F.col("item").alias("airport"), F.col("est").cast("long").alias("flights_estimate")))

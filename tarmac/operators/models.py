@@ -56,9 +56,16 @@ def _tuned(estimator, grid, evaluator) -> TrainValidationSplit:
                                 trainRatio=0.8, parallelism=2, seed=7)
 
 
+def _training_rows(rows: DataFrame) -> DataFrame:
+    train = rows.where(F.col("is_training") & F.col("arr_delay").isNotNull())
+    if train.isEmpty():
+        raise ValueError("no flight with an arrival delay to learn from")
+    return train
+
+
 def arrival_delay_model(rows: DataFrame, regs=(1.0, 10.0, 100.0, 1000.0)):
     """Fit a ridge regression of arrival delay on the schedule features."""
-    train = rows.where(F.col("is_training") & F.col("arr_delay").isNotNull())
+    train = _training_rows(rows)
     lr = LinearRegression(featuresCol="features", labelCol="arr_delay", elasticNetParam=0.0,
                           solver="l-bfgs", maxIter=30)
     grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
@@ -68,8 +75,7 @@ def arrival_delay_model(rows: DataFrame, regs=(1.0, 10.0, 100.0, 1000.0)):
 
 def late_arrival_model(rows: DataFrame, regs=(0.01, 0.1, 1.0)):
     """Fit a logistic regression of ``arr_delay >= 15`` on the schedule features."""
-    train = (rows.where(F.col("is_training") & F.col("arr_delay").isNotNull())
-             .withColumn("late", (F.col("arr_delay") >= LATE_MINUTES).cast("double")))
+    train = _training_rows(rows).withColumn("late", (F.col("arr_delay") >= LATE_MINUTES).cast("double"))
     clf = LogisticRegression(featuresCol="features", labelCol="late", maxIter=30)
     grid = ParamGridBuilder().addGrid(clf.regParam, list(regs)).build()
     tuned = _tuned(clf, grid, BinaryClassificationEvaluator(labelCol="late"))

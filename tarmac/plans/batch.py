@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import approx, archives, graph, lookup, models, quality, text_outputs, trips
 from tarmac.plans import reports
 from tarmac.session import run_folder
-from tarmac.sources.store import PartitionedVersionedTable, materialize, replace_table
+from tarmac.sources.store import Store, materialize, replace_table
 from tarmac.sources.tables import flights_from_text, parse_flights, read_table
 
 
@@ -100,9 +100,7 @@ def parse_flight_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_flight_table(flights: DataFrame, path: str) -> DataFrame:
     """Write the typed flight table partitioned by year and return the stored table."""
-    cols = flights.columns
-    replace_table(flights, path, partition_by=["year"])
-    return flights.sparkSession.read.parquet(path).select(*cols)
+    return replace_table(flights, path, partition_by=["year"])
 
 
 def load_flights(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -119,8 +117,7 @@ def quarantine_flight_lines(spark: SparkSession, data_dir: str, out: str | None
     out = out or run_folder(spark, "quarantine")
     rejects = quality.quarantine_lines(read_table(spark, data_dir, "flight_text"),
                                        keep=("file_name", "line_no"))
-    replace_table(rejects, out)
-    return spark.read.parquet(out)
+    return replace_table(rejects, out)
 
 
 def flight_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,38 +138,20 @@ def trips_from_flights(flights: DataFrame, year: int = 2008, metric: str = "arri
     return trips.trips_table(trips.trip_rows(flights, year, metric), WRITE_ORDER)
 
 
-def trips_store(spark: SparkSession, root: str) -> PartitionedVersionedTable:
-    """The stored trips table, versioned per flight month so a load rewrites only its months."""
-    return PartitionedVersionedTable(spark, root, "flight_month")
-
-
-def upsert_trips(table: PartitionedVersionedTable, new: DataFrame, version: int | None = None) -> int:
-    """Upsert trips rows by slot into the stored table; returns the version written."""
-    version = (table.latest_version() or 0) + 1 if version is None else version
-    rows = new.withColumn("flight_month", F.date_format("flight_date", "yyyy-MM"))
-    table.upsert(rows, list(trips.SLOT), version)
-    return version
-
-
-def read_trips(table: PartitionedVersionedTable) -> DataFrame:
-    return table.read("origin string, dest string, flight_date date, dep_time int, delay int, "
-                      "flight_month string").select(*trips.SLOT, "delay")
-
-
 def trips_arrival(spark: SparkSession, data_dir: str, year: int = 2008,
                   store: str | None = None) -> DataFrame:
     """The trips table of ``year`` with rounded arrival delays, upserted into the store."""
-    table = trips_store(spark, store or run_folder(spark, "trips-arrival"))
-    upsert_trips(table, trips_from_flights(parse_flight_text(spark, data_dir), year, "arrival"))
-    return read_trips(table)
+    table = Store(spark, store or run_folder(spark, "trips-arrival"))
+    trips.add_trips(table, trips_from_flights(parse_flight_text(spark, data_dir), year, "arrival"))
+    return trips.stored_trips(table)
 
 
 def trips_departure(spark: SparkSession, data_dir: str, year: int = 2008,
                     store: str | None = None) -> DataFrame:
     """The trips table of ``year`` with rounded departure delays (missing counted as 0)."""
-    table = trips_store(spark, store or run_folder(spark, "trips-departure"))
-    upsert_trips(table, trips_from_flights(parse_flight_text(spark, data_dir), year, "departure"))
-    return read_trips(table)
+    table = Store(spark, store or run_folder(spark, "trips-departure"))
+    trips.add_trips(table, trips_from_flights(parse_flight_text(spark, data_dir), year, "departure"))
+    return trips.stored_trips(table)
 
 
 def slot_mean_delay(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
@@ -206,7 +185,7 @@ def incremental_trips_upsert(spark: SparkSession, data_dir: str, year: int = 200
     The second load is applied twice to show the upsert is idempotent; the result
     is the stored table afterwards.
     """
-    table = trips_store(spark, store or run_folder(spark, "trips-incremental"))
+    table = Store(spark, store or run_folder(spark, "trips-incremental"))
     lines = read_table(spark, data_dir, "flight_text")
     # File names carry the flight month: ontime_YYYY_MM_NNN.txt.
     pattern = r"ontime_([0-9]{4})_([0-9]{2})_"
@@ -220,10 +199,9 @@ def incremental_trips_upsert(spark: SparkSession, data_dir: str, year: int = 200
         flights = parse_flights(part, keep=WRITE_ORDER)
         return trips_from_flights(flights, year, "arrival")
 
-    upsert_trips(table, load(first), 1)
-    upsert_trips(table, load(second), 2)
-    upsert_trips(table, load(second), 3)
-    return read_trips(table)
+    for part in (first, second, second):
+        trips.add_trips(table, load(part))
+    return trips.stored_trips(table)
 
 
 # --- Lookup client -------------------------------------------------------------
@@ -316,7 +294,8 @@ def publish_ranked_lists(spark: SparkSession, data_dir: str, n: int = 10,
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """Published ``key value`` lines of every task folder below ``root``, parsed."""
-    return text_outputs.parse_kv_lines(spark.read.text(root).select("task", "value"))
+    lines = spark.read.schema("value string, task string").text(root)
+    return text_outputs.parse_kv_lines(lines.select("task", "value"))
 
 
 def load_ranked_lists(spark: SparkSession, data_dir: str, n: int = 10,
@@ -324,8 +303,7 @@ def load_ranked_lists(spark: SparkSession, data_dir: str, n: int = 10,
     """Publish the lists, read the text back and reload the keyed result table."""
     root = store or run_folder(spark, "ranked-lists")
     publish_ranked_lists(spark, data_dir, n, out=f"{root}/text")
-    replace_table(read_published(spark, f"{root}/text"), f"{root}/table", partition_by=["task"])
-    return spark.read.parquet(f"{root}/table").select(
+    return replace_table(read_published(spark, f"{root}/text"), f"{root}/table", partition_by=["task"]).select(
         "task", "result_key", "rank", "member", "value")
 
 
@@ -378,19 +356,27 @@ def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.airport_rank(flights_from_text(spark, data_dir))
 
 
+SCORED = ("file_name", "line_no", "carrier", "origin", "dest", "arr_delay", "is_training")
+
+
 def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the training split and score every flight with a complete schedule.
 
     The model rows are written once to the shared folder: tuning fits the model
-    several times and each fit passes over the rows many times.
+    several times and each fit passes over the rows many times. Without flights to score
+    there are no rows.
     """
     rows = _model_rows(spark, data_dir)
+    if rows.isEmpty():
+        return rows.select(*SCORED, F.lit(0.0).alias("predicted_delay"))
     return models.score_delay(models.arrival_delay_model(rows), rows)
 
 
 def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of arriving at least 15 minutes late, fitted and scored like the delay model."""
     rows = _model_rows(spark, data_dir)
+    if rows.isEmpty():
+        return rows.select(*SCORED, F.lit(0.0).alias("late_probability"), F.lit(False).alias("predicted_late"))
     return models.score_late(models.late_arrival_model(rows), rows)
 
 

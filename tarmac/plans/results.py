@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.record import composite_key
@@ -22,7 +22,7 @@ from tarmac.operators.aggregate import groups_where
 from tarmac.operators.rank import lowest_n_per_group
 from tarmac.plans.batch import store_flight_table
 from tarmac.session import run_folder
-from tarmac.sources.store import materialize, replace_table
+from tarmac.sources.store import Store, materialize
 from tarmac.sources.tables import flights_from_text, read_table
 
 CELL = ["carrier", "origin", "dest", "day_of_week"]
@@ -94,36 +94,49 @@ def result_rows(results: DataFrame, trips_table: DataFrame) -> DataFrame:
                           "value").unionByName(slots)
 
 
-def store_results(flights: DataFrame, order: tuple[str, ...], store: str, year: int = 2008, n: int = 10) -> None:
-    """Replace the stored results below ``store``: ``results`` (one folder per task) and ``trips``."""
-    spark = flights.sparkSession
-    totals = materialize(delay_totals(flights), run_folder(spark, "delay-totals"))
-    replace_table(results_of(totals, n), f"{store}/results", ["task"])
-    replace_table(trips.trips_table(trips.trip_rows(flights, year, "arrival"), order), f"{store}/trips")
+def store_results(flights: DataFrame, order: tuple[str, ...], store: Store, year: int = 2008, n: int = 10,
+                  metric: str = "arrival") -> None:
+    """Replace all eight stored results at once. ``metric`` is the delay that the trips hold.
+
+    The trips are stored in the order of their routes and dates, so a few requests read
+    little of them.
+    """
+    totals = materialize(delay_totals(flights), run_folder(store.spark, "delay-totals"))
+    slots = trips.with_stored_columns(trips.trips_table(trips.trip_rows(flights, year, metric), order))
+    parts = [name for name in store.state()["tables"] if name.startswith("trips/")]
+    store.publish(dict.fromkeys(parts) | {"results": results_of(totals, n), "totals": totals,
+                                          "trips/0": slots.orderBy(*trips.SLOT)})
 
 
-RESULT_SCHEMA = "key string, dest string, rank int, member string, value double, task string"
-TRIPS_SCHEMA = "origin string, dest string, flight_date date, dep_time int, delay int"
+RESULTS = "task string, key string, dest string, rank int, member string, value double"
 
 
-def stored_results(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
+def stored_results(store: Store) -> tuple[DataFrame, DataFrame]:
     """The stored results and trips table."""
-    return (spark.read.schema(RESULT_SCHEMA).parquet(f"{store}/results"),
-            spark.read.schema(TRIPS_SCHEMA).parquet(f"{store}/trips"))
+    results = store.read("results")
+    if results is None:
+        results = store.spark.createDataFrame([], RESULTS)
+    return results, trips.stored_trips(store)
 
 
-def refresh(archive_lines: DataFrame, store: str) -> DataFrame:
-    """Lines of on-time archives to the typed flight table and all eight results below ``store``."""
-    flights = store_flight_table(archives.ingest_flights(archive_lines), f"{store}/flights")
+def refresh(archive_lines: DataFrame, folder: str, read: Observation | None = None,
+            extracted: Observation | None = None) -> DataFrame:
+    """Lines of on-time archives to the typed flight table and all eight results below ``folder``.
+
+    The results switch together, when all are written. The observations count what is loaded.
+    """
+    store = Store(archive_lines.sparkSession, folder)
+    flights = store_flight_table(archives.ingest_flights(archive_lines, read, extracted), f"{folder}/flights")
     store_results(flights, (*archives.MEMBER, "line_no"), store)
-    return result_rows(*stored_results(archive_lines.sparkSession, store))
+    return result_rows(*stored_results(store))
 
 
-def answer_requests(requests: DataFrame, store: str) -> DataFrame:
+def answer_requests(requests: DataFrame, folder: str) -> DataFrame:
     """request_id, line_no, text: what the client prints for each request, from stored results only."""
     spark = requests.sparkSession
-    results, trips_table = stored_results(spark, store)
+    results, trips_table = stored_results(Store(spark, folder))
     parsed = lookup.parse_requests(requests)
+    asked = lookup.ok_requests(parsed, "q32")
 
     def ranked(task: str, *keys: str) -> DataFrame:
         names = [F.col(c).alias(k) for c, k in zip(("key", "dest"), keys)]
@@ -135,12 +148,13 @@ def answer_requests(requests: DataFrame, store: str) -> DataFrame:
         "q22": lookup.answer_by_origin(parsed, "q22", ranked("q22", "origin"), "member"),
         "q23": lookup.answer_by_route(parsed, "q23", ranked("q23", "origin", "dest"), "member"),
     }
-    legs = materialize(trips.best_legs(trips_table), run_folder(spark, "best-legs"))
+    flown = lookup.only_wanted(trips_table, trips.wanted_legs(asked), ["origin", "dest", "flight_date"])
+    legs = materialize(trips.best_legs(flown), run_folder(spark, "best-legs"))
     others = ~F.col("task").isin(*lists) | F.col("task").isNull()
     return reduce(DataFrame.unionByName, [
         text_outputs.lookup_display_lines(parsed, lists),
         text_outputs.route_delay_lines(lookup.ok_requests(parsed, "q24"), ranked("q24", "origin", "dest")),
-        text_outputs.itinerary_lines(trips.itineraries(lookup.ok_requests(parsed, "q32"), legs)),
+        text_outputs.itinerary_lines(trips.itineraries(asked, legs)),
         text_outputs.unanswerable_lines(lookup.rejected_requests(parsed).filter(others)),
     ])
 
@@ -155,5 +169,5 @@ def serve_lookup_requests(spark: SparkSession, data_dir: str, store: str | None
     store = store or run_folder(spark, "results")
     flights = materialize(flights_from_text(spark, data_dir, keep=("file_name", "line_no")),
                           run_folder(spark, "flights"))
-    store_results(flights, ("file_name", "line_no"), store)
+    store_results(flights, ("file_name", "line_no"), Store(spark, store))
     return answer_requests(read_table(spark, data_dir, "lookup_requests"), store)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.csv import RECORD_COLUMNS
 from tarmac.functions.record import FLIGHT_FIELDS, escape_spaces, parse_lines
+from tarmac.session import run_folder
+from tarmac.sources.store import materialize
 
 
 def read_csv_columns(spark: SparkSession, path: str, positions: Sequence[int] = RECORD_COLUMNS,
@@ -56,15 +58,25 @@ def write_record_files(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("overwrite").text(path)
 
 
-def read_record_files(spark: SparkSession, path: str) -> DataFrame:
-    """Typed flights from a folder of clean record text files, with file and line number.
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """file_name, line_no (from 1), line of the text files in the folder ``path``.
 
-    The line number is the position within its file (1-based); files are read whole
-    per task for that (record files are small compared with the archives).
+    Large files are read in splits, side by side. The lines are written once to the shared
+    folder with their place within their split; the lines of the splits before it then
+    give each its number.
     """
-    lines = (spark.read.option("wholetext", "true").text(path)
-             .select(F.input_file_name().alias("file_name"), F.col("value")))
-    rows = lines.select("file_name", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
-                        .alias("pos", "line"))
-    numbered = rows.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-    return parse_lines(numbered, keep=("file_name", "line_no"))
+    split = ["file_name", "split_start"]
+    rows = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    rows = materialize(rows, run_folder(spark, "lines"))
+    sizes = rows.groupBy(*split).agg(F.count(F.lit(1)).alias("lines"), F.min("place").alias("first"))
+    before = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("before", F.coalesce(F.sum("lines").over(before), F.lit(0))).drop("lines")
+    return rows.join(starts, split).select(
+        "file_name", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line")
+
+
+def read_record_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed flights from a folder of clean record text files, with file and line number."""
+    return parse_lines(numbered_lines(spark, path), keep=("file_name", "line_no"))

@@ -1,36 +1,129 @@
 """Stored result tables on plain Parquet.
 
-``replace_table`` truncates and reloads a table. ``VersionedTable`` keeps keyed
-result tables that are replaced or upserted repeatedly (for example once per
-micro-batch): every change writes a complete new version into its own folder
-``v=<version>`` and then appends the version number to a small commit log
-(``_commits``). Readers take the newest committed version, so a write that died
-half-way is never seen. A version is always built from the newest committed
-version before it, so re-running a version (a replayed micro-batch) rewrites it
-from the same inputs and gives the same table. A job never overwrites the folder
-it reads. Everything goes through the DataFrame reader and writer, so the same
-code runs on any file system Spark can write to.
+A :class:`Store` is a folder of tables that change together. :meth:`Store.publish` writes
+each new table to a folder of its own and then records, in one small file, which folder
+every table is in now. Readers follow the newest record, so they see all changes at once or
+none, and a write that died half-way is never seen. The record also keeps each table's
+columns, so an empty table reads back as one.
+
+The folders of a table are used in turn, ``turns`` of them: a table that is being read
+stays whole until it was published that many times again. One writer at a time is expected.
+
+Streams record the number of their last micro-batch with the tables (``marks``), which makes
+applying a micro-batch twice harmless: the second time, :meth:`Store.done` says so.
+
+A table that only grows or is upserted is kept in parts (:meth:`Store.add`), so a write costs
+the size of the new rows. Every ``most`` parts they are merged into one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tarmac.operators.aggregate import latest_by_key
+RECORD = "version long, state string"
 
-_LOG_SCHEMA = "version long, part string"
 
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Truncate the table at ``path``, load ``df`` into it and return the stored table."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Truncate the table at ``path`` and load ``df`` into it."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: a lineage cut that survives the loss
+    of executors, since the rows live in the shared folder rather than in their memory."""
+    return replace_table(df, path)
+
+
+class Store:
+    """Tables below ``root`` that are published together."""
+
+    def __init__(self, spark: SparkSession, root: str, turns: int = 4):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.turns = turns
+
+    def state(self) -> dict:
+        """The newest record: version, marks, and per table its turn, columns and version."""
+        records = self.spark.read.schema(RECORD).option("recursiveFileLookup", True).option("ignoreMissingFiles", True)
+        try:
+            newest = records.parquet(f"{self.root}/records").orderBy(F.desc("version")).first()
+        except AnalysisException:  # nothing was published yet
+            newest = None
+        return json.loads(newest.state) if newest else {"version": 0, "marks": {}, "tables": {}}
+
+    def _path(self, name: str, turn: int) -> str:
+        return f"{self.root}/tables/{name}/{turn}"
+
+    def _read(self, name: str, table: dict) -> DataFrame:
+        schema = T.StructType.fromJson(table["schema"])
+        return self.spark.read.schema(schema).parquet(self._path(name, table["turn"])).select(*schema.names)
+
+    def read(self, name: str) -> DataFrame | None:
+        """The table as last published, or None if it never was."""
+        table = self.state()["tables"].get(name)
+        return self._read(name, table) if table else None
+
+    def done(self, job: str) -> int:
+        """The last micro-batch of ``job`` whose tables were published, or -1."""
+        return self.state()["marks"].get(job, -1)
+
+    def publish(self, tables: dict[str, DataFrame | None], marks: dict[str, int | None] | None = None,
+                partition_by: dict[str, Sequence[str]] | None = None) -> None:
+        """Replace the given tables, all at once; None drops a table or a mark."""
+        self._publish(self.state(), tables, marks, partition_by)
+
+    def _publish(self, state: dict, tables: dict, marks: dict | None, partition_by: dict | None = None) -> None:
+        version = state["version"] + 1
+        for name, df in tables.items():
+            old = state["tables"].pop(name, None)
+            if df is None:
+                continue
+            turn = ((old["turn"] if old else version) + 1) % self.turns
+            (df.write.mode("overwrite").partitionBy(*(partition_by or {}).get(name, ()))
+             .parquet(self._path(name, turn)))
+            state["tables"][name] = {"turn": turn, "schema": df.schema.jsonValue(), "version": version}
+        kept = state["marks"] | (marks or {})
+        state |= {"version": version, "marks": {job: at for job, at in kept.items() if at is not None}}
+        (self.spark.range(1, numPartitions=1).select(F.lit(version).cast("long").alias("version"),
+                                                     F.lit(json.dumps(state)).alias("state"))
+         .write.mode("overwrite").parquet(f"{self.root}/records/{version % self.turns}"))
+
+    # --- Tables in parts ---------------------------------------------------------
+
+    def _parts(self, state: dict, name: str) -> dict[str, DataFrame]:
+        return {part: self._read(part, table).withColumn("load", F.lit(table["version"]).cast("long"))
+                for part, table in state["tables"].items() if part.startswith(f"{name}/")}
+
+    def add(self, name: str, rows: DataFrame, current: Callable[[DataFrame], DataFrame], most: int = 20,
+            marks: dict[str, int | None] | None = None, also: dict[str, DataFrame] | None = None) -> None:
+        """Add ``rows`` as a part of ``name``, and publish the tables ``also`` with it.
+
+        ``current`` picks the rows that count among those of all parts; their column ``load``
+        is greater for parts added later.
+        """
+        state = self.state()
+        parts = self._parts(state, name)
+        tables = {f"{name}/{len(parts)}": rows}
+        if len(parts) >= most:
+            newest = rows.withColumn("load", F.lit(state["version"] + 1).cast("long"))
+            merged = current(reduce(DataFrame.unionByName, parts.values(), newest)).select(*rows.columns)
+            tables = dict.fromkeys(parts) | {f"{name}/0": merged}
+        self._publish(state, tables | (also or {}), marks)
+
+    def current(self, name: str, current: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """The rows of all parts of ``name`` that count, or None if there is no part."""
+        parts = list(self._parts(self.state(), name).values())
+        if len(parts) < 2:  # a single part holds what counts
+            return parts[0].drop("load") if parts else None
+        return current(reduce(DataFrame.unionByName, parts))
 
 
 def upsert_rows(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,202 +136,3 @@ def upsert_rows(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> D
         return new
     kept = old.join(new.select(*keys), on=list(keys), how="left_anti")
     return kept.unionByName(new.select(*old.columns))
-
-
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back: a lineage cut that survives the loss
-    of executors, since the rows live in the shared folder rather than in their memory."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-class CommitLog:
-    """Versions (and, for partitioned tables, partition values) that finished writing."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.path = f"{root.rstrip('/')}/_commits"
-        # Appending no rows creates the log if it is missing, so reads never hit a
-        # missing path; an existing log is left as it is.
-        spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").parquet(self.path)
-
-    def add(self, version: int, parts: Sequence[str] = ("",)) -> None:
-        names = F.explode(F.array(*[F.lit(p) for p in parts]))
-        (self.spark.range(version, version + 1, numPartitions=1)
-         .select(F.col("id").alias("version"), names.alias("part"))
-         .write.mode("append").parquet(self.path))
-
-    def rows(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
-        except AnalysisException:
-            return None
-
-    def versions(self, before: int | None = None) -> list[int]:
-        rows = self.rows()
-        if rows is None:
-            return []
-        if before is not None:
-            rows = rows.where(F.col("version") < before)
-        return sorted(r[0] for r in rows.select("version").distinct().collect())
-
-    def newest_per_part(self, before: int | None = None) -> dict[str, int]:
-        rows = self.rows()
-        if rows is None:
-            return {}
-        if before is not None:
-            rows = rows.where(F.col("version") < before)
-        return {r[0]: r[1] for r in rows.groupBy("part").agg(F.max("version")).collect()}
-
-
-class VersionedTable:
-    """A keyed table stored as committed versions below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = CommitLog(spark, self.root)
-
-    def _dir(self, version: int) -> str:
-        return f"{self.root}/v={version}"
-
-    def versions(self) -> list[int]:
-        return self.log.versions()
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        vs = self.log.versions(before)
-        return vs[-1] if vs else None
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        return None if v is None else self.spark.read.parquet(self._dir(v))
-
-    def replace(self, df: DataFrame, version: int) -> None:
-        """Version ``version`` holds exactly ``df``."""
-        df.write.mode("overwrite").parquet(self._dir(version))
-        self.log.add(version)
-
-    def upsert(self, new: DataFrame, keys: Sequence[str], version: int) -> None:
-        """Version ``version`` = newest earlier version upserted with ``new`` by ``keys``."""
-        prev = self.latest_version(before=version)
-        old = None if prev is None else self.spark.read.parquet(self._dir(prev))
-        self.replace(upsert_rows(old, new, keys), version)
-
-    def replace_groups(self, new: DataFrame, group: Sequence[str], version: int) -> None:
-        """Version ``version`` = earlier version with every group present in ``new`` replaced."""
-        prev = self.latest_version(before=version)
-        if prev is None:
-            self.replace(new, version)
-            return
-        old = self.spark.read.parquet(self._dir(prev))
-        kept = old.join(new.select(*group).distinct(), on=list(group), how="left_anti")
-        self.replace(kept.unionByName(new.select(*old.columns)), version)
-
-
-class KeyedLog:
-    """An upserted table kept as an append-only log of per-batch rows.
-
-    Each batch writes its rows into its own partition ``batch=<id>`` (a replayed
-    batch overwrites only its own partition), so a write costs the size of the
-    batch, not of the table. The current table is resolved on read: per key, the
-    row with the greatest ``order`` wins, which makes the result independent of
-    the order in which batches arrive. :meth:`compact` writes the resolved rows up
-    to a batch as a base (``_base/v=<batch>``); readers then take the newest base
-    and only the batches after it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = CommitLog(spark, self.root)
-        self.bases = CommitLog(spark, f"{self.root}/_base")
-
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.root))
-        self.log.add(batch_id)
-
-    def exists(self) -> bool:
-        return bool(self.log.versions())
-
-    def _rows(self, upto: int | None = None) -> DataFrame:
-        bases = self.bases.versions(None if upto is None else upto + 1)
-        base = bases[-1] if bases else None
-        batches = [b for b in self.log.versions(None if upto is None else upto + 1)
-                   if base is None or b > base]
-        rows = None
-        if batches:
-            rows = self.spark.read.parquet(self.root).where(F.col("batch").isin(batches)).drop("batch")
-        if base is not None:
-            kept = self.spark.read.parquet(f"{self.root}/_base/v={base}")
-            rows = kept if rows is None else kept.unionByName(rows)
-        return rows
-
-    def read_latest(self, keys: Sequence[str], order: Sequence[str],
-                    values: Sequence[str]) -> DataFrame:
-        return latest_by_key(self._rows(), list(keys), order=order,
-                             values=list(order) + list(values)).select(*keys, *values)
-
-    def compact(self, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
-                upto: int) -> None:
-        """Write the resolved rows of batches up to ``upto`` as the newest base."""
-        resolved = latest_by_key(self._rows(upto), list(keys), order=order,
-                                 values=list(order) + list(values))
-        resolved.write.mode("overwrite").parquet(f"{self.root}/_base/v={upto}")
-        self.bases.add(upto)
-
-
-class PartitionedVersionedTable:
-    """A keyed table whose partitions are versioned independently.
-
-    Layout: ``root/v=<version>/<part>=<value>/``. A version holds only the
-    partitions it changed; the current table takes, for every partition value, the
-    newest committed version that holds it. An upsert therefore rewrites only the
-    partitions its rows fall in (for the trips table: the flight months of a load),
-    not the whole table, and re-running it rewrites the same version.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, part: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.part = part
-        self.log = CommitLog(spark, self.root)
-
-    def _path(self, version: int, value: str) -> str:
-        return f"{self.root}/v={version}/{self.part}={value}"
-
-    def latest_version(self) -> int | None:
-        vs = self.log.versions()
-        return vs[-1] if vs else None
-
-    def _read(self, current: dict[str, int], schema) -> DataFrame:
-        if not current:
-            return self.spark.createDataFrame([], schema)
-        frames = []
-        for version in sorted(set(current.values())):
-            paths = [self._path(version, value) for value, v in current.items() if v == version]
-            # basePath keeps the partition column; each path is one partition of one version.
-            frames.append(self.spark.read.option("basePath", f"{self.root}/v={version}").parquet(*paths))
-        out = frames[0]
-        for df in frames[1:]:
-            out = out.unionByName(df)
-        return out
-
-    def read(self, schema=None) -> DataFrame:
-        return self._read(self.log.newest_per_part(), schema)
-
-    def upsert(self, new: DataFrame, keys: Sequence[str], version: int) -> None:
-        """New version with the partitions touched by ``new`` upserted by ``keys``."""
-        new = new.persist()
-        touched = sorted(r[0] for r in new.select(self.part).distinct().collect())
-        current = self.log.newest_per_part(before=version)
-        old_parts = {value: v for value, v in current.items() if value in touched}
-        merged = new
-        if old_parts:
-            old = self._read(old_parts, new.schema).select(*new.columns)
-            merged = upsert_rows(old, new, keys)
-        (merged.write.mode("overwrite").partitionBy(self.part)
-         .parquet(f"{self.root}/v={version}"))
-        self.log.add(version, touched)
-        new.unpersist()

@@ -3,19 +3,21 @@ is drained (``availableNow``) and returns the table it keeps current.
 
 Running a job again with the same ``root`` resumes from its checkpoint: messages
 already processed are not read again and the published tables continue from
-their last committed version. In production the same writers run with a
-processing-time trigger instead.
+their last published state. With a processing-time trigger the same job keeps running, and
+ends when no message has come for ``Topic.idle`` seconds.
 
-Folders below ``root``: ``checkpoint`` (offsets, commits, aggregation state) and
-one folder per published table.
+Below ``root`` lie ``checkpoint`` (offsets, commits, aggregation state) and the published
+tables, a :class:`~tarmac.sources.store.Store`.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tarmac.functions.record import FLIGHT_COLUMNS, reject_reasons
 from tarmac.operators import approx, lookup, trips
@@ -23,13 +25,14 @@ from tarmac.operators.aggregate import keep_rows
 from tarmac.operators.rank import first_n_by_key, highest_n, lowest_n
 from tarmac.plans.reports import airport_endpoints
 from tarmac.session import run_folder
-from tarmac.sources.store import KeyedLog, VersionedTable, materialize
-from tarmac.sources.tables import read_table
+from tarmac.sources.store import Store, materialize
+from tarmac.sources.tables import MESSAGE_SCHEMA, read_table
 from tarmac.streaming import running
-from tarmac.streaming.source import distinct_messages, flight_stream, landed_topic, raw_messages
+from tarmac.streaming.source import distinct_messages, flight_stream, land_in_order, landed_topic, raw_messages
 
-# Write order of a streamed flight: later broker time wins, then partition and offset.
-MESSAGE_ORDER = ("broker_time", "kafka_partition", "kafka_offset")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROGRESS = "batch_id long, rows long, finished string"
 
 
 @dataclass
@@ -42,37 +45,86 @@ class Topic:
     # by that broker-time window (see tarmac.streaming.source).
     delay: str | None = None
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
-    # "rocksdb" keeps aggregation and deduplication state in RocksDB on executor disks
-    # instead of executor memory; it must be chosen before a checkpoint is first created.
-    state_store: str | None = None
+    # With a processing-time trigger: seconds without a message after which the job ends.
+    idle: float | None = None
+
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """Each message once. Kafka delivers an offset once; landed files may repeat it."""
+        raw = raw_messages(spark, self.source, self.fmt, self.options)
+        return raw if self.fmt == "kafka" else distinct_messages(raw, self.delay)
 
     def flights(self, spark: SparkSession) -> DataFrame:
-        return flight_stream(spark, self.source, self.fmt, self.options, self.delay)
+        return flight_stream(self.messages(spark))
 
-    def messages(self, spark: SparkSession) -> DataFrame:
-        return distinct_messages(raw_messages(spark, self.source, self.fmt, self.options), self.delay)
 
+class Progress(StreamingQueryListener):
+    """Notes the micro-batches of a query, and when it last had rows."""
+
+    def __init__(self) -> None:
+        self.batches: list[tuple[str, int, int, str]] = []
+        self.busy = time.monotonic()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        done = event.progress
+        if done.numInputRows:
+            self.busy = time.monotonic()
+            self.batches.append((str(done.runId), done.batchId, done.numInputRows, done.timestamp))
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    def onQueryIdle(self, event) -> None:
+        pass
 
+    def onQueryTerminated(self, event) -> None:
+        pass
 
-def _run(writer, root: str, topic: Topic) -> None:
-    if topic.state_store == "rocksdb":
-        SparkSession.getActiveSession().conf.set(
-            "spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    query = (writer.option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(**topic.trigger).start())
-    query.awaitTermination()
+
+def stop_when_idle(start, seconds: float, store: Store) -> None:
+    """Run the query that ``start`` returns until no message came for ``seconds``.
+
+    Its micro-batches are added to the table ``progress``.
+    """
+    spark, progress = store.spark, Progress()
+    spark.streams.addListener(progress)
+    try:
+        query: StreamingQuery = start()
+        while not query.awaitTermination(1):
+            if time.monotonic() - progress.busy > seconds and not query.status["isTriggerActive"]:
+                query.stop()
+    finally:
+        spark.streams.removeListener(progress)
+    rows = [batch[1:] for batch in progress.batches if batch[0] == str(query.runId)]
+    if rows:
+        store.add("progress", spark.createDataFrame(rows, PROGRESS), lambda parts: parts)
+
+
+def run_query(writer, root: str, topic: Topic) -> None:
+    """Run a stream until it has caught up, with its state on the executors' disks."""
+    spark = SparkSession.getActiveSession()
+
+    def start() -> StreamingQuery:
+        before = spark.conf.get(STATE_STORE, None)
+        spark.conf.set(STATE_STORE, ROCKSDB)
+        try:
+            return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**topic.trigger).start()
+        finally:
+            spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+
+    if topic.idle is None:
+        start().awaitTermination()
+    else:
+        stop_when_idle(start, topic.idle, Store(spark, root))
 
 
 def _run_batches(stream: DataFrame, mode: str, publish, root: str, topic: Topic) -> None:
-    _run(stream.writeStream.outputMode(mode).foreachBatch(publish), root, topic)
+    run_query(stream.writeStream.outputMode(mode).foreachBatch(publish), root, topic)
 
 
-def _current(table: VersionedTable, like: DataFrame) -> DataFrame:
+def _current(store: Store, name: str, like: DataFrame) -> DataFrame:
     """The published table, or no rows with the columns of ``like`` if nothing was published."""
-    now = table.read()
-    return table.spark.createDataFrame([], like.schema) if now is None else now
+    now = store.read(name)
+    return store.spark.createDataFrame([], like.schema) if now is None else now
 
 
 # --- Loading -------------------------------------------------------------------
@@ -82,7 +134,7 @@ def load_flights(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
     out = f"{root}/flights"
     cols = ["kafka_partition", "kafka_offset", "broker_time", *FLIGHT_COLUMNS]
     stream = topic.flights(spark).select(*cols)
-    _run(stream.writeStream.format("parquet").outputMode("append").partitionBy("year")
+    run_query(stream.writeStream.format("parquet").outputMode("append").partitionBy("year")
          .option("path", out), root, topic)
     return spark.read.schema(stream.schema).parquet(out).select(*cols)
 
@@ -93,13 +145,13 @@ def quarantine_lines(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
     msgs = topic.messages(spark)
     stream = keep_rows(reject_reasons(msgs, "line", keep=["kafka_partition", "kafka_offset"]),
                        F.col("reason").isNotNull())
-    _run(stream.writeStream.format("parquet").outputMode("append").option("path", out), root, topic)
+    run_query(stream.writeStream.format("parquet").outputMode("append").option("path", out), root, topic)
     return spark.read.schema(stream.schema).parquet(out).select("kafka_partition", "kafka_offset", "reason", "line")
 
 
 def lateness_report(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
     """Per flight year and month: messages, those over a day late, and the worst lag."""
-    table = VersionedTable(spark, f"{root}/lateness")
+    store = Store(spark, root)
     flights = keep_rows(topic.flights(spark), F.col("flight_date").isNotNull())
     lag = F.datediff(F.to_date("broker_time"), F.col("flight_date"))
     agg = (flights.withColumn("lag_days", lag)
@@ -107,20 +159,20 @@ def lateness_report(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("messages"),
                 F.count(F.when(F.col("lag_days") > 1, 1)).alias("lag_over_1"),
                 F.max("lag_days").alias("max_lag_days")))
-    _run_batches(agg, "complete", running.publish_all(table), root, topic)
-    return _current(table, agg).select("year", "month", "messages", "lag_over_1", "max_lag_days")
+    _run_batches(agg, "complete", running.publish_all(store, "lateness"), root, topic)
+    return _current(store, "lateness", agg).select("year", "month", "messages", "lag_over_1", "max_lag_days")
 
 
 # --- Running counts and means ----------------------------------------------------
 
 def airport_counts(spark: SparkSession, topic: Topic, root: str, mode: str = "complete") -> DataFrame:
     """Every airport's running departures plus arrivals, published after each batch."""
-    table = VersionedTable(spark, f"{root}/airport_popularity")
+    store = Store(spark, root)
     agg = running.running_airport_counts(topic.flights(spark))
-    publish = (running.publish_all(table) if mode == "complete"
-               else running.publish_changed(table, ["airport"]))
+    publish = (running.publish_all(store, "airports") if mode == "complete"
+               else running.publish_changed(store, "airports", ["airport"]))
     _run_batches(agg, mode, publish, root, topic)
-    return _current(table, agg).select("airport", "flights")
+    return _current(store, "airports", agg).select("airport", "flights")
 
 
 def top_airports(spark: SparkSession, topic: Topic, root: str, n: int = 10) -> DataFrame:
@@ -130,15 +182,15 @@ def top_airports(spark: SparkSession, topic: Topic, root: str, n: int = 10) -> D
 
 def carrier_means(spark: SparkSession, topic: Topic, root: str, mode: str = "complete") -> DataFrame:
     """Every carrier's running mean arrival delay and measured flights."""
-    table = VersionedTable(spark, f"{root}/carrier_performance")
+    store = Store(spark, root)
     agg = running.running_mean(topic.flights(spark), ["carrier"], "arr_delay")
 
     def shape(df):
         return running.with_mean(df, ["carrier"])
-    publish = (running.publish_all(table, shape) if mode == "complete"
-               else running.publish_changed(table, ["carrier"], shape))
+    publish = (running.publish_all(store, "carriers", shape) if mode == "complete"
+               else running.publish_changed(store, "carriers", ["carrier"], shape))
     _run_batches(agg, mode, publish, root, topic)
-    return _current(table, shape(agg)).select("carrier", "measured", "mean_delay")
+    return _current(store, "carriers", shape(agg)).select("carrier", "measured", "mean_delay")
 
 
 def best_carriers(spark: SparkSession, topic: Topic, root: str, n: int = 10) -> DataFrame:
@@ -147,30 +199,31 @@ def best_carriers(spark: SparkSession, topic: Topic, root: str, n: int = 10) ->
 
 
 def weekday_delay(spark: SparkSession, topic: Topic, root: str, n: int = 10) -> DataFrame:
-    table = VersionedTable(spark, f"{root}/weekday_performance")
+    store = Store(spark, root)
     agg = running.running_mean(topic.flights(spark), ["day_of_week"], "arr_delay")
-    _run_batches(agg, "complete",
-                 running.publish_all(table, lambda df: running.with_mean(df, ["day_of_week"])),
-                 root, topic)
-    return first_n_by_key(_current(table, running.with_mean(agg, ["day_of_week"])), "day_of_week", n).select("day_of_week", "mean_delay")
+
+    def shape(df):
+        return running.with_mean(df, ["day_of_week"])
+    _run_batches(agg, "complete", running.publish_all(store, "weekdays", shape), root, topic)
+    return first_n_by_key(_current(store, "weekdays", shape(agg)), "day_of_week", n).select("day_of_week", "mean_delay")
 
 
 def route_delay(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
     """Every directed route's running mean arrival delay; changed routes upserted."""
-    table = VersionedTable(spark, f"{root}/arrival_delay_by_route")
+    store = Store(spark, root)
     keys = ["origin", "dest"]
     agg = running.running_mean(topic.flights(spark), keys, "arr_delay")
     _run_batches(agg, "update",
-                 running.publish_changed(table, keys, lambda df: running.with_mean(df, keys)),
+                 running.publish_changed(store, "routes", keys, lambda df: running.with_mean(df, keys)),
                  root, topic)
-    return _current(table, running.with_mean(agg, keys)).select("origin", "dest", "mean_delay")
+    return _current(store, "routes", running.with_mean(agg, keys)).select("origin", "dest", "mean_delay")
 
 
 def busiest_routes(spark: SparkSession, topic: Topic, root: str, n: int = 10) -> DataFrame:
-    table = VersionedTable(spark, f"{root}/route_counts")
+    store = Store(spark, root)
     agg = running.running_count(topic.flights(spark), ["origin", "dest"])
-    _run_batches(agg, "complete", running.publish_all(table), root, topic)
-    return highest_n(_current(table, agg), ["origin", "dest"], "flights", n).select(
+    _run_batches(agg, "complete", running.publish_all(store, "routes"), root, topic)
+    return highest_n(_current(store, "routes", agg), ["origin", "dest"], "flights", n).select(
         "origin", "dest", "flights", "rank")
 
 
@@ -178,15 +231,15 @@ def busiest_routes(spark: SparkSession, topic: Topic, root: str, n: int = 10) ->
 
 def ranked_lists(spark: SparkSession, topic: Topic, root: str, group: list[str], member: str,
                  measure: str, n: int = 10, snapshots: bool = False) -> DataFrame:
-    """Per-group lowest-n lists of running means, re-ranked for changed groups each batch."""
-    means = VersionedTable(spark, f"{root}/means")
-    ranked = VersionedTable(spark, f"{root}/ranked")
+    """Per-group lowest-n lists of running means; each batch re-ranks the groups it changed."""
+    store = Store(spark, root)
     agg = running.running_mean(topic.flights(spark), group + [member], measure)
-    publish = running.publish_ranked(means, ranked, group, member, n,
-                                     snapshots=f"{root}/snapshots" if snapshots else None)
+    publish = running.publish_ranked(store, "ranked", group, member, n, f"{root}/snapshots" if snapshots else None)
     _run_batches(agg, "update", publish, root, topic)
-    like = running.with_mean(agg, group + [member]).withColumn("rank", F.lit(1))
-    return _current(ranked, like).select(*group, "rank", member, "mean_delay")
+    ranked = store.current("ranked", running.newest_groups(group))
+    if ranked is None:
+        ranked = spark.createDataFrame([], running.with_mean(agg, group + [member]).withColumn("rank", F.lit(1)).schema)
+    return ranked.filter(F.col("rank") <= n).select(*group, "rank", member, "mean_delay")
 
 
 def best_carriers_by_origin(spark, topic, root, n: int = 10) -> DataFrame:
@@ -212,30 +265,22 @@ def published_snapshots(spark: SparkSession, topic: Topic, root: str, n: int = 1
 
 # --- Trips -------------------------------------------------------------------------
 
-def trips_table(spark: SparkSession, topic: Topic, root: str, year: int = 2008,
-                compact_every: int = 100) -> DataFrame:
+def trips_table(spark: SparkSession, topic: Topic, root: str, year: int = 2008, most: int = 20) -> DataFrame:
     """Upsert each non-empty batch into the trips table by slot (departure delay).
 
     A slot keeps the message with the greatest (broker_time, partition, offset),
-    then the greater delay, whatever batch it arrived in. Every ``compact_every``
-    batches the log is compacted so reads stay bounded.
+    then the greater delay, whatever batch it arrived in. A batch writes only its own
+    slots; every ``most`` batches they are merged, so reads stay bounded.
     """
-    log = KeyedLog(spark, f"{root}/trips")
+    store = Store(spark, root)
     rows = trips.trip_rows(topic.flights(spark), year, "departure")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        if not batch.isEmpty():
-            log.append(trips.trips_table(batch, MESSAGE_ORDER, keep_order=True), batch_id)
-        batch.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0 and log.exists():
-            log.compact(trips.SLOT, MESSAGE_ORDER, ["delay"], batch_id)
+        slots = trips.trips_table(batch, trips.MESSAGE_ORDER, keep_order=True)
+        store.add("trips", slots, trips.newest_slots, most, {"trips": batch_id})
 
-    _run_batches(rows, "append", upsert, root, topic)
-    if not log.exists():
-        return spark.createDataFrame([], "origin string, dest string, flight_date date, "
-                                         "dep_time int, delay int")
-    return log.read_latest(trips.SLOT, MESSAGE_ORDER, ["delay"]).select(*trips.SLOT, "delay")
+    _run_batches(rows, "append", running.once(store, "trips", upsert), root, topic)
+    return trips.stored_trips(store)
 
 
 # --- Heavy hitters ---------------------------------------------------------------
@@ -244,7 +289,7 @@ def heavy_airports(spark: SparkSession, topic: Topic, root: str, share: float =
                    counters: int = 400) -> DataFrame:
     """Airports carrying at least ``share`` of departures plus arrivals, from a bounded
     summary of ``counters`` approximate counts kept across micro-batches."""
-    summary = approx.MisraGries(spark, f"{root}/summary", counters)
+    summary = approx.MisraGries(spark, root, counters)
     ends = airport_endpoints(topic.flights(spark))
     _run_batches(ends, "append", summary.absorb_batch("airport"), root, topic)
     return summary.heavy(share)
@@ -310,7 +355,14 @@ def stream_best_carriers_by_route(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_published_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published_snapshots(spark, _topic(data_dir), run_folder(spark, "stream-snapshots"))
+    """The lists after each quarter of broker time, which is landed and streamed as one micro-batch."""
+    root = run_folder(spark, "stream-snapshots")
+    messages = read_table(spark, data_dir, "flight_messages").select(*MESSAGE_SCHEMA.names)
+    quarter = (4 * F.year("broker_time") + F.quarter("broker_time")).cast("long")
+    topic = Topic(f"{root}/topic")
+    land_in_order(messages.withColumn("quarter", quarter), "quarter", topic.source,
+                  lambda: published_snapshots(spark, topic, root))
+    return published_snapshots(spark, topic, root)
 
 
 def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:

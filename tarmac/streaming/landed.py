@@ -1,144 +1,77 @@
-"""Streams over a topic that is landed in numbered batches.
-
-The rows of ``landed`` carry ``landing_batch`` beside the message columns. The stream's
-source is a folder ``arrivals`` with one small file per landed batch, written in ascending
-order; each micro-batch takes one file and reads the rows of that batch. The checkpoint
-remembers which batches are done, so a job started again with the same folder goes on
-with the batches landed since.
-
-A message delivered again, however late, is recognised by its id. The ids seen are kept
-as bitmaps, one bit per message, in one folder per micro-batch. A micro-batch reads only
-what earlier ones wrote and overwrites what it wrote itself, so applying it twice changes
-nothing.
+"""All eight results kept current from the message topic, and a report on repeated messages.
+
+Both run from any topic. The registered jobs land the rows of ``landed_messages`` in a
+folder, batch by batch in ascending order, and let the stream catch up after each, so a
+landed batch is one micro-batch and each is read once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.operators import trips
-from tarmac.plans.results import TRIPS_SCHEMA, add_totals, delay_totals, result_rows, results_of
+from tarmac.operators.aggregate import keep_rows
+from tarmac.plans.results import add_totals, delay_totals, result_rows, results_of, store_results, stored_results
 from tarmac.session import run_folder
-from tarmac.sources.store import CommitLog, KeyedLog, VersionedTable
-from tarmac.sources.tables import parse_flights, read_table
-from tarmac.streaming.jobs import MESSAGE_ORDER
-from tarmac.streaming.source import MESSAGE_ID
+from tarmac.sources.store import Store, materialize
+from tarmac.sources.tables import MESSAGE_SCHEMA, flights_from_text, read_table
+from tarmac.streaming import running
+from tarmac.streaming.jobs import Topic, run_query
+from tarmac.streaming.source import EARLIER_BATCH, MESSAGE_ID, land_in_order, mark_copies, raw_messages
 
+RUN = "stream run"
 
-def _announce(landed: DataFrame, arrivals: str) -> bool:
-    """Write a file for each landed batch that has none yet; whether there is any file now."""
-    spark = landed.sparkSession
-    batches = landed.select("landing_batch").distinct()
-    try:
-        known = spark.read.schema("landing_batch long").parquet(arrivals)
-        batches = batches.join(known, "landing_batch", "left_anti")
-    except AnalysisException:
-        known = None  # nothing was announced yet
-    numbers = [r.landing_batch for r in batches.orderBy("landing_batch").collect()]
-    for number in numbers:
-        (spark.range(number, number + 1, numPartitions=1).withColumnRenamed("id", "landing_batch")
-         .write.mode("append").parquet(arrivals))
-    return known is not None or bool(numbers)
-
-
-def each_landed_batch(landed: DataFrame, root: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Call ``apply(rows, micro-batch number)`` for every landed batch not done yet, in order."""
-    if not _announce(landed, f"{root}/arrivals"):
-        return
-
-    def micro_batch(arrived: DataFrame, batch_id: int) -> None:
-        apply(landed.filter(F.col("landing_batch") == arrived.first().landing_batch), batch_id)
-
-    (landed.sparkSession.readStream.schema("landing_batch long").option("maxFilesPerTrigger", 1)
-     .parquet(f"{root}/arrivals").writeStream.foreachBatch(micro_batch)
-     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-
-
-class SeenMessages:
-    """The ids of all messages of earlier micro-batches: a bitmap per block of 32768 offsets."""
-
-    SCHEMA = "kafka_partition int, block long, bits binary, batch int"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def mark(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """``messages`` with ``seen``: whether an earlier micro-batch had the message."""
-        if batch_id == 0:
-            return messages.withColumn("seen", F.lit(False))
-        earlier = (self.spark.read.schema(self.SCHEMA).parquet(self.path).filter(F.col("batch") < batch_id)
-                   .groupBy("kafka_partition", "block").agg(F.bitmap_or_agg("bits").alias("bits")))
-        place = F.bitmap_bit_position("kafka_offset")
-        byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-        bit = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
-        return (messages.withColumn("block", F.bitmap_bucket_number("kafka_offset"))
-                .join(earlier, ["kafka_partition", "block"], "left")
-                .withColumn("seen", F.coalesce(bit, F.lit(False))).drop("block", "bits"))
-
-    def add(self, messages: DataFrame, batch_id: int) -> None:
-        (messages.groupBy("kafka_partition", F.bitmap_bucket_number("kafka_offset").alias("block"))
-         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("kafka_offset")).alias("bits"))
-         .write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}"))
-
-
-# --- All results together -----------------------------------------------------------
-
-def _run_root(spark: SparkSession, store: str, fresh: bool) -> str:
-    """The folder of the newest run below ``store``, or of a new, empty one."""
-    runs = CommitLog(spark, store)
-    newest = max(runs.versions(), default=0)
-    if fresh or not newest:
-        newest += 1
-        runs.add(newest)
-    return f"{store}/run={newest}"
-
-
-def all_results(landed: DataFrame, store: str, fresh: bool = False, year: int = 2008, n: int = 10) -> DataFrame:
+
+def stream_root(store: Store, fresh: bool = False) -> str:
+    """The folder of the stream's checkpoint; a fresh start empties the store and takes a new one."""
+    run = store.done(RUN)
+    if fresh or run < 0:
+        run += 1
+        store.publish(dict.fromkeys(store.state()["tables"]), {RUN: run, "results": None})
+    return f"{store.root}/stream-{run}"
+
+
+def keep_results(spark: SparkSession, topic: Topic, store: Store, root: str, year: int = 2008, n: int = 10,
+                 flights_from: str | None = None) -> None:
+    """Bring all eight results up to date from the topic, micro-batch by micro-batch.
+
+    Each adds the totals of its flights to the stored ones and publishes the results made from
+    them together with its departure slots. ``flights_from`` is the first flight date that counts.
+    """
+    def apply(flights: DataFrame, batch_id: int) -> None:
+        before = store.read("totals")
+        totals = delay_totals(flights)
+        totals = (totals if before is None else add_totals(before, totals)).persist()
+        slots = trips.trips_table(trips.trip_rows(flights, year, "departure"), trips.MESSAGE_ORDER, keep_order=True)
+        store.add("trips", slots, trips.newest_slots, marks={"results": batch_id},
+                  also={"totals": totals, "results": results_of(totals, n)})
+        totals.unpersist()
+
+    flights = topic.flights(spark)
+    if flights_from is not None:
+        flights = keep_rows(flights, F.col("flight_date") >= F.lit(flights_from).cast("date"))
+    run_query(flights.writeStream.foreachBatch(running.once(store, "results", apply)), root, topic)
+
+
+def all_results(landed: DataFrame, folder: str, fresh: bool = False, year: int = 2008, n: int = 10) -> DataFrame:
     """Keep all eight results current, landed batch by landed batch, and return their rows.
 
-    Each micro-batch adds the totals of its new messages to those so far and publishes the
-    results made from them as one version; its departure slots go to the trips log.
     ``fresh`` starts with empty results; otherwise the newest run goes on.
     """
     spark = landed.sparkSession
-    root = _run_root(spark, store, fresh)
-    seen = SeenMessages(spark, f"{root}/seen")
-    results = VersionedTable(spark, f"{root}/results")
-    log = KeyedLog(spark, f"{root}/trips")
-
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        new = seen.mark(rows.dropDuplicates(list(MESSAGE_ID)), batch_id).filter("NOT seen")
-        flights = parse_flights(new, keep=MESSAGE_ORDER).persist()
-        seen.add(flights, batch_id)
-        totals = delay_totals(flights)
-        if batch_id:
-            totals = add_totals(spark.read.parquet(f"{root}/totals/v={batch_id - 1}"), totals)
-        totals.write.mode("overwrite").parquet(f"{root}/totals/v={batch_id}")
-        slots = trips.trips_table(trips.trip_rows(flights, year, "departure"), MESSAGE_ORDER, keep_order=True).persist()
-        if not slots.isEmpty():
-            log.append(slots, batch_id)
-        results.replace(results_of(spark.read.parquet(f"{root}/totals/v={batch_id}"), n), batch_id)
-        slots.unpersist()
-        flights.unpersist()
-
-    each_landed_batch(landed, root, apply)
-    current = results.read()
-    if current is None:
-        current = results_of(delay_totals(parse_flights(landed.limit(0))), n)
-    slots = (log.read_latest(trips.SLOT, MESSAGE_ORDER, ["delay"]) if log.exists()
-             else spark.createDataFrame([], TRIPS_SCHEMA))
-    return result_rows(current, slots)
+    store = Store(spark, folder)
+    root = stream_root(store, fresh)
+    topic = Topic(f"{root}/topic")
+    land_in_order(landed.select("landing_batch", *MESSAGE_SCHEMA.names), "landing_batch", topic.source,
+                  lambda: keep_results(spark, topic, store, root, year, n))
+    return result_rows(*stored_results(store))
 
 
 # --- Redelivered messages -------------------------------------------------------------
 
-REPORT_SCHEMA = ("landing_batch long, delivered long, dropped long, oldest_copy timestamp_ntz, "
-                 "newest timestamp_ntz, batch int")
+REPORT = ("landing_batch long, delivered long, dropped long, oldest_copy timestamp_ntz, newest timestamp_ntz")
 
 
 def duplicate_report(landed: DataFrame, root: str) -> DataFrame:
@@ -148,24 +81,27 @@ def duplicate_report(landed: DataFrame, root: str) -> DataFrame:
     newest message of all earlier batches, in whole seconds.
     """
     spark = landed.sparkSession
-    seen = SeenMessages(spark, f"{root}/seen")
-
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        ids = rows.groupBy("landing_batch", *MESSAGE_ID).agg(
-            F.count(F.lit(1)).alias("n"), F.min("broker_time").alias("oldest"), F.max("broker_time").alias("newest"))
-        ids = seen.mark(ids, batch_id).persist()
-        seen.add(ids, batch_id)
-        (ids.groupBy("landing_batch")
-         .agg(F.sum("n").alias("delivered"), (F.sum("n") - F.count_if(~F.col("seen"))).alias("dropped"),
-              F.min(F.when(F.col("seen"), F.col("oldest"))).alias("oldest_copy"), F.max("newest").alias("newest"))
-         .write.mode("overwrite").parquet(f"{root}/report/batch={batch_id}"))
-        ids.unpersist()
-
-    each_landed_batch(landed, root, apply)
-    try:
-        report = spark.read.schema(REPORT_SCHEMA).parquet(f"{root}/report")
-    except AnalysisException:
-        report = spark.createDataFrame([], REPORT_SCHEMA)  # no batch has landed
+    store = Store(spark, root)
+    topic = Topic(f"{root}/topic")
+    columns = T.StructType([f for f in MESSAGE_SCHEMA if f.name in (*MESSAGE_ID, "broker_time")])
+    columns.add("landing_batch", "long")
+
+    def apply(marked: DataFrame, batch_id: int) -> None:
+        earlier = F.when(F.col("copy_of") == EARLIER_BATCH, F.col("broker_time"))
+        report = marked.groupBy("landing_batch").agg(
+            F.count(F.lit(1)).alias("delivered"), F.count("copy_of").alias("dropped"),
+            F.min(earlier).alias("oldest_copy"), F.max("broker_time").alias("newest"))
+        before = store.read("report")
+        store.publish({"report": report if before is None else before.unionByName(report)}, {"report": batch_id})
+
+    def catch_up() -> None:
+        marked = mark_copies(raw_messages(spark, topic.source, schema=columns))
+        run_query(marked.writeStream.outputMode("update").foreachBatch(running.once(store, "report", apply)), root, topic)
+
+    land_in_order(landed.select("landing_batch", *MESSAGE_SCHEMA.names), "landing_batch", topic.source, catch_up)
+    report = store.read("report")
+    if report is None:
+        report = spark.createDataFrame([], REPORT)  # no batch has landed
     # One row per landed batch, so a single ordered window stays small.
     before = Window.orderBy("landing_batch").rowsBetween(Window.unboundedPreceding, -1)
     reach = F.max("newest").over(before) - F.col("oldest_copy")
@@ -180,3 +116,21 @@ def stream_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_report(read_table(spark, data_dir, "landed_messages"), run_folder(spark, "stream-duplicates"))
+
+
+def continue_results_from_history(spark: SparkSession, data_dir: str, cutover: str = "2008-01-01") -> DataFrame:
+    """Fill all eight results from the flight files, then keep them current from the topic.
+
+    Files count up to the day before ``cutover``, messages from that day on, so nothing is
+    counted twice and the stream never reads history.
+    """
+    store = Store(spark, run_folder(spark, "continued-results"))
+    root = stream_root(store)
+    history = flights_from_text(spark, data_dir, keep=("file_name", "line_no"))
+    history = keep_rows(history, F.col("flight_date") < F.lit(cutover).cast("date"))
+    store_results(materialize(history, f"{root}/history"), ("file_name", "line_no"), store, metric="departure")
+    topic = Topic(f"{root}/topic")
+    landed = read_table(spark, data_dir, "landed_messages").select("landing_batch", *MESSAGE_SCHEMA.names)
+    land_in_order(landed, "landing_batch", topic.source,
+                  lambda: keep_results(spark, topic, store, root, flights_from=cutover))
+    return result_rows(*stored_results(store))

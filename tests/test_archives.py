@@ -4,8 +4,11 @@ import io
 import os
 import zipfile
 
+from pyspark.sql import functions as F
+
 from tarmac.functions.csv import RECORD_COLUMNS
 from tarmac.operators import archives
+from tarmac.sources import archives as source
 from tarmac.sources.archives import scan_zip_archives
 from tarmac.sources.tables import parse_flights
 
@@ -87,6 +90,36 @@ def test_scan_extract_parse(spark, scratch):
     assert totals["extracted_bytes"] == sum(len(x.encode()) + 1 for x in records.values())
 
 
+def test_members_of_an_archive_are_read_side_by_side(spark, scratch, monkeypatch):
+    build_archives(scratch)
+    lines = scan_zip_archives(spark, scratch).withColumn("task", F.spark_partition_id())
+    tasks = {r.member_name: r.task for r in lines.collect()}
+    assert len(set(tasks.values())) == len(tasks) == 4
+    monkeypatch.setattr(source, "CHUNK", 2)
+    reader = source.MemberReader(scratch)
+    chunks = [b.to_pydict()["line_no"] for m in reader.partitions() if m.name == "ontime_2008_4.csv" for b in reader.read(m)]
+    assert chunks == [[1, 2], [3, 4]]
+
+
+def test_damaged_members_are_reported(spark, scratch):
+    """An archive made up for the test whose second half is overwritten."""
+    path = os.path.join(scratch, "a.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("good.csv", "one\ntwo\n")
+        z.writestr("bad.csv", "line\n" * 1000)
+    data = bytearray(open(path, "rb").read())
+    at = data.index(b"line\nline")
+    data[at:at + 100] = b"x" * 100
+    open(path, "wb").write(data)
+    found = scan_zip_archives(spark, scratch).collect()
+    assert [r.line for r in found if r.member_name == "good.csv"] == ["one", "two"]
+    assert [r.member_name for r in found if r.error] == ["bad.csv"]
+
+
+def test_folder_without_archives(spark, scratch):
+    assert scan_zip_archives(spark, scratch).count() == 0
+
+
 def test_records_round_trip_through_text(spark, scratch):
     """Records written as text files parse back to the same typed flights."""
     from tarmac.plans.batch import write_record_text

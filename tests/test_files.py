@@ -2,7 +2,7 @@
 
 import os
 
-from tarmac.sources.files import (read_csv_columns, read_record_files, record_text,
+from tarmac.sources.files import (numbered_lines, read_csv_columns, read_record_files, record_text,
                                   typed_record_text, write_record_files)
 from tarmac.sources.tables import parse_flights
 from tests.fixture import EDGE_LINES, edge_text
@@ -43,3 +43,18 @@ def test_reports_over_the_stored_table_equal_reports_over_text(spark, sf0001, sc
         assert sorted(map(tuple, report(table).collect())) == sorted(map(tuple, report(text).collect()))
     plan = reports.route_delay(table.where("year = 2008"))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, scratch):
+    """Two files made up for the test, each read in many splits."""
+    for name, n in (("a.txt", 3000), ("b.txt", 500)):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.writelines(f"{name} {i} {'x' * (i % 50)}\n" for i in range(1, n + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        rows = numbered_lines(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 3500
+    assert all(r.line.split(" ")[:2] == [os.path.basename(r.file_name), str(r.line_no)] for r in rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import batch, results
 from tarmac.plans import reference_sql as sql
+from tarmac.sources.store import Store
 from tarmac.sources.tables import read_table
 from tarmac.streaming import landed
 from tests.compare import assert_matches_sql
@@ -41,7 +42,7 @@ def test_served_lists_match_the_computed_ones(spark, sf0001):
 
 def test_served_route_and_itinerary_lines(spark, scratch):
     flights = batch.parse_flights(edge_text(spark), keep=("file_name", "line_no"))
-    results.store_results(flights, ("file_name", "line_no"), scratch)
+    results.store_results(flights, ("file_name", "line_no"), Store(spark, scratch))
     asked = ["q24|atl lax", "q24|atl zzz", "q32|bos atl lax 2008-04-03", "q32|bos atl zzz 2008-04-03",
              "q32|bos atl", "q99|atl"]
     requests = spark.createDataFrame([(i, *a.split("|")) for i, a in enumerate(asked)],

@@ -1,52 +1,116 @@
-"""Stored result tables: versions, partition-local upserts, append logs."""
+"""Result tables that are published together."""
 
 import datetime as dt
 import os
 
-from tarmac.plans.batch import read_trips, trips_store, upsert_trips
-from tarmac.sources.store import KeyedLog, VersionedTable
+import pytest
+
+from tarmac.operators.aggregate import latest_by_key
+from tarmac.operators.lookup import only_wanted
+from tarmac.operators.trips import add_trips, stored_trips
+from tarmac.sources.store import Store, replace_table
 
 SCHEMA = "origin string, dest string, flight_date date, dep_time int, delay int"
 
 
-def trips_rows(spark, rows):
-    return spark.createDataFrame(rows, SCHEMA)
-
-
-def test_trips_upsert_rewrites_only_touched_months(spark, scratch):
-    table = trips_store(spark, os.path.join(scratch, "trips"))
-    upsert_trips(table, trips_rows(spark, [("BOS", "ATL", dt.date(2008, 1, 5), 600, 1),
-                                           ("BOS", "ATL", dt.date(2008, 2, 5), 600, 2)]))
-    second = trips_rows(spark, [("BOS", "ATL", dt.date(2008, 2, 5), 600, 9),
-                                ("JFK", "BOS", dt.date(2008, 2, 6), 700, 3)])
-    v = upsert_trips(table, second)
-    written = os.listdir(os.path.join(scratch, "trips", f"v={v}"))
-    assert sorted(n for n in written if n.startswith("flight_month=")) == ["flight_month=2008-02"]
-    upsert_trips(table, second, version=v)   # a replayed load rewrites the same version
-    got = sorted(tuple(r) for r in read_trips(table).collect())
-    assert got == [("BOS", "ATL", dt.date(2008, 1, 5), 600, 1),
-                   ("BOS", "ATL", dt.date(2008, 2, 5), 600, 9),
-                   ("JFK", "BOS", dt.date(2008, 2, 6), 700, 3)]
-
-
-def test_versioned_table_ignores_uncommitted_versions(spark, scratch):
-    table = VersionedTable(spark, os.path.join(scratch, "t"))
-    table.replace(spark.createDataFrame([("A", 1)], "k string, n long"), 1)
-    table.upsert(spark.createDataFrame([("B", 2)], "k string, n long"), ["k"], 2)
-    # A write that never committed: data written, commit not recorded.
-    spark.createDataFrame([("C", 3)], "k string, n long").write.parquet(os.path.join(scratch, "t", "v=3"))
-    assert table.latest_version() == 2
-    assert sorted(tuple(r) for r in table.read().collect()) == [("A", 1), ("B", 2)]
-
-
-def test_keyed_log_resolves_latest_by_order(spark, scratch):
-    log = KeyedLog(spark, os.path.join(scratch, "log"))
-    log.append(spark.createDataFrame([("s1", 5, 10), ("s2", 1, 20)], "k string, o long, v long"), 0)
-    log.append(spark.createDataFrame([("s1", 3, 99)], "k string, o long, v long"), 1)   # older order
-    log.append(spark.createDataFrame([("s2", 4, 40)], "k string, o long, v long"), 2)
-    got = {r["k"]: r["v"] for r in log.read_latest(["k"], ["o"], ["v"]).collect()}
-    assert got == {"s1": 10, "s2": 40}
-    log.compact(["k"], ["o"], ["v"], 1)
-    log.append(spark.createDataFrame([("s1", 9, 90), ("s3", 1, 1)], "k string, o long, v long"), 3)
-    got = {r["k"]: r["v"] for r in log.read_latest(["k"], ["o"], ["v"]).collect()}
-    assert got == {"s1": 90, "s2": 40, "s3": 1}
+def table(spark, *rows):
+    return spark.createDataFrame(list(rows), "k string, n long")
+
+
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_trips_upsert_writes_only_the_new_rows(spark, scratch):
+    store = Store(spark, scratch)
+    january, february = dt.date(2008, 1, 5), dt.date(2008, 2, 5)
+    add_trips(store, spark.createDataFrame([("BOS", "ATL", january, 600, 1), ("BOS", "ATL", february, 600, 2)], SCHEMA))
+    second = spark.createDataFrame([("BOS", "ATL", february, 600, 9), ("JFK", "BOS", february, 700, 3)], SCHEMA)
+    add_trips(store, second)
+    assert store.read("trips/1").count() == 2
+    add_trips(store, second)   # a load repeated changes nothing
+    assert rows_of(stored_trips(store)) == [("BOS", "ATL", january, 600, 1), ("BOS", "ATL", february, 600, 9),
+                                            ("JFK", "BOS", february, 700, 3)]
+
+
+def test_tables_switch_together_and_failed_writes_are_not_seen(spark, scratch, monkeypatch):
+    store = Store(spark, scratch)
+    store.publish({"a": table(spark, ("A", 1)), "b": table(spark, ("B", 1))})
+    reading = store.read("a")
+    seen = []
+    write = store._path
+
+    def path(name, turn):
+        seen.append((rows_of(Store(spark, scratch).read("a")), rows_of(Store(spark, scratch).read("b"))))
+        return write(name, turn)
+
+    monkeypatch.setattr(store, "_path", path)
+    store.publish({"a": table(spark, ("A", 2)), "b": table(spark, ("B", 2))})
+    assert seen == [([("A", 1)], [("B", 1)])] * 2        # while the new tables are written, readers see the old ones
+    monkeypatch.undo()
+    broken = table(spark, ("C", 3)).selectExpr("k", "raise_error('made to fail') AS n")
+    with pytest.raises(Exception, match="made to fail"):
+        store.publish({"a": table(spark, ("A", 3)), "b": broken})
+    assert rows_of(store.read("a")) == [("A", 2)] and rows_of(store.read("b")) == [("B", 2)]
+    assert rows_of(reading) == [("A", 1)]                # what is being read stays
+
+
+def test_a_fixed_number_of_folders_is_used(spark, scratch):
+    store = Store(spark, scratch, turns=3)
+    for n in range(7):
+        store.publish({"a": table(spark, ("A", n))}, {"job": n})
+    assert len(os.listdir(f"{scratch}/tables/a")) == len(os.listdir(f"{scratch}/records")) == 3
+    assert rows_of(store.read("a")) == [("A", 6)] and store.done("job") == 6 and store.done("other") == -1
+    store.publish({"a": None}, {"job": None})
+    assert store.read("a") is None and store.done("job") == -1
+
+
+def test_empty_tables_keep_their_columns(spark, scratch):
+    store = Store(spark, scratch)
+    store.publish({"a": table(spark)}, partition_by={"a": ["k"]})
+    assert store.read("a").dtypes == [("k", "string"), ("n", "bigint")] and store.read("a").count() == 0
+    stored = replace_table(table(spark), f"{scratch}/plain", ["k"])
+    assert stored.columns == ["k", "n"] and stored.count() == 0
+
+
+def test_parts_are_merged_by_order(spark, scratch):
+    store = Store(spark, scratch)
+
+    def newest(rows):
+        return latest_by_key(rows, ["k"], ["o"], ["o", "v"])
+
+    def current():
+        return {r.k: r.v for r in store.current("t", newest).collect()}
+
+    def add(*rows):
+        store.add("t", spark.createDataFrame(list(rows), "k string, o long, v long"), newest, most=3)
+
+    add(("s1", 5, 10), ("s2", 1, 20))
+    add(("s1", 3, 99))                                    # an older order
+    add(("s2", 4, 40))
+    assert current() == {"s1": 10, "s2": 40}
+    add(("s1", 9, 90), ("s3", 1, 1))
+    assert list(store.state()["tables"]) == ["t/0"] and current() == {"s1": 90, "s2": 40, "s3": 1}
+    add(("s3", 2, 2))
+    assert current() == {"s1": 90, "s2": 40, "s3": 2}
+
+
+def rows_scanned(df):
+    """The rows that the scan of a plan without exchanges passed on."""
+    plan = df._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    leaves = plan.collectLeaves()
+    return leaves.apply(0).metrics().apply("numOutputRows").value()
+
+
+def test_few_lookups_read_little_of_a_stored_table(spark, scratch):
+    ids = spark.range(400_000).selectExpr("lpad(id div 1000, 4, '0') AS origin", "lpad(id % 1000, 4, '0') AS dest", "id")
+    store = Store(spark, scratch)
+    store.publish({"t": ids.orderBy("origin", "dest")})
+    wanted = ids.filter("id % 4001 = 7")
+    found = only_wanted(store.read("t"), wanted, ["origin", "dest"])
+    assert rows_of(found) == rows_of(wanted) and found.count() == 100
+    few = only_wanted(store.read("t"), wanted.filter("id < 40000"), ["origin", "dest"])
+    assert rows_scanned(few) < 80_000
+    assert rows_of(only_wanted(store.read("t"), wanted, ["origin", "dest"], most=5)) == rows_of(wanted)
+    assert only_wanted(store.read("t"), wanted.limit(0), ["origin", "dest"]).count() == 0
