@@ -294,7 +294,9 @@ def publish_ranked_lists(spark: SparkSession, data_dir: str, n: int = 10,
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """Published ``key value`` lines of every task folder below ``root``, parsed."""
-    lines = spark.read.schema("value string, task string").text(root)
+    lines = spark.read.text(root)
+    if "task" not in lines.columns:  # nothing was published, so there is no task folder
+        lines = lines.withColumn("task", F.lit(None).cast("string"))
     return text_outputs.parse_kv_lines(lines.select("task", "value"))
 
 
@@ -399,3 +401,11 @@ def airport_delay_vs_recent(spark: SparkSession, data_dir: str, days: int = 28)
 
 def carrier_service_periods(spark: SparkSession, data_dir: str, gap: int = 30) -> DataFrame:
     return reports.carrier_service_periods(flights_from_text(spark, data_dir), gap)
+
+
+def monthly_delay_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_delay_revisions(flights_from_text(spark, data_dir, keep=("file_name",)))
+
+
+def best_carrier_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.best_carrier_backtest(flights_from_text(spark, data_dir))

@@ -750,3 +750,57 @@ SELECT landing_batch, delivered, delivered - coalesce(n, 0) AS dropped,
          AS needed_delay_s
 FROM before LEFT JOIN late USING (landing_batch) LEFT JOIN firsts USING (landing_batch)
 """
+
+# Flights of the files before 2008 and of the topic from then on.
+CONTINUED_FLIGHTS_CTE = FLIGHTS_CTE.replace(
+    "file_name, line_no", "streamed, broker_time, kafka_partition, kafka_offset, file_name, line_no").replace(
+    "FROM flight_text", """FROM (
+    SELECT false AS streamed, TIMESTAMP '1970-01-01' AS broker_time, 0 AS kafka_partition, 0 AS kafka_offset,
+           file_name, line_no, line FROM flight_text
+    UNION ALL
+    SELECT true, broker_time, kafka_partition, kafka_offset, '', 0, line FROM landed_messages
+    QUALIFY row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY landing_batch) = 1)""").replace(
+    "flights AS (", "every AS (") + """
+, flights AS (SELECT * FROM every WHERE (flight_date >= DATE '2008-01-01') = streamed)
+"""
+
+CONTINUE_RESULTS_FROM_HISTORY_SQL = all_results_over(
+    CONTINUED_FLIGHTS_CTE, "coalesce(round_even(dep_delay, 0), 0)",
+    "broker_time, kafka_partition, kafka_offset, file_name, line_no")
+
+STREAM_DISRUPTION_ALERTS_SQL = LANDED_FLIGHTS_CTE.replace("broker_time,", "landing_batch, broker_time,") + """
+, so_far AS (
+  SELECT origin, flight_date, landing_batch, broker_time, kafka_partition, kafka_offset, count(*) OVER w AS measured,
+         sum(CAST(dep_delay AS DECIMAL(18, 6))) OVER w AS total
+  FROM flights WHERE origin IS NOT NULL AND flight_date IS NOT NULL AND dep_delay IS NOT NULL
+  WINDOW w AS (PARTITION BY origin, flight_date ORDER BY landing_batch, broker_time, kafka_partition, kafka_offset
+               ROWS UNBOUNDED PRECEDING))
+SELECT origin AS airport, flight_date, broker_time AS alerted_at, measured,
+       CAST(total AS DOUBLE) / measured AS mean_delay
+FROM so_far WHERE measured >= 5 AND total >= 30 * measured
+QUALIFY row_number() OVER (PARTITION BY origin, flight_date ORDER BY measured) = 1
+"""
+
+MONTHLY_DELAY_REVISIONS_SQL = FLIGHTS_CTE + """
+, added AS (SELECT carrier, year, month, file_name, count(*) AS added, sum(arr_delay) AS total FROM flights
+            WHERE carrier IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL AND arr_delay IS NOT NULL GROUP BY ALL),
+so_far AS (SELECT carrier, year, month, file_name, added, CAST(sum(added) OVER w AS BIGINT) AS measured,
+                  sum(total) OVER w / sum(added) OVER w AS mean_delay
+           FROM added WINDOW w AS (PARTITION BY carrier, year, month ORDER BY file_name))
+SELECT *, lag(mean_delay) OVER (PARTITION BY carrier, year, month ORDER BY file_name) AS previous_mean_delay FROM so_far
+"""
+
+BEST_CARRIER_BACKTEST_SQL = FLIGHTS_CTE + """
+, f AS (SELECT origin, dest, carrier, arr_delay, date_trunc('month', flight_date) AS m FROM flights
+        WHERE carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL AND flight_date IS NOT NULL
+          AND arr_delay IS NOT NULL),
+months AS (SELECT origin, dest, m, count(*) AS n, avg(arr_delay) AS mean FROM f GROUP BY ALL),
+cells AS (SELECT origin, dest, carrier, m, count(*) AS n, sum(arr_delay) AS total FROM f GROUP BY ALL),
+past AS (SELECT o.origin, o.dest, o.m, c.carrier, sum(c.total) / sum(c.n) AS mean
+         FROM months o JOIN cells c ON c.origin = o.origin AND c.dest = o.dest AND c.m < o.m GROUP BY ALL),
+advice AS (SELECT * FROM past QUALIFY row_number() OVER (PARTITION BY origin, dest, m ORDER BY mean, carrier) = 1)
+SELECT origin, dest, CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month, a.carrier,
+       coalesce(c.n, 0) AS carrier_measured, c.total / c.n AS carrier_mean_delay, o.n AS route_measured,
+       o.mean AS route_mean_delay
+FROM advice a JOIN months o USING (origin, dest, m) LEFT JOIN cells c USING (origin, dest, m, carrier)
+"""

@@ -237,3 +237,40 @@ def carrier_service_periods(flights: DataFrame, gap: int = 30) -> DataFrame:
             .agg(F.min("flight_date").alias("first_date"), F.max("flight_date").alias("last_date"),
                  F.count(F.lit(1)).alias("flight_days"), F.sum("flights").alias("flights"))
             .drop("period"))
+
+
+def monthly_delay_revisions(flights: DataFrame) -> DataFrame:
+    """How each carrier's monthly mean arrival delay changed with each file that was loaded.
+
+    Files count as loaded in the order of their names. Flights are first summed per file, so
+    the window sorts one row per carrier, month and file and still weighs each flight equally.
+    """
+    month = ["carrier", "year", "month"]
+    by_file = flights.groupBy(*month, "file_name").agg(F.count("arr_delay").alias("added"), F.sum("arr_delay").alias("total"))
+    by_file = groups_where(by_file, month, F.col("added") > 0)
+    in_order = Window.partitionBy(*month).orderBy("file_name")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    revised = by_file.withColumn("measured", F.sum("added").over(so_far)).withColumn(
+        "mean_delay", F.sum("total").over(so_far) / F.col("measured"))
+    return revised.select(*month, "file_name", "added", "measured", "mean_delay",
+                          F.lag("mean_delay").over(in_order).alias("previous_mean_delay"))
+
+
+def best_carrier_backtest(flights: DataFrame) -> DataFrame:
+    """Per directed route and month: the carrier that was best in all months before, and how it did.
+
+    Flights are first summed per route, carrier and month. Each route's months then meet its
+    carriers, so a carrier's past counts also in months in which it doesn't fly.
+    """
+    route, at = ["origin", "dest"], ["origin", "dest", "year", "month"]
+    cells = flights.groupBy(*route, "carrier", F.year("flight_date").alias("year"), F.month("flight_date").alias("month")
+                            ).agg(F.count("arr_delay").alias("n"), F.sum("arr_delay").alias("total"))
+    cells = groups_where(cells, [*at, "carrier"], F.col("n") > 0)
+    months = cells.groupBy(*at).agg(F.sum("n").alias("route_measured"), F.sum("total").alias("route_total"))
+    grid = months.join(cells.select(*route, "carrier").distinct(), route).join(cells, [*at, "carrier"], "left")
+    before = Window.partitionBy(*route, "carrier").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
+    past = grid.withColumn("past", F.try_divide(F.sum("total").over(before), F.sum("n").over(before)))
+    return lowest_n_per_group(past.filter("past IS NOT NULL"), at, "carrier", "past", 1).select(
+        *at, "carrier", F.coalesce("n", F.lit(0)).alias("carrier_measured"),
+        (F.col("total") / F.col("n")).alias("carrier_mean_delay"), "route_measured",
+        (F.col("route_total") / F.col("route_measured")).alias("route_mean_delay"))

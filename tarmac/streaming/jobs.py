@@ -15,6 +15,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -256,11 +257,17 @@ def best_carriers_by_route(spark, topic, root, n: int = 10) -> DataFrame:
 
 def published_snapshots(spark: SparkSession, topic: Topic, root: str, n: int = 10) -> DataFrame:
     """Every per-origin carrier list as published after each micro-batch."""
-    lists = ranked_lists(spark, topic, root, ["origin"], "carrier", "dep_delay", n, snapshots=True)
-    if lists.isEmpty():
-        return lists.select(F.lit(0).alias("batch_id"), "*")
-    return spark.read.parquet(f"{root}/snapshots").select(
-        "batch_id", "origin", "rank", "carrier", "mean_delay")
+    ranked_lists(spark, topic, root, ["origin"], "carrier", "dep_delay", n, snapshots=True)
+    return _snapshots(spark, root)
+
+
+def _snapshots(spark: SparkSession, root: str) -> DataFrame:
+    schema = "batch_id int, origin string, rank int, carrier string, mean_delay double"
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/snapshots").select(
+            "batch_id", "origin", "rank", "carrier", "mean_delay")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)  # nothing was published
 
 
 # --- Trips -------------------------------------------------------------------------
@@ -362,7 +369,7 @@ def stream_published_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Topic(f"{root}/topic")
     land_in_order(messages.withColumn("quarter", quarter), "quarter", topic.source,
                   lambda: published_snapshots(spark, topic, root))
-    return published_snapshots(spark, topic, root)
+    return _snapshots(spark, root)
 
 
 def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
