@@ -101,10 +101,10 @@ def store_results(flights: DataFrame, order: tuple[str, ...], store: Store, year
     The trips are stored in the order of their routes and dates, so a few requests read
     little of them.
     """
-    totals = materialize(delay_totals(flights), run_folder(store.spark, "delay-totals"))
     slots = trips.with_stored_columns(trips.trips_table(trips.trip_rows(flights, year, metric), order))
     parts = [name for name in store.state()["tables"] if name.startswith("trips/")]
-    store.publish(dict.fromkeys(parts) | {"results": results_of(totals, n), "totals": totals,
+    store.publish(dict.fromkeys(parts) | {"totals": delay_totals(flights),
+                                          "results": lambda written: results_of(written("totals"), n),
                                           "trips/0": slots.orderBy(*trips.SLOT)})
 
 

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RECORD = "version long, state string"
+#: New contents of a table: rows, None to drop it, or a function of the reader of the tables written before.
+Table = DataFrame | None | Callable[[Callable[[str], DataFrame]], DataFrame]
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -75,9 +77,12 @@ class Store:
         """The last micro-batch of ``job`` whose tables were published, or -1."""
         return self.state()["marks"].get(job, -1)
 
-    def publish(self, tables: dict[str, DataFrame | None], marks: dict[str, int | None] | None = None,
+    def publish(self, tables: dict[str, Table], marks: dict[str, int | None] | None = None,
                 partition_by: dict[str, Sequence[str]] | None = None) -> None:
-        """Replace the given tables, all at once; None drops a table or a mark."""
+        """Replace the given tables, all at once; None drops a table or a mark.
+
+        A function makes its table from the new ones before it, as they were written.
+        """
         self._publish(self.state(), tables, marks, partition_by)
 
     def _publish(self, state: dict, tables: dict, marks: dict | None, partition_by: dict | None = None) -> None:
@@ -86,6 +91,8 @@ class Store:
             old = state["tables"].pop(name, None)
             if df is None:
                 continue
+            if not isinstance(df, DataFrame):
+                df = df(lambda other: self._read(other, state["tables"][other]))
             turn = ((old["turn"] if old else version) + 1) % self.turns
             (df.write.mode("overwrite").partitionBy(*(partition_by or {}).get(name, ()))
              .parquet(self._path(name, turn)))
@@ -103,7 +110,7 @@ class Store:
                 for part, table in state["tables"].items() if part.startswith(f"{name}/")}
 
     def add(self, name: str, rows: DataFrame, current: Callable[[DataFrame], DataFrame], most: int = 20,
-            marks: dict[str, int | None] | None = None, also: dict[str, DataFrame] | None = None) -> None:
+            marks: dict[str, int | None] | None = None, also: dict[str, Table] | None = None) -> None:
         """Add ``rows`` as a part of ``name``, and publish the tables ``also`` with it.
 
         ``current`` picks the rows that count among those of all parts; their column ``load``

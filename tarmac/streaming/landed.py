@@ -43,11 +43,10 @@ def keep_results(spark: SparkSession, topic: Topic, store: Store, root: str, yea
     def apply(flights: DataFrame, batch_id: int) -> None:
         before = store.read("totals")
         totals = delay_totals(flights)
-        totals = (totals if before is None else add_totals(before, totals)).persist()
+        totals = totals if before is None else add_totals(before, totals)
         slots = trips.trips_table(trips.trip_rows(flights, year, "departure"), trips.MESSAGE_ORDER, keep_order=True)
         store.add("trips", slots, trips.newest_slots, marks={"results": batch_id},
-                  also={"totals": totals, "results": results_of(totals, n)})
-        totals.unpersist()
+                  also={"totals": totals, "results": lambda written: results_of(written("totals"), n)})
 
     flights = topic.flights(spark)
     if flights_from is not None:

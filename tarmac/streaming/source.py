@@ -5,7 +5,7 @@ as files with the columns kafka_partition, kafka_offset, msg_key, line and broke
 message is identified by (kafka_partition, kafka_offset).
 
 Landed files may hold a message again, after a consumer restart, however much later. Such
-copies are recognised exactly: the stream's state has a bitmap for each 32768 offsets of a
+copies are recognised exactly: the stream's state has a bitmap for each 4096 offsets of a
 topic partition, one bit per message, and a single byte once all of them were seen. Spark
 reads each offset of a Kafka topic once, so that needs no state.
 """
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from tarmac.sources.tables import MESSAGE_SCHEMA, parse_flights
 
 MESSAGE_ID = ("kafka_partition", "kafka_offset")
-BLOCK = 1 << 15
+BLOCK = 1 << 12
 #: What ``copy_of`` says of a message seen before.
 SAME_BATCH, EARLIER_BATCH = "same batch", "earlier batch"
 

@@ -16,7 +16,8 @@ def duck(data_dir: str, sql: str):
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(r) for r in cur.fetchall()]

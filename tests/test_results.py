@@ -9,16 +9,22 @@ from tarmac.plans import batch, results
 from tarmac.plans import reference_sql as sql
 from tarmac.sources.store import Store
 from tarmac.sources.tables import read_table
-from tarmac.streaming import landed
+from tarmac.streaming import alerts, landed
 from tests.compare import assert_matches_sql
 from tests.fixture import edge_text
 
 CASES = [
     (batch.airport_delay_vs_recent, sql.AIRPORT_DELAY_VS_RECENT_SQL),
     (batch.carrier_service_periods, sql.CARRIER_SERVICE_PERIODS_SQL),
+    (batch.monthly_delay_revisions, sql.MONTHLY_DELAY_REVISIONS_SQL),
+    (batch.best_carrier_backtest, sql.BEST_CARRIER_BACKTEST_SQL),
     (results.refresh_all_results, sql.REFRESH_ALL_RESULTS_SQL),
+]
+LANDED = [
     (landed.stream_all_results, sql.STREAM_ALL_RESULTS_SQL),
+    (landed.continue_results_from_history, sql.CONTINUE_RESULTS_FROM_HISTORY_SQL),
     (landed.stream_duplicate_report, sql.STREAM_DUPLICATE_REPORT_SQL),
+    (alerts.stream_disruption_alerts, sql.STREAM_DISRUPTION_ALERTS_SQL),
 ]
 
 
@@ -31,6 +37,22 @@ def test_matches_reference_sql(spark, data_root, folder, job, statement):
     assert_matches_sql(job(spark, path), path, statement)
 
 
+@pytest.fixture(scope="module")
+def some_batches(spark, data_root, tmp_path_factory):
+    """The tables with four landed batches, two of which repeat messages of others."""
+    source, folder = os.path.join(data_root, "sf0.01"), str(tmp_path_factory.mktemp("landed"))
+    rows = read_table(spark, source, "landed_messages")
+    numbers = [r[0] for r in rows.select("landing_batch").distinct().orderBy("landing_batch").collect()]
+    rows.filter(F.col("landing_batch").isin(numbers[5:9])).write.parquet(f"{folder}/landed_messages.parquet")
+    os.symlink(os.path.join(source, "flight_text.parquet"), f"{folder}/flight_text.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job,statement", LANDED, ids=[c[0].__name__ for c in LANDED])
+def test_landed_stream_matches_reference_sql(spark, some_batches, job, statement):
+    assert_matches_sql(job(spark, some_batches), some_batches, statement)
+
+
 def test_served_lists_match_the_computed_ones(spark, sf0001):
     served = results.serve_lookup_requests(spark, sf0001)
     requests = read_table(spark, sf0001, "lookup_requests")

@@ -73,6 +73,13 @@ def test_empty_tables_keep_their_columns(spark, scratch):
     assert stored.columns == ["k", "n"] and stored.count() == 0
 
 
+def test_a_table_made_from_another_one(spark, scratch):
+    store = Store(spark, scratch)
+    store.publish({"a": table(spark, ("A", 1))})
+    store.publish({"a": table(spark, ("A", 2)), "b": lambda written: written("a").selectExpr("n + 1 AS m")})
+    assert rows_of(store.read("b")) == [(3,)]
+
+
 def test_parts_are_merged_by_order(spark, scratch):
     store = Store(spark, scratch)
 

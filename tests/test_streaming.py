@@ -135,7 +135,7 @@ def test_state_has_a_row_per_block_of_offsets(spark, scratch, landed):
     assert jobs.load_flights(spark, topic(folder), root).count() == 18
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == before
     state = spark.read.format("statestore").option("stateVarName", "bits").load(f"{root}/checkpoint")
-    assert sorted(tuple(r.key) for r in state.collect()) == [(0, 0), (1, 1)]
+    assert sorted(tuple(r.key) for r in state.collect()) == [(0, 0), (1, 9)]
 
 
 def test_copies_are_told_apart():
@@ -206,8 +206,10 @@ def test_processing_time_stream_ends_after_an_idle_period(spark, scratch):
     assert [r.rows for r in progress.orderBy("batch_id").collect()] == [3, 4]
 
 
-def test_snapshots_show_changing_leaders(spark, sf0001):
-    lists = jobs.stream_published_snapshots(spark, sf0001)
+def test_snapshots_show_changing_leaders(spark, sf0001, scratch):
+    (read_table(spark, sf0001, "flight_messages").filter("broker_time < '2008-07-01'")
+     .write.parquet(os.path.join(scratch, "flight_messages.parquet")))
+    lists = jobs.stream_published_snapshots(spark, scratch)
     leaders = lists.filter("rank = 1").groupBy("origin").agg(F.count_distinct("carrier").alias("leaders"))
     assert lists.select("batch_id").distinct().count() > 2
     assert leaders.filter("leaders > 1").count() > 0
