@@ -6,6 +6,10 @@ chain, however many words are inserted in total; between two of them there may b
 as the notice has. An alignment of the two word sequences along the chain says how much of
 the notice is present and where. Words are compared without case and punctuation.
 
+Licenses of one family differ in a word or a number. A notice is reported only if none of
+``DECIDING`` stands in the passage that it doesn't have itself, and, if its name has a
+version, only if the passage has the version's numbers.
+
 Documents without a notice, null and empty texts give no row. Repeated rows give their
 notices each. Notices within a longer reported notice are left out, as are those that
 match at the same place no better than another.
@@ -13,6 +17,7 @@ match at the same place no better than another.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -28,6 +33,9 @@ GRAM = 3
 REACH = 3
 MATCH = "license string, coverage double, matched_words int, start long, end long"
 
+#: Words that make another license of a notice.
+DECIDING = "nc nd sa noncommercial noderivatives noderivs sharealike lesser affero"
+
 IS_WORD = np.zeros(256, bool)
 IS_WORD[48:58] = IS_WORD[97:123] = IS_WORD[128:] = True
 IS_CHAR = (np.arange(256) & 0xC0) != 0x80
@@ -118,6 +126,11 @@ class NoticeIndex:
     def __init__(self, notices: dict[str, str]):
         self.names = list(notices)
         self.words = [_words(pa.array([t]))[0] for t in notices.values()]
+        deciding = _words(pa.array([DECIDING]))[0]
+        digits = _words(pa.array(["0 1 2 3 4 5 6 7 8 9"]))[0]
+        self.foreign = [np.setdiff1d(deciding, words) for words in self.words]
+        self.version = [np.intersect1d(words, digits) if re.search(r"\d", name) else words[:0]
+                        for name, words in zip(self.names, self.words)]
         found = []
         for n, words in enumerate(self.words):
             grams = window_hashes(words, min(GRAM, len(words)))
@@ -126,6 +139,10 @@ class NoticeIndex:
         self.hashes = np.array([f[0] for f in found], np.uint64)
         self.notice, self.at = np.array([f[1] for f in found]), np.array([f[2] for f in found])
 
+    def names_it(self, notice: int, passage: np.ndarray) -> bool:
+        """Whether the words of a passage are of this license, not of another of its family."""
+        return bool(np.isin(self.version[notice], passage).all() and not np.isin(self.foreign[notice], passage).any())
+
     def proposals(self, grams: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Position of a gram, a notice that has it, and where in the notice."""
         hits = np.flatnonzero(np.isin(grams, self.hashes))
@@ -159,7 +176,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = LICENSE_TEXTS, min_
                     after, its = hits[chain[-1] + 1]
                     high = min(high, max(after - its, end + len(own) - last))
                 n, first, stop = align(own, words, [hits[i] for i in chain], low, high, min_coverage * len(own))
-                if n >= min_coverage * len(own) and claim(taken, first, stop):
+                if (n >= min_coverage * len(own) and index.value.names_it(notice, words[first:stop + 1])
+                        and claim(taken, first, stop)):
                     out.append((n, n / len(own), first, stop, notice))
         spans: list[tuple[int, int]] = []
         out.sort(key=lambda m: (-m[0], -m[1], m[2], m[4]))

@@ -16,6 +16,7 @@ LICENSE_TEXTS = {
         subject to the following conditions: The above copyright notice and this permission notice shall be
         included in all copies or substantial portions of the Software.""",
     "gpl-3.0-mention": "licensed under the GNU General Public License, version 3",
+    "gpl-2.0-mention": "licensed under the GNU General Public License, version 2",
     "gpl-notice": """This program is free software: you can redistribute it and/or modify it under the terms of
         the GNU General Public License as published by the Free Software Foundation, either version 3 of the
         License, or (at your option) any later version. This program is distributed in the hope that it will be
@@ -32,11 +33,22 @@ LICENSE_TEXTS = {
     "cc-by-4.0-mention": "Licensed under CC BY 4.0",
     "cc-by-sa-4.0-mention": "Licensed under CC BY-SA 4.0",
     "cc-by-nc-4.0-mention": "Licensed under CC BY-NC 4.0",
+    "cc-by-nd-4.0-mention": "Licensed under CC BY-ND 4.0",
+    "cc-by-nc-sa-4.0-mention": "Licensed under CC BY-NC-SA 4.0",
+    "cc-by-nc-nd-4.0-mention": "Licensed under CC BY-NC-ND 4.0",
+    "cc-by-3.0-mention": "Licensed under CC BY 3.0",
+    "cc-by-sa-3.0-mention": "Licensed under CC BY-SA 3.0",
     "cc-by-notice": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa-notice": """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0
         International License""",
     "cc-by-nc-notice": """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0
         International License""",
+    "cc-by-nd-notice": """This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0
+        International License""",
+    "cc-by-nc-sa-notice": """This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0
+        International License""",
+    "cc-by-nc-nd-notice": """This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0
+        International License""",
     "mpl-2.0-mention": "Licensed under the Mozilla Public License, version 2.0",
     "mpl-2.0-notice": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
         of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",

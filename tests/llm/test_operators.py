@@ -225,6 +225,22 @@ def test_licenses_are_found_where_they_stand(spark):
     assert all(0.9 < r.coverage < 1 for r in found if r.doc_id == 2)
 
 
+@pytest.mark.parametrize("text,names", [
+    ("licensed under the GNU General Public License, version 2", ["gpl-2.0-mention"]),
+    ("licensed under the GNU General Public License, version 3", ["gpl-3.0-mention"]),
+    ("Licensed under CC BY-ND 4.0", ["cc-by-nd-4.0-mention"]),
+    ("Licensed under CC BY-NC-ND 4.0", ["cc-by-nc-nd-4.0-mention"]),
+    ("Licensed under CC BY-NC-SA 4.0", ["cc-by-nc-sa-4.0-mention"]),
+    ("Licensed under CC BY 3.0", ["cc-by-3.0-mention"]),
+    ("Licensed under CC BY-ND 2.5", []),
+    ("Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.", ["cc-by-4.0-mention", "cc-by-sa-4.0-mention"]),
+    (license_scan.LICENSE_TEXTS["gpl-notice"].replace("version 3", "version 2"), ["gpl-notice"]),
+])
+def test_licenses_of_one_family_are_told_apart(spark, text, names):
+    docs = spark.createDataFrame([(1, f"Some words. {text}. More words.")], "doc_id long, text string")
+    assert [r.license for r in license_scan.scan_licenses(docs).orderBy("start").collect()] == names
+
+
 def test_every_license_notice_is_found_as_itself(spark):
     names = list(license_scan.LICENSE_TEXTS)
     rows = [(i, f"Some words. {license_scan.LICENSE_TEXTS[n]}. More words.") for i, n in enumerate(names)]
