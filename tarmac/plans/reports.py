@@ -246,7 +246,8 @@ def monthly_delay_revisions(flights: DataFrame) -> DataFrame:
     the window sorts one row per carrier, month and file and still weighs each flight equally.
     """
     month = ["carrier", "year", "month"]
-    by_file = flights.groupBy(*month, "file_name").agg(F.count("arr_delay").alias("added"), F.sum("arr_delay").alias("total"))
+    by_file = flights.groupBy(*month, "file_name").agg(
+        F.count("arr_delay").alias("added"), F.sum("arr_delay").alias("total"))
     by_file = groups_where(by_file, month, F.col("added") > 0)
     in_order = Window.partitionBy(*month).orderBy("file_name")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -27,7 +27,6 @@ import argparse
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import trips
 from tarmac.plans import batch, results
 from tarmac.session import run_folder
 from tarmac.sources.archives import scan_zip_archives

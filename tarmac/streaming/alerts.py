@@ -60,7 +60,8 @@ def disruption_alerts(spark: SparkSession, topic: Topic, root: str, min_flights:
     """
     store = Store(spark, root)
     needed = F.col("origin").isNotNull() & F.col("flight_date").isNotNull() & F.col("dep_delay").isNotNull()
-    flights = keep_rows(topic.flights(spark), needed).select("origin", "flight_date", "dep_delay", "broker_time", *MESSAGE_ID)
+    flights = keep_rows(topic.flights(spark), needed).select(
+        "origin", "flight_date", "dep_delay", "broker_time", *MESSAGE_ID)
     alerts = flights.groupBy("origin", "flight_date").transformWithStateInPandas(
         LateDepartures(min_flights, limit), ALERTS, "update", "none")
 

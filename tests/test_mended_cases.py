@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tarmac.functions.csv import csv_fields
 from tarmac.functions.rounding import round_half_even_or_zero, round_half_up
@@ -32,15 +31,20 @@ def test_csv_fields(spark, line, fields):
 
 
 # Made-up messages: one flight without any delay, and one that is no flight record.
-@pytest.mark.parametrize("line", ["2008 1 5 6 AA JFK LAX 0900   ", "no flight"])
-@pytest.mark.parametrize("job", [
-    jobs.airport_counts, jobs.top_airports, jobs.carrier_means, jobs.best_carriers, jobs.weekday_delay,
-    jobs.route_delay, jobs.best_carriers_by_origin, jobs.best_carriers_by_route, jobs.published_snapshots,
-    jobs.quarantine_lines, jobs.lateness_report])
-def test_streams_without_measured_flights(spark, scratch, job, line):
+FLIGHT, NO_FLIGHT = "2008 1 5 6 AA JFK LAX 0900   ", "no flight"
+
+
+@pytest.mark.parametrize("line", [FLIGHT, NO_FLIGHT])
+@pytest.mark.parametrize("job,of_flight,of_no_flight", [
+    (jobs.airport_counts, 2, 0), (jobs.top_airports, 2, 0), (jobs.carrier_means, 0, 0), (jobs.best_carriers, 0, 0),
+    (jobs.weekday_delay, 0, 0), (jobs.route_delay, 0, 0), (jobs.best_carriers_by_origin, 0, 0),
+    (jobs.best_carriers_by_route, 0, 0), (jobs.published_snapshots, 0, 0), (jobs.quarantine_lines, 0, 1),
+    (jobs.lateness_report, 1, 0)])
+def test_streams_without_measured_flights(spark, scratch, job, of_flight, of_no_flight, line):
     row = (0, 0, None, line, datetime.datetime(2008, 1, 6))
     spark.createDataFrame([row], MESSAGE_SCHEMA).write.parquet(f"{scratch}/topic")
-    assert job(spark, jobs.Topic(f"{scratch}/topic"), f"{scratch}/run").count() <= 2
+    rows = job(spark, jobs.Topic(f"{scratch}/topic"), f"{scratch}/run").count()
+    assert rows == (of_flight if line == FLIGHT else of_no_flight)
 
 
 def test_rank_that_does_not_converge_raises(spark):
