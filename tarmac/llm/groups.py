@@ -112,3 +112,48 @@ def components(links: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").filter("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         now = stored(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct(), "links")
+
+
+def join_alike(members: DataFrame, group: str, features: DataFrame, compare: Callable, size: int) -> DataFrame:
+    """Join the items (``rep``) of each group that ``compare`` links, as if it saw every pair of them.
+
+    Returns ``node`` and ``component``, as ``components`` does. A group of up to ``size`` items is
+    compared whole. A larger one is first dealt into random blocks, again and again while that
+    still joins much. Then the items outside its largest part are compared with all of the group.
+    Near copies are joined by then but for a few, so the rows sent grow with the group, not with its square.
+    """
+    counts = members.groupBy(group).agg(F.count("*").alias("members")).filter("members > 1")
+    placed = members.join(counts, group).withColumn("blocks", F.ceil(F.col("members") / size))
+
+    def linked(tasks: DataFrame) -> DataFrame:
+        return by_task(tasks.select("task", "rep").join(features, "rep"), compare, LINK)
+
+    def deal(rows: DataFrame, seed: int) -> DataFrame:
+        block = F.pmod(F.xxhash64("rep", F.lit(seed)), F.col("blocks"))
+        return rows.withColumn("task", F.xxhash64(group, block))
+
+    joined = components(linked(deal(placed, 0)))
+    large, seed, before = stored(placed.filter("blocks > 1"), "large_groups"), 0, None
+    while not large.isEmpty():
+        parts = large.join(joined, F.col("rep") == F.col("node"), "left").select(
+            group, "rep", "blocks", F.coalesce("component", "rep").alias("part"))
+        sizes = parts.groupBy(group, "part").agg(F.count("*").alias("n")).groupBy(group).agg(
+            F.max_by("part", F.struct("n", "part")).alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
+        open_ = sizes.filter("outside > 0").withColumn("strips", F.ceil(F.col("outside") / size))
+        parts = stored(parts.join(open_, group), "parts")
+        sent = parts.agg(F.sum("strips"), F.count("*")).first()
+        if not sent[1]:
+            break
+        stars = joined.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        if sent[0] > sent[1] and (before is None or 2 * sent[0] <= before):
+            before, seed = sent[0], seed + 1
+            joined = components(linked(deal(parts, seed)).unionByName(stars))
+            continue
+        # Every item meets every strip of those outside, in the task of its own block.
+        home, strip = (F.pmod(F.xxhash64("rep", F.lit(-1)), F.col(c)) for c in ("blocks", "strips"))
+        each = [F.explode(F.sequence(F.lit(0).cast("long"), F.col(c) - 1)) for c in ("strips", "blocks")]
+        inside = parts.withColumn("home", home).withColumn("strip", each[0])
+        outside = parts.filter("part != main").withColumn("strip", strip).withColumn("home", each[1])
+        tasks = inside.unionByName(outside).select(F.xxhash64(group, "home", "strip").alias("task"), "rep").distinct()
+        return components(linked(tasks).unionByName(stars))
+    return joined

@@ -5,9 +5,9 @@ Each class gets a SuperMinHash signature: an element ranks all slots in an order
 own, so that slots differ less than with independent hashes, and small ranks alone
 decide once every slot is filled. Classes that agree in a band of slots meet in a bucket,
 where their signatures are compared; those that look alike form candidate clusters. Within a
-cluster all pairs are compared on their full sets, in blocks, and what passes is joined
-by union-find. So a link is lost only if no band and no third document brings its two
-documents together.
+cluster the full sets are compared, and what passes is joined by union-find; two documents
+that are joined already need no comparison. So a link is lost only if no band and no third
+document brings its two documents together.
 
 Texts are lower-cased (A-Z). A text with fewer words than a shingle is one shingle; null
 texts and texts without words have none and link with nothing. Repeated rows are alike.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import annotate, inside_texts, mix, rows_of, stored, sums, window_hashes, word_hashes
-from tarmac.llm.groups import LINK, block_tasks, by_task, components, forest_by_id
+from tarmac.llm.groups import forest_by_id, join_alike
 
 SLOTS = 128
 BAND = 4
@@ -156,19 +156,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, block:
     reps = sketches.join(classes.select("rep"), F.col("doc_id") == F.col("rep")).dropDuplicates(["rep"])
 
     # The signatures' estimate is off by 0.035 (one deviation) at a similarity of 0.8.
-    met = block_tasks(reps.select("rep", F.explode("bands").alias("bucket")), "bucket", "rep", 1024)
-    alike = by_task(met.join(reps.select("rep", "signature"), "rep"), _alike(percent / 100 - 0.14), LINK)
-    clusters = stored(components(alike), "clusters")
-
-    tasks = block_tasks(clusters.withColumnRenamed("node", "rep"), "component", "rep", block)
+    clusters = stored(join_alike(reps.select("rep", F.explode("bands").alias("bucket")), "bucket",
+                                 reps.select("rep", "signature"), _alike(percent / 100 - 0.14), 1024), "clusters")
 
     def shingle_sets(part: pa.RecordBatch) -> dict:
         values, first = shingles(part.column("text"), shingle)
         return {"shingles": pa.LargeListArray.from_arrays(first, values.view(np.int64)).cast(pa.list_(pa.int64()))}
 
     chosen = texts.join(clusters.select("node"), F.col("doc_id") == F.col("node")).dropDuplicates(["node"])
-    sets = annotate(chosen, shingle_sets, "shingles array<long>", keep=["node"])
-    linked = components(by_task(tasks.join(sets, F.col("rep") == F.col("node")).drop("node"), _verify(percent), LINK))
+    sets = annotate(chosen, shingle_sets, "shingles array<long>", keep=["node"]).withColumnRenamed("node", "rep")
+    linked = join_alike(clusters.withColumnRenamed("node", "rep"), "component", sets, _verify(percent), block)
 
     answer = classes.join(linked, F.col("rep") == F.col("node"), "left").select(
         *(F.col(c).alias(f"class_{c}") for c in same), F.coalesce("component", "rep").alias("component"))

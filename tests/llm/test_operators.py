@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm import (language_id, license_scan, lm_scoring, mixing, near_dedup, packing, quality_classifier,
+from tarmac.llm import (groups, language_id, license_scan, lm_scoring, mixing, near_dedup, packing, quality_classifier,
                         quality_rules, substring_dedup, vector_dedup)
 from tarmac.llm.common import in_stored_order, tokenizer_file, window_hashes, word_hashes
 from tarmac.llm.groups import components
@@ -78,6 +78,31 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(found[i].n_shingles == len(s) for i, s in sets.items())
 
 
+def test_large_groups_are_joined_without_all_pairs(spark, monkeypatch):
+    """Rows sent grow with a group of near copies, and one far from the group's middle is still joined."""
+    sent = []
+    plain = groups.by_task
+    monkeypatch.setattr(groups, "by_task", lambda rows, *rest: sent.append(rows.count()) or plain(rows, *rest))
+
+    def near(table, starts):
+        rep, at = (table.column(c).to_numpy() for c in ("rep", "at"))
+        for s, e in zip(starts[:-1], starts[1:]):
+            i, j = np.nonzero(np.abs(at[s:e, None] - at[None, s:e]) <= 1)
+            yield groups.forest_by_id(rep[s:e], i, j)
+
+    total = []
+    for n in (2000, 20_000):
+        # Most items are at 0; a few form a chain that starts there, two stand apart together, one alone.
+        place = f"CASE WHEN id < {n - 13} THEN 0D WHEN id < {n - 3} THEN id - {n - 14} WHEN id < {n - 1} THEN 50D ELSE 99D END"
+        items = spark.range(n).selectExpr("id AS rep", "id % 1 AS team", f"CAST({place} AS DOUBLE) AS at")
+        found = {r.node: r.component for r in groups.join_alike(
+            items.select("rep", "team"), "team", items.select("rep", "at"), near, 128).collect()}
+        assert found == {**{i: 0 for i in range(n - 3)}, n - 3: n - 3, n - 2: n - 3}
+        total.append(sum(sent))
+        sent.clear()
+    assert total[1] < 15 * total[0]
+
+
 def test_near_duplicates_of_odd_texts(docs):
     found = answers(near_dedup.near_duplicates(docs))
     assert found[2].component_id == found[3].component_id == 1 and found[1].kept
