@@ -1,9 +1,10 @@
 """Remove passages that repeat an earlier document, found by doubling window lengths.
 
-Half the wanted length is tried first. Of the short windows within each long one only
-the one with the smallest hash is compared across documents, which leaves about one in
-thirteen. Where a short window repeats, the long windows around it are candidates and
-are compared in turn; when no candidate survives a length, nothing longer can repeat.
+Lengths go from about ``shortest`` words to the wanted one, each twice the one before. Of the
+short windows within each long one only the one with the smallest hash is compared across
+documents, which leaves about one in twenty at first. Where it repeats alone the long window
+stays a candidate and is looked at with windows of twice the length; when no candidate
+survives a length, nothing longer can repeat and the search ends.
 A word is removed if a window of ``length`` words that covers it also starts in a
 document with a smaller id. Windows are judged on the texts as they came.
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import (SPACE, annotate, inside_texts, mix, rows_of, slices, spans, stored, text_bytes,
-                               window_hashes, word_hashes)
+                               unused_name, window_hashes, word_hashes)
 
 
 def _smallest(values: np.ndarray, reach: int) -> np.ndarray:
@@ -33,45 +34,44 @@ def _smallest(values: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(out[:len(values) - reach + 1], out[reach - size:])
 
 
-def _windows(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where a window of ``length`` words starts, and the smallest half-length hash within it."""
-    half = length // 2
-    at = np.flatnonzero(inside_texts(first, length, max(len(words) - length + 1, 0)))
-    if not len(at):
-        return at, np.zeros(0, np.uint64)
-    return at, _smallest(window_hashes(words, half), length - half + 1)[at]
+def lengths(shortest: int, length: int) -> list[int]:
+    """Window lengths up to ``length``, each half the next (rounded up), the first at most ``shortest``."""
+    out = [length]
+    while out[0] > max(shortest, 1):
+        out.insert(0, -(-out[0] // 2))
+    return out
 
 
-def _anchors(length: int):
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            words, first = word_hashes(part.column("text"))
-            at, low = _windows(words, first, length)
-            row = rows_of(first)[at]
-            new = np.ones(len(at), bool)
-            new[1:] = (low[1:] != low[:-1]) | (row[1:] != row[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(row[new])), pa.array(low[new].view(np.int64))],
-                names=["doc_id", "hash"])
-
-    return emit
+def _windows(length: int, size: int, before: int | None):
+    """The smallest hash of ``size`` words within each candidate window of ``length`` words.
 
+    Candidates are the windows whose smallest hash of ``before`` words is among the text's
+    ``seeds``; all windows if that is None. Neighbours with the same hash count once.
+    """
 
-def _candidates(length: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words, first = word_hashes(part.column("text"))
-            at, low = _windows(words, first, length)
+            at = np.flatnonzero(inside_texts(first, length, max(len(words) - length + 1, 0)))
             row = rows_of(first)[at]
-            seeds = part.column("seeds")
-            owner = np.repeat(np.arange(len(seeds)), np.diff(np.asarray(seeds.offsets)))
-            # Texts are looked up in their own seeds only: both sides are mixed with the text's number.
-            own = np.unique(seeds.flatten().to_numpy().view(np.uint64) ^ mix(owner.astype(np.uint64)))
-            keep = np.isin(low ^ mix(row.astype(np.uint64)), own)
-            hashes = window_hashes(words, length)[at[keep]]
+            if before and len(at):
+                low = _smallest(window_hashes(words, before), length - before + 1)[at]
+                seeds = part.column("seeds")
+                owner = np.repeat(np.arange(len(seeds)), np.diff(np.asarray(seeds.offsets)))
+                # Texts are looked up in their own seeds only: both sides are mixed with the text's number.
+                own = np.unique(seeds.flatten().to_numpy().view(np.uint64) ^ mix(owner.astype(np.uint64)))
+                keep = np.isin(low ^ mix(row.astype(np.uint64)), own)
+                at, row = at[keep], row[keep]
+            hashes = np.zeros(0, np.uint64)
+            if len(at):
+                hashes = _smallest(window_hashes(words, size), length - size + 1)[at]
+            if size < length:
+                new = np.ones(len(at), bool)
+                new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+                at, row, hashes = at[new], row[new], hashes[new]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(row[keep])), pa.array(hashes.view(np.int64)),
-                 pa.array((at[keep] - first[row[keep]]).astype(np.int32))], names=["doc_id", "hash", "at"])
+                [part.column("doc_id").take(pa.array(row)), pa.array(hashes.view(np.int64)),
+                 pa.array((at - first[row]).astype(np.int32))], names=["doc_id", "hash", "at"])
 
     return emit
 
@@ -82,26 +82,31 @@ def _shared(windows: DataFrame) -> DataFrame:
         "earliest < latest").select("hash", "earliest")
 
 
-def repeated_windows(docs: DataFrame, length: int) -> DataFrame | None:
+def repeated_windows(docs: DataFrame, length: int, shortest: int = 13) -> DataFrame | None:
     """Per document, where windows start that an earlier document has too; None if nowhere."""
-    texts = docs.select("doc_id", "text")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    anchors = texts.mapInArrow(_anchors(length), f"doc_id {kind}, hash long")
-    seeds = stored(anchors.join(_shared(anchors), "hash").groupBy("doc_id").agg(
-        F.collect_set("hash").alias("seeds")), "seeds")
-    if seeds.isEmpty():
-        return None
-    windows = texts.join(seeds, "doc_id").mapInArrow(_candidates(length), f"doc_id {kind}, hash long, at int")
-    windows = stored(windows, "windows")
+    candidates = texts = docs.select("doc_id", "text")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, hash long, at int"
+    before = None
+    for size in lengths(shortest, length):
+        windows = candidates.mapInArrow(_windows(length, size, before), schema)
+        if before:
+            windows = stored(windows, "windows")
+        if size == length:
+            break
+        seeds = stored(windows.select("doc_id", "hash").join(_shared(windows), "hash").groupBy("doc_id").agg(
+            F.collect_set("hash").alias("seeds")), "seeds")
+        if seeds.isEmpty():
+            return None
+        candidates, before = texts.join(seeds, "doc_id"), size
     return windows.join(_shared(windows), "hash").filter("earliest < doc_id").groupBy("doc_id").agg(
         F.collect_set("at").alias("repeats"))
 
 
-def _cut(length: int):
+def _cut(length: int, where: str):
     """Leave out the words that repeated windows cover, each with the white space after it."""
 
     def cut(part: pa.RecordBatch) -> dict:
-        texts, repeats = part.column("text"), part.column("repeats")
+        texts, repeats = part.column("text"), part.column(where)
         data, offsets = text_bytes(texts)
         starts, _, first = spans(~SPACE[data], offsets)
         count = np.diff(np.asarray(repeats.offsets)) if repeats.null_count < len(repeats) else np.zeros(len(texts), int)
@@ -133,14 +138,13 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and with n_words and n_removed."""
     repeats = repeated_windows(docs, length)
-    kept = [c for c in docs.columns if c != "repeats"]
-    docs = docs.select(*kept)
+    where, owner = unused_name(docs, "repeats"), unused_name(docs, "repeat_id")
     if repeats is None:
-        joined = docs.withColumn("repeats", F.lit(None).cast("array<int>"))
+        joined = docs.withColumn(where, F.lit(None).cast("array<int>"))
     else:
-        joined = docs.join(repeats.withColumnRenamed("doc_id", "repeat_id"),
-                           F.col("doc_id") == F.col("repeat_id"), "left").drop("repeat_id")
-    return annotate(joined, _cut(length), "text string, n_words long, n_removed long", keep=kept)
+        own = repeats.select(F.col("doc_id").alias(owner), F.col("repeats").alias(where))
+        joined = docs.join(own, F.col("doc_id") == F.col(owner), "left").drop(owner)
+    return annotate(joined, _cut(length, where), "text string, n_words long, n_removed long", keep=docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,19 @@ def test_repeated_passages_match_brute_force(docs):
         assert gone or row.text == dict((r[0], r[1]) for r in documents())[doc_id]
 
 
+def test_repeats_are_found_at_every_length(spark):
+    """A passage shared by two texts is cut from ``length`` words on, whatever the lengths tried before."""
+    rows = [(n, i, f"{prose(50 * n + i, 30)} {prose(n, n)} {prose(90 * n + i, 30)}") for n in (6, 7, 49, 50, 130)
+            for i in (1, 2)]
+    df = spark.createDataFrame([(10 * n + i, t, "own") for n, i, t in rows], "doc_id long, text string, repeats string")
+    assert substring_dedup.lengths(13, 50) == [13, 25, 50] and substring_dedup.lengths(13, 1) == [1]
+    for length in (7, 50, 128):
+        found = answers(substring_dedup.remove_repeats(df, length))
+        assert {i: r.n_removed for i, r in found.items() if r.n_removed} == {
+            10 * n + 2: n for n in (7, 49, 50, 130) if n >= length}
+        assert all(r.repeats == "own" for r in found.values())
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = WORD.findall(prose(9, 150))
     rng, rows = random.Random(3), []
@@ -158,9 +171,11 @@ def test_packing_keeps_every_token_once(docs):
 
     path = tokenizer_file(TOKENIZER)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    pieces = packing.pack(docs, path, length=256, open_sequences=4).collect()
-    for doc_id, text, *_ in documents()[1:-1]:
+    # Texts that spell a special token are made up for the test.
+    odd = [(100 + i, t) for i, t in enumerate(["one <|endoftext|> two", "<|ENDOFTEXT|>", "<|endoftext|>" * 3])]
+    rows = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(odd, "doc_id long, text string"))
+    pieces = packing.pack(rows, path, length=256, open_sequences=4).collect()
+    for doc_id, text, *_ in documents()[1:-1] + odd:
         ids = plain.encode(text or "", add_special_tokens=False).ids + [1]
         own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
         assert [i for p in own for i in np.frombuffer(p.ids, "<u4")] == ids
