@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +42,15 @@ class WordTokenizer:
     """Token ids of whole texts for a lower-casing tokenizer that joins nothing across words.
 
     Encodes each distinct word once and looks the rest up. At most ``most`` words are kept.
+    Texts that spell one of the tokenizer's special tokens are encoded as a whole.
     """
 
     def __init__(self, path: str, most: int = 500_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.whole = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.most = most
@@ -69,6 +73,18 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's first id."""
+        marked = np.zeros(len(texts), bool)
+        for token in self.special:
+            marked |= pc.match_substring(texts, token, ignore_case=True).fill_null(False).to_numpy(False)
+        if not marked.any():
+            return self._encode_words(texts)
+        ids, first = self._encode_words(pc.if_else(pa.array(marked), "", texts))
+        own = np.split(ids, first[1:-1])
+        for i in np.flatnonzero(marked):
+            own[i] = np.array(self.whole.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(own), np.append(0, np.cumsum([len(x) for x in own]))
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
         data = LOWER[data]
         letter, apart = IS_ASCII_LETTER[data], IS_APART[data]
