@@ -13,6 +13,7 @@ letter get the language ``und`` and score 0, as does every text if nothing was l
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import LOWER, annotate, held_out, text_bytes
+from tarmac.llm.common import LOWER, annotate, held_out, slices, stored, text_bytes
 
 UNKNOWN = "und"
 BLOCK = 128
@@ -78,41 +79,75 @@ def _pieces(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.
     return starts, np.minimum(starts + size, offsets[text + 1]), text
 
 
+def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """``per_language`` different texts of each language, chosen by their hashes: lang, nth, text."""
+    rows = labelled.filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select(
+        "lang", F.xxhash64("text").alias("mark"), "text")
+    # First chosen within shares of the hashes, so that no task gets the candidates of all.
+    by_share = Window.partitionBy("lang", F.pmod("mark", F.lit(64))).orderBy("mark")
+    few = rows.select("lang", "mark").distinct().withColumn("nth", F.row_number().over(by_share)).filter(
+        F.col("nth") <= per_language)
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("mark"))
+    chosen = few.withColumn("nth", nth).filter(F.col("nth") <= per_language)
+    return rows.join(F.broadcast(chosen), ["lang", "mark"]).groupBy("lang", "nth").agg(F.min("text").alias("text"))
+
+
+def _spread(max_n: int, piece: int):
+    """How many pieces of text hold each n-gram."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spread = np.zeros(1 << 18, np.int64)
+        for part in slices(batches):
+            data, offsets = text_bytes(part.column("text"))
+            for start, end, _ in zip(*_pieces(offsets, piece)):
+                spread[np.unique(np.concatenate([s for _, s, _ in _grams(LOWER[data[start:end]], max_n)]))] += 1
+        slot = np.flatnonzero(spread)
+        yield pa.RecordBatch.from_pydict({"slot": slot, "pieces": spread[slot]})
+
+    return count
+
+
+def _mean_presence(slots: np.ndarray, max_n: int, piece: int):
+    """Each text's normalised n-gram presence, averaged over its pieces by their size."""
+
+    def measure(part: pa.RecordBatch) -> dict:
+        data, offsets = text_bytes(part.column("text"))
+        data = LOWER[data]
+        starts, ends, text = _pieces(offsets, piece)
+        total = np.zeros((part.num_rows, int(slots.max()) + 1))
+        for at in range(0, len(starts), BLOCK):
+            s, e = starts[at:at + BLOCK], ends[at:at + BLOCK]
+            x = _presence(data[s[0]:e[-1]], s - s[0], e - s[0], slots, max_n)
+            x *= ((e - s) / np.sqrt(np.maximum(x.sum(1), 1)))[:, None]
+            np.add.at(total, text[at:at + BLOCK], x)
+        total /= np.diff(offsets)[:, None]
+        return {"presence": [row.astype(np.float32).tobytes() for row in total]}
+
+    return measure
+
+
 def fit(labelled: DataFrame, per_language: int = 300, landmarks: int = 64, max_n: int = 4,
         features: int = 4096, piece: int = 4096, ridge: float = 1e-2) -> LanguageModel:
     """Learn from the columns text and lang of ``labelled``.
 
-    At most ``per_language`` texts of a language are used, chosen by a hash of the text,
-    and of each a passage of at most ``piece`` characters from a place chosen likewise.
-    ``landmarks`` of them per language span the Nystrom map.
+    At most ``per_language`` different texts of a language are used, chosen by a hash of the text,
+    and these as a whole: in pieces of ``piece`` bytes, as texts are scored. ``landmarks`` of them
+    per language span the Nystrom map. The driver gets ``features`` numbers for each chosen text.
     """
-    mark = F.xxhash64("text")
-    where = F.pmod(mark, F.greatest(F.length("text") - piece, F.lit(1))) + 1
-    passages = labelled.filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select(
-        "lang", mark.alias("mark"), F.substring(F.col("text"), where.cast("int"), F.lit(piece)).alias("passage"))
-    # First chosen within shares of the input partitions, so that no task gets the candidates of all.
-    by_share = Window.partitionBy("lang", "share").orderBy("mark", "passage")
-    few = (passages.withColumn("share", F.spark_partition_id() % 64)
-           .withColumn("nth", F.row_number().over(by_share)).filter(F.col("nth") <= per_language))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("mark", "passage"))
-    rows = few.withColumn("nth", nth).filter(F.col("nth") <= per_language).orderBy("lang", "nth").collect()
-    languages = sorted({r.lang for r in rows})
-    if not languages:
+    texts = stored(_sample(labelled, per_language), "language_sample")
+    spread = texts.mapInArrow(_spread(max_n, piece), "slot long, pieces long").groupBy("slot").agg(
+        F.sum("pieces").alias("pieces")).orderBy(F.desc("pieces"), "slot").limit(features)
+    # The n-grams that the most pieces hold, but no more than ``features`` of them.
+    top = [r.slot for r in spread.collect()]
+    if not top:
         return LanguageModel([], np.zeros(1, np.int32), np.zeros((1, 0), np.float32), max_n, piece)
-
-    data, offsets = text_bytes(pa.array([r.passage for r in rows]))
-    data = LOWER[data]
-    # The n-grams that the most passages hold, but no more than ``features`` of them.
-    spread = np.zeros(1 << 18, np.int32)
-    for start, end in zip(offsets[:-1], offsets[1:]):
-        spread[np.unique(np.concatenate([s for _, s, _ in _grams(data[start:end], max_n)]))] += 1
-    top = np.argsort(-spread, kind="stable")[:features]
-    top = top[spread[top] > 0]
     slots = np.full(1 << 18, -1, np.int32)
     slots[top] = np.arange(len(top))
 
-    x = _presence(data, offsets[:-1], offsets[1:], slots, max_n).astype(np.float64)
-    x /= np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
+    rows = annotate(texts, _mean_presence(slots, max_n, piece), "presence binary", keep=["lang", "nth"]).orderBy(
+        "lang", "nth").collect()
+    languages = sorted({r.lang for r in rows})
+    x = np.frombuffer(b"".join(r.presence for r in rows), np.float32).reshape(len(rows), -1).astype(np.float64)
     marks = x[[i for i, r in enumerate(rows) if r.nth <= landmarks]]
     values, vectors = np.linalg.eigh(marks @ marks.T)
     good = values > 1e-6 * values.max()
