@@ -122,25 +122,26 @@ def join_alike(members: DataFrame, group: str, features: DataFrame, compare: Cal
     still joins much. Then the items outside its largest part are compared with all of the group.
     Near copies are joined by then but for a few, so the rows sent grow with the group, not with its square.
     """
-    counts = members.groupBy(group).agg(F.count("*").alias("members")).filter("members > 1")
-    placed = members.join(counts, group).withColumn("blocks", F.ceil(F.col("members") / size))
+    members = members.select(F.col(group).alias("team"), "rep")
+    counts = members.groupBy("team").agg(F.count("*").alias("members")).filter("members > 1")
+    placed = members.join(counts, "team").withColumn("blocks", F.ceil(F.col("members") / size))
 
     def linked(tasks: DataFrame) -> DataFrame:
         return by_task(tasks.select("task", "rep").join(features, "rep"), compare, LINK)
 
     def deal(rows: DataFrame, seed: int) -> DataFrame:
         block = F.pmod(F.xxhash64("rep", F.lit(seed)), F.col("blocks"))
-        return rows.withColumn("task", F.xxhash64(group, block))
+        return rows.withColumn("task", F.xxhash64("team", block))
 
     joined = components(linked(deal(placed, 0)))
     large, seed, before = stored(placed.filter("blocks > 1"), "large_groups"), 0, None
     while not large.isEmpty():
         parts = large.join(joined, F.col("rep") == F.col("node"), "left").select(
-            group, "rep", "blocks", F.coalesce("component", "rep").alias("part"))
-        sizes = parts.groupBy(group, "part").agg(F.count("*").alias("n")).groupBy(group).agg(
+            "team", "rep", "blocks", F.coalesce("component", "rep").alias("part"))
+        sizes = parts.groupBy("team", "part").agg(F.count("*").alias("n")).groupBy("team").agg(
             F.max_by("part", F.struct("n", "part")).alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
         open_ = sizes.filter("outside > 0").withColumn("strips", F.ceil(F.col("outside") / size))
-        parts = stored(parts.join(open_, group), "parts")
+        parts = stored(parts.join(open_, "team"), "parts")
         sent = parts.agg(F.sum("strips"), F.count("*")).first()
         if not sent[1]:
             break
@@ -154,6 +155,6 @@ def join_alike(members: DataFrame, group: str, features: DataFrame, compare: Cal
         each = [F.explode(F.sequence(F.lit(0).cast("long"), F.col(c) - 1)) for c in ("strips", "blocks")]
         inside = parts.withColumn("home", home).withColumn("strip", each[0])
         outside = parts.filter("part != main").withColumn("strip", strip).withColumn("home", each[1])
-        tasks = inside.unionByName(outside).select(F.xxhash64(group, "home", "strip").alias("task"), "rep").distinct()
+        tasks = inside.unionByName(outside).select(F.xxhash64("team", "home", "strip").alias("task"), "rep").distinct()
         return components(linked(tasks).unionByName(stars))
     return joined

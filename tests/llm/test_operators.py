@@ -107,9 +107,9 @@ def test_large_groups_are_joined_without_all_pairs(spark, monkeypatch):
     for n in (2000, 20_000):
         # Most items are at 0; a few form a chain that starts there, two stand apart together, one alone.
         place = f"CASE WHEN id < {n - 13} THEN 0D WHEN id < {n - 3} THEN id - {n - 14} WHEN id < {n - 1} THEN 50D ELSE 99D END"
-        items = spark.range(n).selectExpr("id AS rep", "id % 1 AS team", f"CAST({place} AS DOUBLE) AS at")
+        items = spark.range(n).selectExpr("id AS rep", "id % 1 AS component", f"CAST({place} AS DOUBLE) AS at")
         found = {r.node: r.component for r in groups.join_alike(
-            items.select("rep", "team"), "team", items.select("rep", "at"), near, 128).collect()}
+            items.select("rep", "component"), "component", items.select("rep", "at"), near, 128).collect()}
         assert found == {**{i: 0 for i in range(n - 3)}, n - 3: n - 3, n - 2: n - 3}
         total.append(sum(sent))
         sent.clear()
