@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import stored
@@ -14,6 +14,18 @@ from tarmac.llm.common import stored
 LINK = "a long, b long"
 
 
+def dealt_tasks(members: DataFrame, group: str, size: int, deal: Column) -> DataFrame:
+    """``members`` with a ``task``: their group, or one of the parts a group of over ``size`` is dealt into.
+
+    ``deal`` is a number that says which members stay together: the parts are its remainders.
+    Every member has one task, so the rows grow with the members, whatever the groups' sizes.
+    """
+    counts = members.groupBy(group).agg(F.count("*").alias("members")).filter("members > 1")
+    parts = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.col("members") / size, F.lit(1))))).cast("long")
+    return members.join(counts, group).withColumn(
+        "task", F.xxhash64(F.col(group), F.pmod(deal, parts))).drop("members")
+
+
 def block_tasks(members: DataFrame, group: str, item: str, size: int) -> DataFrame:
     """``members`` with a ``task`` and a ``block``, so that any two members of a group share a task.
 

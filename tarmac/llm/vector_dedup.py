@@ -6,8 +6,12 @@ neighbours of every vector to each other, and each keeps the best it has met, un
 any new neighbour turns up. Only neighbours above ``FLOOR`` are kept: two vectors that
 link to a third are never less alike than that.
 
+Large buckets are cut by further hyperplanes, and what these leave together, like the followers
+of a popular vector, is dealt into parts at random: each vector is sent once, not once per part,
+and the next rounds bring together what was parted.
+
 A list may be full of links (saturated), so lists are not the answer yet. Every link met is
-joined by union-find, and each component is compared completely, in blocks, which
+joined by union-find, and each component is compared completely, in large blocks, which
 enlarges saturated lists to all their links. Two vectors without other neighbours can only
 meet in a bucket, so there are as many sets of hyperplanes as that takes, more for larger
 tables. An audit compares a sample of vectors with all others, and one of those outside large
@@ -28,9 +32,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import stored
-from tarmac.llm.groups import block_tasks, by_task, components, forest_by_id
+from tarmac.llm.groups import block_tasks, by_task, components, dealt_tasks, forest_by_id
 
 FLOOR = 0.8
+BLOCK = 4096
+FINER = 16
 MET = "a long, b long, cosine double"
 
 
@@ -86,21 +92,28 @@ def _best(met: DataFrame, neighbours: int) -> DataFrame:
 
 
 def _buckets(reps: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
-    """Each vector's bucket in each of ``tables`` sets of random hyperplanes."""
+    """Each vector's bucket in each of ``tables`` sets of random hyperplanes.
+
+    ``finer`` tells on which sides of ``FINER`` further hyperplanes the vector lies.
+    """
 
     def throw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
         for batch in batches:
-            names = []
+            names, finer = [], []
             for unit in batch.column("unit").to_pylist():
                 x = np.frombuffer(unit)
                 if len(x) not in planes:
-                    planes[len(x)] = np.random.default_rng([seed, len(x)]).normal(size=(len(x), tables * bits))
-                sides = np.packbits((x @ planes[len(x)] > 0).reshape(tables, bits), axis=1)
-                names += [f"{len(x)} {t} {side.tobytes().hex()}" for t, side in enumerate(sides)]
-            yield pa.RecordBatch.from_pydict({"rep": np.repeat(batch.column("rep").to_numpy(), tables), "bucket": names})
+                    planes[len(x)] = np.random.default_rng([seed, len(x)]).normal(size=(len(x), tables * (bits + FINER)))
+                above = (x @ planes[len(x)] > 0).reshape(tables, bits + FINER)
+                names += [f"{len(x)} {t} {side.tobytes().hex()}"
+                          for t, side in enumerate(np.packbits(above[:, :bits], axis=1))]
+                finer.append(above[:, bits:] @ (1 << np.arange(FINER)))
+            yield pa.RecordBatch.from_pydict({
+                "rep": np.repeat(batch.column("rep").to_numpy(), tables), "bucket": names,
+                "finer": np.concatenate(finer) if finer else np.zeros(0, np.int64)})
 
-    return reps.select("rep", "unit").mapInArrow(throw, "rep long, bucket string")
+    return reps.select("rep", "unit").mapInArrow(throw, "rep long, bucket string, finer long")
 
 
 def tables_needed(bits: int, threshold: float, unmet: float = 1e-4) -> int:
@@ -157,18 +170,28 @@ def _links_of(asked: list[tuple[int, bytes]], reps: DataFrame, threshold: float)
     return reps.select("rep", "unit").mapInArrow(search, "x long, q long").filter("x != q")
 
 
-def _count(threshold: float):
+def _count(threshold: float, strip: int = 512):
     """How many vectors each one links to within a task; a pair counts in one task only."""
 
     def count(table: pa.Table, starts: np.ndarray) -> Iterator[dict]:
-        ids, block, copies = (table.column(c).to_numpy() for c in ("rep", "block", "copies"))
-        for s, cosine in _matrices(table, starts):
-            own = slice(s, s + len(cosine))
-            linked = cosine >= threshold
-            np.fill_diagonal(linked, False)
-            if (block[own] != block[s]).any():
-                linked &= block[own][:, None] != block[own]
-            yield {"rep": ids[own], "links": (linked @ copies[own].astype(np.float64)).astype(np.int64)}
+        ids, block = (table.column(c).to_numpy() for c in ("rep", "block"))
+        copies, units = table.column("copies").to_numpy().astype(np.float64), table.column("unit")
+        for s, e in zip(starts[:-1], starts[1:]):
+            x = np.frombuffer(b"".join(units[s:e].to_pylist())).reshape(e - s, -1)
+            own, links = copies[s:e], np.zeros(e - s)
+            first = block[s:e] == block[s]
+            left = np.flatnonzero(first)
+            right = left if first.all() else np.flatnonzero(~first)
+            other = x[right].T
+            for at in range(0, len(left), strip):
+                few = left[at:at + strip]
+                linked = x[few] @ other >= threshold
+                if right is left:
+                    linked[np.arange(len(few)), np.arange(at, at + len(few))] = False
+                else:
+                    links[right] += own[few] @ linked
+                links[few] += linked @ own[right]
+            yield {"rep": ids[s:e], "links": links.astype(np.int64)}
 
     return count
 
@@ -185,15 +208,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, neighbours: int =
 
     met = None
     while True:
-        tasks = block_tasks(_buckets(reps, tables, bits, seed), "bucket", "rep", 4 * bucket)
+        thrown = dealt_tasks(_buckets(reps, tables, bits, seed), "bucket", 4 * bucket, F.col("finer")).select("task", "rep")
+        tasks = dealt_tasks(thrown.withColumnRenamed("task", "bucket"), "bucket", 4 * bucket, F.xxhash64("rep"))
         start = by_task(tasks.join(reps, "rep"), _meet(neighbours, threshold), MET)
         met = stored(start if met is None else start.unionByName(met), "met")
-        graph, size = stored(_best(met, neighbours), "graph"), 0
-        while (now := graph.count()) > 1.001 * size:
-            size = now
+        graph, total, turn = stored(_best(met, neighbours), "graph"), 0, 0
+        while (now := graph.agg(F.sum("cosine")).first()[0] or 0) > 1.001 * total:
+            total, turn = now, turn + 1
             both = graph.select("a", "b").unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b")))
             around = both.unionByName(both.select("a", F.col("a").alias("b"))).distinct().withColumnRenamed("b", "rep")
-            tasks = block_tasks(around, "a", "rep", 4 * bucket)
+            tasks = dealt_tasks(around, "a", 4 * bucket, F.xxhash64("rep", F.lit(turn)))
             new = stored(by_task(tasks.join(reps, "rep"), _meet(neighbours, threshold), MET).distinct(), "met")
             met = met.unionByName(new)
             graph = stored(_best(graph.unionByName(new), neighbours), "graph")
@@ -202,7 +226,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, neighbours: int =
             break
         tables, seed = 2 * tables, seed + 1
 
-    tasks = block_tasks(joined.withColumnRenamed("node", "rep"), "component", "rep", 4 * bucket)
+    tasks = block_tasks(joined.withColumnRenamed("node", "rep"), "component", "rep", BLOCK)
     counted = by_task(tasks.join(reps, "rep"), _count(threshold), "rep long, links long").groupBy("rep").agg(
         F.sum("links").alias("links"))
     answer = reps.join(counted, "rep", "left").join(joined, F.col("rep") == F.col("node"), "left").select(

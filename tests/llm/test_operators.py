@@ -143,6 +143,26 @@ def test_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(240, 246))
 
 
+def test_rows_sent_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    sent, plain = [], groups.by_task
+    monkeypatch.setattr(vector_dedup, "by_task", lambda rows, *rest: sent.append(rows.count()) or plain(rows, *rest))
+    total = []
+    for n in (2000, 20_000):
+        # A tight group, one that is only partly linked, and pairs that stand alone.
+        rng = np.random.default_rng(n)
+        centre = np.repeat(rng.normal(size=(2 + n // 40, 24)), [n // 2, n // 2 - 2 * (n // 40), *[2] * (n // 40)], 0)
+        spread = np.repeat([0.05, 0.17, 0.05], [n // 2, n // 2 - 2 * (n // 40), 2 * (n // 40)])
+        x = centre + rng.normal(size=centre.shape) * spread[:, None]
+        found = vector_dedup.near_vectors(spark.createDataFrame(
+            pa.table({"vec_id": np.arange(n), "embedding": list(x)}))).toPandas().sort_values("vec_id")
+        x /= np.linalg.norm(x, axis=1)[:, None]
+        links = np.concatenate([(x[i:i + 1000] @ x.T >= 0.95).sum(1) - 1 for i in range(0, n, 1000)])
+        assert (found.n_links.to_numpy() == links).mean() > 0.999
+        total.append(sum(sent))
+        sent.clear()
+    assert total[1] < 15 * total[0]
+
+
 def test_audit_sees_lost_pairs_beside_a_large_group(spark):
     rng = np.random.default_rng(7)
     x = np.vstack([np.repeat(rng.normal(size=(1, 32)), 600, 0), np.repeat(rng.normal(size=(100, 32)), 2, 0)])
