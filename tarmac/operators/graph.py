@@ -45,50 +45,42 @@ def reachable(edges: DataFrame, k: int = 3) -> DataFrame:
     return reach.select("origin", "dest", F.col("legs").cast("int").alias("legs"))
 
 
-def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-                 max_iter: int = 300, check_every: int = 5) -> DataFrame:
+def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+                 steps: int = 8, max_rounds: int = 40) -> DataFrame:
     """Stationary score of a random walk over flights (PageRank with teleport).
 
     ``score(b) = (1 - d) / N + d * (sum over a of score(a) * w(a, b) / W(a)
-    + dangling mass / N)``. Each step spreads scores along weighted edges with a
-    join and a grouped sum; the teleport and dangling terms are restored by
-    adding back the mass missing from the total, a single scalar per step.
-    Stops when the L1 change of one step falls below ``tol`` (checked every
-    ``check_every`` steps); the remaining error is then below ``tol * d / (1 - d)``.
+    + dangling mass / N)``. The dangling mass reaches all airports alike, so the steps leave it
+    out and the scores are scaled to a sum of 1 once, at the end. A round of ``steps`` steps is
+    one Spark job, each step a join with the edges and a grouped sum. Rounds end when one changes
+    the scores by less than ``tol`` (L1, relative); what is left is smaller still, as every
+    step shrinks it by ``d`` at least.
     """
     spark = flights.sparkSession
     work = run_folder(spark, "airport-rank")
-    w = groups_where(flights.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("w")),
-                     ["origin", "dest"])
+    w = materialize(groups_where(flights.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("w")),
+                                 ["origin", "dest"]), f"{work}/weights")
     out_weight = w.groupBy("origin").agg(F.sum("w").alias("out_w"))
-    edges = (w.join(out_weight, "origin")
-             .select(F.col("origin").alias("src"), F.col("dest").alias("dst"),
-                     (F.col("w") / F.col("out_w")).alias("p")))
-    edges = materialize(edges, f"{work}/edges")
+    edges = materialize(w.join(out_weight, "origin").select(
+        F.col("origin").alias("src"), F.col("dest").alias("dst"),
+        (damping * F.col("w") / F.col("out_w")).alias("p")), f"{work}/edges")
     nodes = materialize(w.select(F.explode(F.array("origin", "dest")).alias("airport"))
                         .distinct(), f"{work}/nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "airport string, score double")
-    score = materialize(nodes.select("airport", F.lit(1.0 / n).alias("score")), f"{work}/score0")
-    for i in range(1, max_iter + 1):
-        spread = (score.join(edges, score["airport"] == edges["src"])
-                  .groupBy(F.col("dst").alias("airport"))
-                  .agg(F.sum(F.col("score") * F.col("p")).alias("s")))
-        moved = (nodes.join(spread, "airport", "left")
-                 .select("airport", (F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("y")))
-        moved = materialize(moved, f"{work}/moved{i}")
-        kept = moved.agg(F.sum("y")).first()[0] or 0.0
-        # The next score is a cheap projection of the stored step, so it is not written.
-        nxt = moved.select("airport", (F.col("y") + F.lit((1.0 - kept) / n)).alias("score"))
-        if i % check_every == 0 or i == max_iter:
-            change = (nxt.alias("a").join(score.alias("b"), "airport")
-                      .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0])
-            score = nxt
-            if change is not None and change < tol:
-                break
-        else:
-            score = nxt
-    else:
-        raise RuntimeError(f"airport_rank did not converge to {tol} in {max_iter} steps")
-    return score.select("airport", "score")
+    teleport = nodes.select("airport", F.lit((1 - damping) / n).alias("score"))
+    score = nodes.select("airport", F.lit(1 / n).alias("score"))
+    for i in range(1, max_rounds + 1):
+        after = score
+        for _ in range(steps):
+            moved = after.join(edges, F.col("airport") == F.col("src")).select(
+                F.col("dst").alias("airport"), (F.col("score") * F.col("p")).alias("score"))
+            after = moved.unionByName(teleport).groupBy("airport").agg(F.sum("score").alias("score"))
+        after = materialize(after, f"{work}/round{i}")
+        total, change = after.join(score.withColumnRenamed("score", "before"), "airport").agg(
+            F.sum("score"), F.sum(F.abs(F.col("score") - F.col("before")))).first()
+        if change < tol * total:
+            return after.select("airport", (F.col("score") / total).alias("score"))
+        score = after
+    raise RuntimeError(f"airport_rank did not converge to {tol} in {max_rounds * steps} steps")
