@@ -45,7 +45,7 @@ def reachable(edges: DataFrame, k: int = 3) -> DataFrame:
     return reach.select("origin", "dest", F.col("legs").cast("int").alias("legs"))
 
 
-def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                  steps: int = 8, max_rounds: int = 40) -> DataFrame:
     """Stationary score of a random walk over flights (PageRank with teleport).
 
