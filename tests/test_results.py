@@ -1,5 +1,6 @@
 """The results that are stored together, and the streams over landed batches."""
 
+import datetime
 import os
 
 import pytest
@@ -96,3 +97,21 @@ def test_landed_stream_resumes_and_starts_afresh(spark, sf0001, scratch):
     assert resumed == shown(landed.all_results(rows, f"{scratch}/other")) != before
     assert shown(landed.all_results(early, scratch, fresh=True)) == before
     assert landed.all_results(rows.limit(0), f"{scratch}/none").count() == 0
+
+
+def test_alert_days_are_summed_without_python_calls(spark):
+    # Made-up delays: the fifth flight of 1 May raises the alert, later ones change nothing.
+    def reported(hour, *delays):
+        rows = [("ATL", datetime.date(2008, 5, 1), d * 1e6, datetime.datetime(2008, 5, 1, hour, i), 0, 100 * hour + i)
+                for i, d in enumerate(delays)]
+        return spark.createDataFrame(rows, "airport string, flight_date date, delay double, broker_time timestamp_ntz, "
+                                           "kafka_partition int, kafka_offset long")
+
+    parts = None
+    for new in (reported(8, 40.0, 20.0, 30.0), reported(9, 30.0, 30.0, 90.0), reported(10, -500.0)):
+        before = None if parts is None else alerts.days_so_far(parts)
+        part = alerts.add_flights(new, before, 5, 30.0)
+        assert "Python" not in part._jdf.queryExecution().executedPlan().toString()
+        parts = part if parts is None else parts.unionByName(part)
+    day = alerts.days_so_far(parts).collect()
+    assert [tuple(r)[2:] for r in day] == [(7, -260e6, datetime.datetime(2008, 5, 1, 9, 1), 5, 30.0)]
