@@ -115,3 +115,9 @@ def test_alert_days_are_summed_without_python_calls(spark):
         parts = part if parts is None else parts.unionByName(part)
     day = alerts.days_so_far(parts).collect()
     assert [tuple(r)[2:] for r in day] == [(7, -260e6, datetime.datetime(2008, 5, 1, 9, 1), 5, 30.0)]
+
+
+def test_backtest_parses_the_lines_once(spark, sf0001):
+    # The result is made from stored monthly sums, so its own plan has no parse left to repeat.
+    plan = batch.best_carrier_backtest(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "split(" not in plan
