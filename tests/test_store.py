@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tarmac.operators.aggregate import latest_by_key
 from tarmac.operators.lookup import only_wanted
@@ -121,3 +122,14 @@ def test_few_lookups_read_little_of_a_stored_table(spark, scratch):
     assert rows_scanned(few) < 80_000
     assert rows_of(only_wanted(store.read("t"), wanted, ["origin", "dest"], most=5)) == rows_of(wanted)
     assert only_wanted(store.read("t"), wanted.limit(0), ["origin", "dest"]).count() == 0
+
+
+def test_partitioned_tables_are_written_without_a_sort(spark, scratch, monkeypatch):
+    # Spark leaves out the sort by partition if a task may keep several files open.
+    key, at_write = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (at_write.append(int(spark.conf.get(key))), write(*a, **k)))
+    before = spark.conf.get(key)
+    stored = replace_table(table(spark, ("a", 1), ("b", 2), ("a", 3)), f"{scratch}/by-k", partition_by=["k"])
+    assert rows_of(stored) == [("a", 1), ("a", 3), ("b", 2)]
+    assert at_write[0] > 1 and spark.conf.get(key) == before
