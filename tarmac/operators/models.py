@@ -11,7 +11,7 @@ thousands of routes overfits.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -56,6 +56,12 @@ def _tuned(estimator, grid, evaluator) -> TrainValidationSplit:
                                 trainRatio=0.8, parallelism=2, seed=7)
 
 
+def _fit(train: DataFrame, tuned: TrainValidationSplit, label: str) -> PipelineModel:
+    """Encode the schedules, then fit. Tuning caches the rows it gets, so these have two columns only."""
+    encoder = Pipeline(stages=_features()).fit(train)
+    return PipelineModel([*encoder.stages, tuned.fit(encoder.transform(train).select("features", label))])
+
+
 def _training_rows(rows: DataFrame) -> DataFrame:
     train = rows.where(F.col("is_training") & F.col("arr_delay").isNotNull())
     if train.isEmpty():
@@ -70,7 +76,7 @@ def arrival_delay_model(rows: DataFrame, regs=(1.0, 10.0, 100.0, 1000.0)):
                           solver="l-bfgs", maxIter=30)
     grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
     tuned = _tuned(lr, grid, RegressionEvaluator(labelCol="arr_delay", metricName="rmse"))
-    return Pipeline(stages=[*_features(), tuned]).fit(train)
+    return _fit(train, tuned, "arr_delay")
 
 
 def late_arrival_model(rows: DataFrame, regs=(0.01, 0.1, 1.0)):
@@ -79,7 +85,7 @@ def late_arrival_model(rows: DataFrame, regs=(0.01, 0.1, 1.0)):
     clf = LogisticRegression(featuresCol="features", labelCol="late", maxIter=30)
     grid = ParamGridBuilder().addGrid(clf.regParam, list(regs)).build()
     tuned = _tuned(clf, grid, BinaryClassificationEvaluator(labelCol="late"))
-    return Pipeline(stages=[*_features(), tuned]).fit(train)
+    return _fit(train, tuned, "late")
 
 
 def score_delay(model, rows: DataFrame, id_cols=("file_name", "line_no")) -> DataFrame:
