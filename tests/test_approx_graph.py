@@ -138,3 +138,17 @@ def test_heavy_airports_stream_within_bounds(spark, sf001):
             assert airport not in got
     for airport, est in got.items():
         assert abs(est - exact[airport]) <= 0.005 * total
+
+
+def test_models_learn_from_narrow_rows_in_small_parts(spark, sf0001, monkeypatch):
+    from tarmac.operators import models
+    from tarmac.session import settings
+    monkeypatch.setattr(batch, "SMALL_FILES", {"spark.sql.files.maxRecordsPerFile": 200})
+    seen = []
+    monkeypatch.setattr(models.TrainValidationSplit, "fit", lambda self, rows: seen.append(rows))
+    rows = batch._model_rows(spark, sf0001)
+    with settings(spark, batch.SMALL_PARTS):
+        models.arrival_delay_model(rows)
+        models.late_arrival_model(rows)
+        assert [df.columns for df in seen] == [["features", "arr_delay"], ["features", "late"]]
+        assert seen[0].rdd.getNumPartitions() >= rows.count() / 200
