@@ -17,14 +17,15 @@ from tarmac.llm.common import in_stored_order, stored, tokenizer_file
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are in no language: null ones and those without a letter.
 
-    The others get the language they are found to be in if they have no label; when no text
-    has one, there is nothing to learn from and they stay without.
+    The others get the language their text is found to be in, by which the mix is made later. A
+    label only teaches what a language looks like; when no text has one, there is nothing to
+    learn from and they stay without.
     """
     docs = docs.filter(F.col("text").rlike(r"\p{L}"))
     model = language_id.fit(docs.select("text", "lang"))
     found = language_id.predict(docs, model, names=("stage language", "stage score"))
     guess = F.nullif(F.col("stage language"), F.lit(language_id.UNKNOWN))
-    return found.withColumn("lang", F.coalesce("lang", guess)).select(*docs.columns)
+    return found.withColumn("lang", F.coalesce(guess, "lang")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +46,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Use documents of small sources again, until the sources have their target weights.
 
-    The rows are in the order of the mix, which keeps the uses of a document apart.
+    Each language of a source counts as a source of its own, so that a rare language isn't lost
+    beside a common one. The rows are in the order of the mix, which keeps the uses of a document apart.
     """
-    return mixing.mix_sources(docs).orderBy("position").select(*docs.columns)
+    part = F.to_json(F.struct(*[c for c in ("source", "lang") if c in docs.columns]))
+    parts = docs.withColumns({"whole source": F.col("source"), "source": part})
+    mixed = mixing.mix_sources(parts).orderBy("position")
+    return mixed.withColumn("source", F.col("whole source")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -411,3 +411,12 @@ def test_stored_order_holds_for_files_of_any_size(spark, scratch):
     rows = spark.range(0, 4000, 1, 8).selectExpr("id", "repeat(uuid(), CAST(id / 500 AS INT) * 3) AS text")
     rows.write.parquet(f"{scratch}/rows")
     assert [r.id for r in in_stored_order(spark.read.parquet(f"{scratch}/rows")).collect()] == list(range(4000))
+
+
+def test_pipeline_mixes_by_language(spark):
+    import corpus_pipeline
+    # Made-up documents of one source, of which a tenth is in a second language.
+    docs = spark.createDataFrame([(i, "web", "de" if i % 10 == 0 else "en", "some words of text") for i in range(400)],
+                                 "doc_id long, source string, lang string, text string")
+    uses = {r.lang: r["count"] for r in corpus_pipeline.mix_sources(spark, docs, "").groupBy("lang").count().collect()}
+    assert uses["en"] == 360 and 40 < uses["de"] <= 60
