@@ -46,7 +46,7 @@ def reachable(edges: DataFrame, k: int = 3) -> DataFrame:
 
 
 def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                 steps: int = 8, max_rounds: int = 40) -> DataFrame:
+                 steps: int = 8, max_iter: int = 320) -> DataFrame:
     """Stationary score of a random walk over flights (PageRank with teleport).
 
     ``score(b) = (1 - d) / N + d * (sum over a of score(a) * w(a, b) / W(a)
@@ -54,7 +54,7 @@ def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     out and the scores are scaled to a sum of 1 once, at the end. A round of ``steps`` steps is
     one Spark job, each step a join with the edges and a grouped sum. Rounds end when one changes
     the scores by less than ``tol`` (L1, relative); what is left is smaller still, as every
-    step shrinks it by ``d`` at least.
+    step shrinks it by ``d`` at least. If that takes more than ``max_iter`` steps, it raises.
     """
     spark = flights.sparkSession
     work = run_folder(spark, "airport-rank")
@@ -71,16 +71,16 @@ def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         return spark.createDataFrame([], "airport string, score double")
     teleport = nodes.select("airport", F.lit((1 - damping) / n).alias("score"))
     score = nodes.select("airport", F.lit(1 / n).alias("score"))
-    for i in range(1, max_rounds + 1):
+    for done in range(0, max_iter, steps):
         after = score
-        for _ in range(steps):
+        for _ in range(min(steps, max_iter - done)):
             moved = after.join(edges, F.col("airport") == F.col("src")).select(
                 F.col("dst").alias("airport"), (F.col("score") * F.col("p")).alias("score"))
             after = moved.unionByName(teleport).groupBy("airport").agg(F.sum("score").alias("score"))
-        after = materialize(after, f"{work}/round{i}")
+        after = materialize(after, f"{work}/step{done}")
         total, change = after.join(score.withColumnRenamed("score", "before"), "airport").agg(
             F.sum("score"), F.sum(F.abs(F.col("score") - F.col("before")))).first()
         if change < tol * total:
             return after.select("airport", (F.col("score") / total).alias("score"))
         score = after
-    raise RuntimeError(f"airport_rank did not converge to {tol} in {max_rounds * steps} steps")
+    raise RuntimeError(f"airport_rank did not converge to {tol} in {max_iter} steps")
