@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import stored
 
 LINK = "a long, b long"
+#: Sending each item to so many tasks costs less than another round of random blocks.
+FEW = 8
 
 
 def dealt_tasks(members: DataFrame, group: str, size: int, deal: Column) -> DataFrame:
@@ -107,46 +109,55 @@ def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(links: DataFrame) -> DataFrame:
     """Every linked item with the smallest item it is joined to: ``node``, ``component``.
 
-    Union-find within partitions thins the links. Then every item is linked to its
-    smallest neighbour, and its neighbours to that, until only stars are left.
+    Union-find within partitions thins the links and turns each to the smaller item. Then every item
+    is linked to its smallest neighbour, and its neighbours to that, until only stars are left.
     """
-    now = stored(links.repartition("a").mapInArrow(_thin, LINK).distinct(), "links")
-    seen = None
-    while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
-        if state == seen:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        seen = state
+    now = stored(links.repartition("a").mapInArrow(_thin, LINK), "links")
+    while not _are_stars(now):
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         large = both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").filter("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         now = stored(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct(), "links")
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        now.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every item is linked to one smaller item at most, and that to none."""
+    ends = links.select(F.col("a").alias("node"), F.col("b").alias("low")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("low")))
+    return not ends.groupBy("node").agg((F.min("low") < F.max("low")).alias("more")).agg(F.max("more")).first()[0]
 
 
 def join_alike(members: DataFrame, group: str, features: DataFrame, compare: Callable, size: int) -> DataFrame:
     """Join the items (``rep``) of each group that ``compare`` links, as if it saw every pair of them.
 
     Returns ``node`` and ``component``, as ``components`` does. A group of up to ``size`` items is
-    compared whole. A larger one is first dealt into random blocks, again and again while that
-    still joins much. Then the items outside its largest part are compared with all of the group.
-    Near copies are joined by then but for a few, so the rows sent grow with the group, not with its square.
+    compared whole, one of up to twice as many in blocks of which any two share a task. A larger one
+    is dealt into random blocks twice, and again while that still joins much. Then the items outside
+    its largest part are compared with all of the group. Near copies are joined by then but for a
+    few, so the rows sent grow with the group, not with its square.
     """
     members = members.select(F.col(group).alias("team"), "rep")
     counts = members.groupBy("team").agg(F.count("*").alias("members")).filter("members > 1")
-    placed = members.join(counts, "team").withColumn("blocks", F.ceil(F.col("members") / size))
+    placed = stored(members.join(counts, "team").withColumn("blocks", F.ceil(F.col("members") / size)), "groups")
 
     def linked(tasks: DataFrame) -> DataFrame:
         return by_task(tasks.select("task", "rep").join(features, "rep"), compare, LINK)
 
-    def deal(rows: DataFrame, seed: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("rep", F.lit(seed)), F.col("blocks"))
-        return rows.withColumn("task", F.xxhash64("team", block))
-
-    joined = components(linked(deal(placed, 0)))
-    large, seed, before = stored(placed.filter("blocks > 1"), "large_groups"), 0, None
+    def deal(seed: int) -> Column:
+        return F.xxhash64("team", F.lit(seed), F.pmod(F.xxhash64("rep", F.lit(seed)), F.col("blocks")))
+
+    halves = F.ceil(2 * F.col("members") / size)
+    half = F.pmod(F.xxhash64("rep"), halves)
+    pairs = F.transform(F.array_remove(F.sequence(F.lit(0).cast("long"), halves - 1), half),
+                        lambda other: F.xxhash64("team", F.least(half, other), F.greatest(half, other)))
+    tasks = F.when(F.col("blocks") == 1, F.array(F.xxhash64("team"))).when(
+        F.col("blocks") == 2, pairs).otherwise(F.array(deal(0), deal(1)))
+    joined = components(linked(placed.withColumn("task", F.explode(tasks))))
+    large, seed, before = placed.filter("blocks > 2"), 1, None
     while not large.isEmpty():
         parts = large.join(joined, F.col("rep") == F.col("node"), "left").select(
             "team", "rep", "blocks", F.coalesce("component", "rep").alias("part"))
@@ -158,9 +169,9 @@ def join_alike(members: DataFrame, group: str, features: DataFrame, compare: Cal
         if not sent[1]:
             break
         stars = joined.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-        if sent[0] > sent[1] and (before is None or 2 * sent[0] <= before):
+        if sent[0] > FEW * sent[1] and (before is None or 2 * sent[0] <= before):
             before, seed = sent[0], seed + 1
-            joined = components(linked(deal(parts, seed)).unionByName(stars))
+            joined = components(linked(parts.withColumn("task", deal(seed))).unionByName(stars))
             continue
         # Every item meets every strip of those outside, in the task of its own block.
         home, strip = (F.pmod(F.xxhash64("rep", F.lit(-1)), F.col(c)) for c in ("blocks", "strips"))

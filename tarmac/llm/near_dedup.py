@@ -164,7 +164,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, block:
         return {"shingles": pa.LargeListArray.from_arrays(first, values.view(np.int64)).cast(pa.list_(pa.int64()))}
 
     chosen = texts.join(clusters.select("node"), F.col("doc_id") == F.col("node")).dropDuplicates(["node"])
-    sets = annotate(chosen, shingle_sets, "shingles array<long>", keep=["node"]).withColumnRenamed("node", "rep")
+    sets = stored(annotate(chosen, shingle_sets, "shingles array<long>", keep=["node"]).withColumnRenamed("node", "rep"),
+                  "sets")
     linked = join_alike(clusters.withColumnRenamed("node", "rep"), "component", sets, _verify(percent), block)
 
     answer = classes.join(linked, F.col("rep") == F.col("node"), "left").select(

@@ -116,6 +116,26 @@ def test_large_groups_are_joined_without_all_pairs(spark, monkeypatch):
     assert total[1] < 15 * total[0]
 
 
+@pytest.mark.parametrize("n, place, joined, most", [
+    (250, "id", 250, 1), (2100, "greatest(id - 1400, 0) * 10", 1401, 2)], ids=["chain", "many stand apart"])
+def test_groups_are_joined_in_few_comparisons(spark, monkeypatch, n, place, joined, most):
+    """Each comparison starts many tasks, so their number matters as well as the rows they get."""
+    runs, plain = [], groups.by_task
+    monkeypatch.setattr(groups, "by_task", lambda *args: runs.append(1) or plain(*args))
+
+    def near(table, starts):
+        rep, at = (table.column(c).to_numpy() for c in ("rep", "at"))
+        for s, e in zip(starts[:-1], starts[1:]):
+            i, j = np.nonzero(np.abs(at[s:e, None] - at[None, s:e]) <= 1)
+            yield groups.forest_by_id(rep[s:e], i, j)
+
+    items = spark.range(n).selectExpr("id AS rep", "id % 1 AS team", f"CAST({place} AS DOUBLE) AS at")
+    found = {r.node: r.component for r in groups.join_alike(
+        items.select("rep", "team"), "team", items.select("rep", "at"), near, 128).collect()}
+    assert found == {i: 0 for i in range(joined)}
+    assert len(runs) <= most
+
+
 def test_near_duplicates_of_odd_texts(docs):
     found = answers(near_dedup.near_duplicates(docs))
     assert found[2].component_id == found[3].component_id == 1 and found[1].kept
